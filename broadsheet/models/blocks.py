@@ -36,7 +36,11 @@ def add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarr
 
 
 class Blocks:
-    """Rows grouped by a hash of ``key`` into blocks of about ``block_rows`` and packed once."""
+    """Rows grouped by a hash of ``key`` into blocks of about ``block_rows`` and packed once.
+
+    Every task returns a partial result. Where that is large, ``min_task_rows`` keeps the data from
+    being spread so thin that sending results costs more than computing them.
+    """
 
     def __init__(
         self,
@@ -45,22 +49,24 @@ class Blocks:
         n_rows: int,
         block_rows: int,
         pack: Callable[[pa.Table], Block],
+        min_task_rows: int = 1,
     ) -> None:
         self._spark = spark = rows.sparkSession
 
         def pack_group(group: pa.Table) -> pa.Table:
             return pa.table({"packed": [pickle.dumps(pack(group))]})
 
-        block = F.pmod(F.xxhash64(key), F.lit(task_count(spark, n_rows, block_rows)))
+        n_tasks = min(task_count(spark, n_rows, _ROWS_PER_TASK), math.ceil(n_rows / min_task_rows))
+        n_blocks = n_tasks * math.ceil(n_rows / n_tasks / block_rows)
         packed = (
-            rows.withColumn("_block", block.cast("int"))
-            .repartitionById(task_count(spark, n_rows, _ROWS_PER_TASK), "_block")
+            rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+            .repartitionById(n_tasks, "_block")
             .groupBy("_block")
             .applyInArrow(pack_group, "packed binary")
         )
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.packed))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions() or 1, _FAN_IN)))
+        self._depth = max(1, math.ceil(math.log(n_tasks, _FAN_IN)))
 
     def reduce(
         self,

@@ -71,12 +71,12 @@ def restore_fields(
 ) -> DataFrame:
     """Overwrite the export's lost fields with those of every log row that has the same ``keys``.
 
-    Adds the log row's ``seq``. An export row without a match gets nulls. Matched and unmatched
-    rows are found apart because Spark can split a hot key on both sides only in an inner join.
+    Adds the log row's ``seq``. An export row without a match gets nulls. Spark can split a hot key
+    on both sides only in an inner join, so unmatched keys are given a blank log row to match.
     """
-    export = export.drop(*RESTORED_FIELDS)
-    matched = lookup(export, log.select(*keys, "seq", *RESTORED_FIELDS), keys, match_nulls=True)
-    return union_all([matched, excluding(export, log, keys, match_nulls=True)])
+    blanks = excluding(export.select(*keys), log, keys, match_nulls=True).distinct()
+    repairs = union_all([log.select(*keys, "seq", *RESTORED_FIELDS), blanks])
+    return lookup(export.drop(*RESTORED_FIELDS), repairs, keys, match_nulls=True)
 
 
 def derive_catalogue(export: DataFrame, log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _LONG_LIST_SALTS = 256
@@ -72,8 +73,14 @@ def with_titles(
 def _pick_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
 ) -> DataFrame:
-    picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    """Numbers are picked one by one, which needs no sort if nothing else is used afterwards."""
+    values = [field for field in rows.schema if field.name not in keys]
+    numbers = [field.name for field in values if isinstance(field.dataType, NumericType)]
+    others = F.struct(*[field.name for field in values if field.name not in numbers])
+    picked = rows.groupBy(*keys).agg(
+        *[pick(name, order).alias(name) for name in numbers], pick(others, order).alias("_others")
+    )
+    return picked.select("*", "_others.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

@@ -85,6 +85,15 @@ UNION
 SELECT document_id, 'device', device_type FROM firsts WHERE device_type IS NOT NULL
 """
 
+MULTI_HOT_CATEGORIES = f"""
+SELECT document_id, list(place ORDER BY place) AS positions,
+    max(max(place)) OVER () + 1 AS n_features
+FROM (
+    SELECT document_id, dense_rank() OVER (ORDER BY feature_kind, feature) - 1 AS place
+    FROM ({ARTICLE_FEATURES})
+) GROUP BY document_id
+"""
+
 SIMILAR_ARTICLES_BY_FEATURES = f"""
 WITH sets AS (
     SELECT document_id, list(feature_kind || '=' || feature) AS features

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.models.factors import Factors
 from broadsheet.recommenders.audience import DEFAULT_K
 from broadsheet.recommenders.clusters import stored_members
+from broadsheet.schemas import PAIR
 from broadsheet.sources.dataset import Dataset
 from broadsheet.sources.output import Output
 from broadsheet.streaming import upkeep
@@ -32,8 +33,8 @@ def stream_restore_wide_log(
 ) -> DataFrame:
     """Repair the wide export from the event log while both arrive."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    export = table_stream(data, "wide_views", output, inbox_dir)
-    log = table_stream(data, "page_views", output, inbox_dir)
+    export = table_stream(data, "wide_views", upkeep.EXPORT_COLUMNS, output, inbox_dir)
+    log = table_stream(data, "page_views", upkeep.LOG_COLUMNS, output, inbox_dir)
     return upkeep.restore_export(export, log, output).catch_up()
 
 
@@ -42,7 +43,8 @@ def stream_first_interactions(
 ) -> DataFrame:
     """Keep each user's first view of each article current."""
     output = Output(spark, output_dir)
-    views = table_stream(Dataset(spark, data_dir), "page_views", output, inbox_dir)
+    columns = [*PAIR, "seq", "unix_time", "active_time"]
+    views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
     return upkeep.track_first_views(views, output).catch_up()
 
 
@@ -51,7 +53,8 @@ def stream_reader_activity(
 ) -> DataFrame:
     """Keep each user's activity totals current."""
     output = Output(spark, output_dir)
-    views = table_stream(Dataset(spark, data_dir), "page_views", output, inbox_dir)
+    columns = [*PAIR, "unix_time", "active_time"]
+    views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
     return upkeep.track_reader_activity(views, output).catch_up()
 
 
@@ -60,7 +63,8 @@ def stream_category_counts(
 ) -> DataFrame:
     """Keep the views per category label and hour current."""
     output = Output(spark, output_dir)
-    views = table_stream(Dataset(spark, data_dir), "page_views", output, inbox_dir)
+    columns = ["unix_time", "category"]
+    views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
     return upkeep.count_labels_by_hour(views, output).catch_up()
 
 
@@ -73,7 +77,7 @@ def stream_cluster_popular(
 ) -> DataFrame:
     """Keep each stored cluster's most viewed articles current."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    views = table_stream(data, "page_views", output, inbox_dir)
+    views = table_stream(data, "page_views", PAIR, output, inbox_dir)
     lists = upkeep.track_cluster_lists(views, stored_members(data["readers"]), output, k).catch_up()
     return lists.withColumnRenamed("cluster_id", "stored_cluster")
 
@@ -83,6 +87,6 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer arriving requests from the saved vectors, each request once."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    requests = table_stream(data, "rec_requests", output, inbox_dir)
+    requests = table_stream(data, "rec_requests", upkeep.REQUEST_COLUMNS, output, inbox_dir)
     answers = upkeep.serve_requests(requests, Factors.saved_in(data), data.catalogue, output)
     return answers.catch_up()

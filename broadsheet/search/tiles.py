@@ -25,9 +25,10 @@ from broadsheet.functions.numeric import TIE_NUDGE, TIE_SCALE, long_array, tie_k
 # A score this far below another can still tie with it.
 TIE_MARGIN = 2 / TIE_SCALE
 # Scores that a task holds at a time; few enough to stay in the processor's cache.
-SCORES_PER_CHUNK = 2**18
+SCORES_PER_CHUNK = 2**19
 
 _TASKS_PER_CORE = 8
+_MIN_COLUMN_GROUPS = 256
 
 # Positions of queries, positions of candidates, and the scores of those pairs.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -77,19 +78,27 @@ def places_in_runs(sorted_groups: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)
 
 
+def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(scores, -k, axis=1)[:, [-k]]
+
+
 def leading_scores(scores: np.ndarray, k: int) -> Hits:
     """A few cells per row of a score matrix that include its best ``k``, ties going left.
 
-    Cells at minus infinity are excluded.
+    Cells at minus infinity are excluded. The k-th highest of the maxima of some column groups is a
+    cheap floor for a row's best; only rows with very many cells above it are selected in full.
     """
-    n_columns = scores.shape[1]
-    k = min(k, n_columns)
-    cut = np.partition(scores, n_columns - k, axis=1)[:, [n_columns - k]]
-    chosen = scores >= cut - TIE_MARGIN
-    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > 4 * k)
-    keys, cut_keys = tie_keys(scores[crowded]), tie_keys(cut[crowded])
-    tied = keys == cut_keys
-    chosen[crowded] = (keys > cut_keys) | (tied & (np.cumsum(tied, axis=1) <= k))
+    n_rows, n_columns = scores.shape
+    k = min(int(k), n_columns)
+    n_groups = min(n_columns, max(_MIN_COLUMN_GROUPS, 4 * k))
+    grouped = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups)
+    chosen = scores >= _kth_highest(grouped.max(axis=1), k) - TIE_MARGIN
+    if np.count_nonzero(chosen) > 4 * k * n_rows:
+        crowded = np.count_nonzero(chosen, axis=1) > 4 * k
+        keys = tie_keys(scores[crowded])
+        last = _kth_highest(keys, k)
+        tied = keys == last
+        chosen[crowded] = (keys > last) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k))
     rows, columns = np.divmod(np.flatnonzero(chosen), n_columns)
     found = scores[rows, columns]
     allowed = found > -np.inf

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_UNIX_SOCKET_SETTING = "spark.python.unix.domain.socket.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,13 +28,18 @@ SESSION_SETTINGS = {
 }
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
     builder = SparkSession.builder.appName("broadsheet")
     if master:
-        builder = builder.master(master)
+        # Unix sockets halve the cost of a short Python task; a cluster may lack a folder for them.
+        builder = builder.master(master).config(_UNIX_SOCKET_SETTING, _is_local(master))
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -46,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="broadsheet-")
     if context.getCheckpointDir() is None:

@@ -38,7 +38,7 @@ _NUMBER_SPELLINGS = {
 }
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _strictly_typed(text: Column, kind: str) -> Column:
     """Empty text is null, and so is text that does not spell a finite number of the wanted type."""
     if kind == "string":
         return F.when(text != "", text)
@@ -62,17 +62,21 @@ def read_csv_folder(
 ) -> DataFrame:
     """Read CSV files that share one header into typed ``fields``, chosen by header name.
 
-    ``headers`` gives the spelling of fields that the files name differently. Files whose values
-    hold no line breaks can be read with ``multi_line=False``, which lets Spark split them.
+    Empty fields, NaN and malformed numbers are null. ``headers`` gives the spelling of fields that
+    the files name differently. Files whose values hold no line breaks can be read with
+    ``multi_line=False``, which lets Spark split them.
     """
     spelling = {name: (headers or {}).get(name, name) for name in fields}
     text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     absent = [header for header in spelling.values() if header not in text.columns]
     if absent:
         raise MissingInputError(f"The CSV files in {path} lack the columns: {', '.join(absent)}.")
-    return text.select(
-        *[_typed(F.col(spelling[name]), kind).alias(name) for name, kind in fields.items()]
-    )
+
+    def typed(name: str) -> Column:
+        value = F.nullif(F.col(spelling[name]), F.lit("")).try_cast(fields[name])
+        return (F.nanvl(value, F.lit(None)) if fields[name] == "double" else value).alias(name)
+
+    return text.select(*map(typed, fields))
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +135,7 @@ def parse_deliveries(
             (F.size("values") == F.size("header")).alias("fits_header"),
             *map(text_of, fields),
         )
-        .withColumns({name: _typed(F.col(name), kind) for name, kind in fields.items()})
+        .withColumns({name: _strictly_typed(F.col(name), kind) for name, kind in fields.items()})
     )
     reason = F.when(~F.col("fits_header"), "wrong number of fields").when(
         F.col(key).isNull(), f"{key} is missing"

@@ -11,6 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._io_utils = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,6 +41,6 @@ class Folder:
         """Read a small file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._io_utils.toString(stream, "UTF-8")
         finally:
             stream.close()

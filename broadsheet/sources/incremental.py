@@ -1,4 +1,4 @@
-"""Tables that grow batch by batch, at a cost that follows the batch and not the table."""
+"""Tables that change batch by batch without being rewritten for each one."""
 
 from __future__ import annotations
 

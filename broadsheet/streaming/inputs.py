@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +27,21 @@ def _replay_reader(output: Output, files: DataFrame) -> DataStreamReader:
     return output.spark.readStream.option("maxFilesPerTrigger", per_batch)
 
 
-def table_stream(data: Dataset, name: str, output: Output, inbox_dir: str | None) -> DataFrame:
-    """A table's rows as a stream with its declared schema.
+def table_stream(
+    data: Dataset, name: str, columns: Sequence[str], output: Output, inbox_dir: str | None
+) -> DataFrame:
+    """Some columns of a table as a stream with their declared types.
 
-    They are the Parquet files that arrive in ``<inbox_dir>/<name>``. Without an inbox, the stored
-    table is dealt into files once and replayed in a few batches.
+    The rows are the Parquet files that arrive in ``<inbox_dir>/<name>``. Without an inbox, the
+    stored table is dealt into files once and replayed in a few batches.
     """
-    schema = ddl(TABLES[name])
+    schema = ddl({column: TABLES[name][column] for column in columns})
     if inbox_dir:
         return _live_reader(output).schema(schema).parquet(f"{inbox_dir}/{name}")
     replay = output.table(f"replay/{name}")
-    dealt = data[name].withColumn("deal", F.monotonically_increasing_id() % REPLAY_BATCHES)
-    folder = (replay.latest() or replay.save(dealt.write.format("parquet").partitionBy("deal"))).path
+    deal = (F.monotonically_increasing_id() % REPLAY_BATCHES).alias("deal")
+    writer = data[name].select(*columns, deal).write.format("parquet").partitionBy("deal")
+    folder = (replay.latest() or replay.save(writer)).path
     reader = _replay_reader(output, output.spark.read.schema(schema).parquet(folder))
     return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 

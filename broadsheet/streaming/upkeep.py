@@ -1,7 +1,8 @@
 """Tables that are kept current from streams.
 
 No stream has a watermark: rows count however late they are, and results depend neither on arrival
-order nor on batch sizes or restarts. A batch writes only the rows that it changes.
+order nor on batch sizes or restarts. A batch writes only the rows that it changes, though those
+that build on earlier rows scan their table to find them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from broadsheet.streaming.runner import Upkeep, first_arrivals
 _SECONDS_PER_HOUR = 3600
 _EVENT_KEY = ["event_id", "user_id"]
 
+EXPORT_COLUMNS = ["export_seq", *_EVENT_KEY, "unix_time", "document_id"]
+LOG_COLUMNS = [*_EVENT_KEY, "seq", *RESTORED_FIELDS]
+REQUEST_COLUMNS = ["request_id", "user_id", "top_k"]
+
 _QUARANTINE = dict.fromkeys(["file_name", "line_text", "reason"], "string")
 _ACTIVITY = {
     "user_id": "string",
@@ -88,8 +93,7 @@ def restore_export(export: DataFrame, log: DataFrame, output: Output) -> Upkeep:
     other. Instead the first log row of each event is kept in a table: new export rows look it up,
     and written rows are revised when it changes.
     """
-    export = export.select("export_seq", *_EVENT_KEY, "unix_time", "document_id")
-    log = log.select(*_EVENT_KEY, "seq", *RESTORED_FIELDS)
+    export, log = export.select(*EXPORT_COLUMNS), log.select(*LOG_COLUMNS)
     both = union_all([export, log])
     firsts = UpsertTable(output.table("first_log_rows"), dict(log.dtypes), _EVENT_KEY)
 
@@ -205,5 +209,5 @@ def serve_requests(
         lists = with_titles(factors.top_predictions(requesters(batch)), catalogue)
         return answer_requests(batch, lists).withColumnRenamed("prediction", "score")
 
-    new_requests = first_arrivals(requests.select("request_id", "user_id", "top_k"))
+    new_requests = first_arrivals(requests.select(*REQUEST_COLUMNS))
     return _upkeep(new_requests, output, "answers", fields=_ANSWERS, prepare=prepare)

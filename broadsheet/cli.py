@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("output_dir", help="folder for the job's tables and its result")
         command.add_argument("--show", type=int, default=10, help="result rows to print")

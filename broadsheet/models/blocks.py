@@ -27,7 +27,7 @@ Result = TypeVar("Result")
 
 _ROWS_PER_TASK = 16_000_000
 # No task, nor the application itself, receives more partial results than about this.
-_FAN_IN = 16
+_FAN_IN = 8
 
 
 def add_arrays(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:

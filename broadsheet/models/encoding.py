@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.frames import small_frame
 from broadsheet.functions.numeric import finite, rescale
-from broadsheet.operators.cleaning import KnownValues, known_values
+from broadsheet.operators.cleaning import known_values
 from broadsheet.operators.numbering import number_rows
-from broadsheet.operators.relational import lookup
+from broadsheet.operators.relational import lookup, union_all
 from broadsheet.schemas import READER_ATTRIBUTES, READER_TOTALS
 from broadsheet.sources.output import Output
 
@@ -19,61 +19,58 @@ ENCODING_TABLE = "reader_encoding"
 UNSEEN = -1
 
 _LEVEL = ["field_name", "level_name"]
+_UNSCALED = (0.0, 1.0)
 
 
 @dataclass(frozen=True)
 class ReaderEncoding:
     """A fitted encoding, which also serves readers who arrive later.
 
-    ``positions`` has field_name, level_name and feature_index. Null is a level like any other.
-    ``ranges`` is empty unless the totals are scaled.
+    ``positions`` has field_name, level_name and feature_index; null is a level like any other.
+    The rows of the totals add ``low`` and ``high``, the values that are scaled to 0 and 1.
     """
 
     positions: DataFrame
-    n_levels: int
-    ranges: dict[str, KnownValues]
+    width: int
+    ranges: dict[str, tuple[float | None, float | None]]
 
     @classmethod
     def fit(
         cls, readers: DataFrame, output: Output, *, scale: bool, tag: str = ""
     ) -> ReaderEncoding:
         """Learn and publish the levels, and the totals' ranges if they are to be scaled."""
-        table = output.table(ENCODING_TABLE)
         levels = readers.unpivot([], READER_ATTRIBUTES, *_LEVEL).distinct()
         field_order = F.array_position(F.lit(READER_ATTRIBUTES), F.col("field_name"))
         order = [field_order, F.asc_nulls_last("level_name")]
         numbered, n_levels = number_rows(levels, order, "feature_index", start=0)
+        if scale:
+            known = known_values(readers, READER_TOTALS)
+            ranges = {name: (known[name].low, known[name].high) for name in READER_TOTALS}
+        else:
+            ranges = dict.fromkeys(READER_TOTALS, _UNSCALED)
         totals = small_frame(
-            readers.sparkSession,
-            [(name, None, n_levels + place) for place, name in enumerate(READER_TOTALS)],
-            "field_name string, level_name string, feature_index int",
+            output.spark,
+            [(name, index, *ranges[name]) for index, name in enumerate(READER_TOTALS, n_levels)],
+            "field_name string, feature_index int, low double, high double",
         )
-        ranges = known_values(readers, READER_TOTALS) if scale else {}
-        positions = numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
-        notes = {"n_levels": n_levels, "ranges": ranges}
-        return cls(table.publish(positions.unionByName(totals), tag, notes), n_levels, ranges)
+        numbered = numbered.withColumn("feature_index", F.col("feature_index").cast("int"))
+        positions = output.table(ENCODING_TABLE).publish(union_all([numbered, totals]), tag)
+        return cls(positions, n_levels + len(READER_TOTALS), ranges)
 
     @classmethod
     def load(cls, output: Output) -> ReaderEncoding:
         """The encoding that was last fitted into ``output``."""
-        table = output.table(ENCODING_TABLE)
-        positions, notes = table.read(), table.notes(table.latest())
-        ranges = {name: KnownValues(*known) for name, known in notes["ranges"].items()}
-        return cls(positions, notes["n_levels"], ranges)
-
-    @property
-    def width(self) -> int:
-        """The length of a reader's vector."""
-        return self.n_levels + len(READER_TOTALS)
+        positions = output.read(ENCODING_TABLE)
+        totals = positions.where(F.col("field_name").isin(READER_TOTALS)).collect()
+        width = max(total.feature_index for total in totals) + 1
+        return cls(positions, width, {row.field_name: (row.low, row.high) for row in totals})
 
     def entries(self, readers: DataFrame, key: str = "user_id") -> DataFrame:
         """One row per reader and field. A level that was not seen in fitting has no row."""
-        fields = [(name, F.col(name), F.lit(1.0)) for name in READER_ATTRIBUTES]
-        fields += [(name, F.lit(None).cast("string"), self._total(name)) for name in READER_TOTALS]
-        cells = F.stack(
-            F.lit(len(fields)),
-            *[part for name, level, value in fields for part in (F.lit(name), level, value)],
-        )
+        no_level = F.lit(None).cast("string")
+        fields = [(F.lit(name), F.col(name), F.lit(1.0)) for name in READER_ATTRIBUTES]
+        fields += [(F.lit(name), no_level, self._total(name)) for name in READER_TOTALS]
+        cells = F.stack(F.lit(len(fields)), *[part for field in fields for part in field])
         long = readers.select(key, cells.alias(*_LEVEL, "feature_value"))
         return lookup(long, self.positions, _LEVEL, match_nulls=True).select(
             key, "field_name", "feature_index", "level_name", "feature_value"
@@ -95,6 +92,4 @@ class ReaderEncoding:
         )
 
     def _total(self, name: str) -> Column:
-        known = self.ranges.get(name)
-        value = rescale(finite(name), known.low, known.high) if known else finite(name)
-        return F.coalesce(value, F.lit(0.0))
+        return F.coalesce(rescale(finite(name), *self.ranges[name]), F.lit(0.0))

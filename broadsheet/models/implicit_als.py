@@ -23,10 +23,9 @@ _RATINGS_PER_BLOCK = 2_000_000
 
 def publish_indexes(ratings: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
     """Number the rated users and articles from 0 in id order, and publish both dictionaries."""
-    return (
-        output.publish("user_index", dense_ids(ratings, "user_id", "user_index", start=0)),
-        output.publish("article_index", dense_ids(ratings, "document_id", "article_index", start=0)),
-    )
+    users = dense_ids(ratings, "user_id", "user_index", start=0)
+    articles = dense_ids(ratings, "document_id", "article_index", start=0)
+    return output.publish("user_index", users), output.publish("article_index", articles)
 
 
 def fit_implicit_als(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite, rescale
-from broadsheet.operators.relational import lookup
+from broadsheet.operators.relational import broadcast_if_small, lookup
 
 
 class KnownValues(NamedTuple):
@@ -62,7 +62,7 @@ def impute_group_mean(
     )
     overall = groups.agg(F.try_divide(F.sum("total"), F.sum("n_known"))).scalar()
     filler = F.when(F.col("n_rows") > 1, F.try_divide("total", "n_known")).otherwise(overall)
-    fillers = groups.select(group, filler.alias("_filler"))
+    fillers = broadcast_if_small(groups.select(group, filler.alias("_filler")))
     filled = lookup(rows, fillers, [group], match_nulls=keep_null_group)
     return filled.withColumn(column, F.coalesce(known, "_filler")).drop("_filler")
 

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
 from broadsheet.operators.relational import (
+    broadcast_if_small,
     excluding,
     first_per_key,
     lookup,
@@ -71,12 +73,27 @@ def restore_fields(
 ) -> DataFrame:
     """Overwrite the export's lost fields with those of every log row that has the same ``keys``.
 
-    Adds the log row's ``seq``. An export row without a match gets nulls. Spark can split a hot key
-    on both sides only in an inner join, so unmatched keys are given a blank log row to match.
+    Adds the log row's ``seq``. An export row without a match gets nulls.
     """
-    blanks = excluding(export.select(*keys), log, keys, match_nulls=True).distinct()
-    repairs = union_all([log.select(*keys, "seq", *RESTORED_FIELDS), blanks])
-    return lookup(export.drop(*RESTORED_FIELDS), repairs, keys, match_nulls=True)
+    return _overwrite_fields(export, log.select(*keys, "seq", *RESTORED_FIELDS), keys)
+
+
+def restore_fields_for_counting(export: DataFrame, log: DataFrame) -> DataFrame:
+    """Like ``restore_fields``, for statistics that ask only whether the publish time is known.
+
+    An export row's matches with the same category become one row with their number as ``weight``,
+    so an event id that is frequent on both sides is not multiplied out.
+    """
+    is_known = F.when(F.col("publish_time").isNotNull(), True).alias("publish_time")
+    repairs = log.groupBy("event_id", "category", is_known).agg(F.count("*").alias("weight"))
+    return _overwrite_fields(export, repairs, ["event_id"]).fillna({"weight": 1})
+
+
+def _overwrite_fields(export: DataFrame, repairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark splits a hot key on both sides only in an inner join, so unmatched keys get a blank."""
+    blanks = excluding(export.select(*keys), repairs, keys, match_nulls=True).distinct()
+    complete = union_all([repairs, blanks])
+    return lookup(export.drop(*RESTORED_FIELDS), complete, keys, match_nulls=True)
 
 
 def derive_catalogue(export: DataFrame, log: DataFrame) -> DataFrame:
@@ -84,18 +101,20 @@ def derive_catalogue(export: DataFrame, log: DataFrame) -> DataFrame:
 
     Both sides are reduced before they meet, so the repaired log itself is never built.
     """
-    firsts = first_per_key(
-        article_views(export).drop(*RESTORED_FIELDS), ["document_id"], "export_seq"
-    )
-    repairs = first_per_key(log.select("event_id", "seq", *RESTORED_FIELDS), ["event_id"], "seq")
+    fields = ["document_id", "export_seq", "event_id", "title", "keywords", "author", "url"]
+    views = article_views(export).select(*fields)
+    firsts = materialize(first_per_key(views, ["document_id"], "export_seq"))
+    events = broadcast_if_small(firsts.select("event_id").distinct())
+    log_rows = lookup(log.select("event_id", "seq", *RESTORED_FIELDS), events, ["event_id"])
+    repairs = first_per_key(log_rows, ["event_id"], "seq")
     return lookup(firsts, repairs, ["event_id"], "left").select(
         "document_id", "title", "category", "keywords", "author", "url", "publish_time"
     )
 
 
-def total_dwell() -> Column:
+def total_dwell(weight: Column | int = 1) -> Column:
     """The sum of known dwell, 0 if there is none."""
-    return F.coalesce(F.sum(finite("active_time")), F.lit(0.0))
+    return F.coalesce(F.sum(finite("active_time") * weight), F.lit(0.0))
 
 
 def derive_profiles(export: DataFrame) -> DataFrame:

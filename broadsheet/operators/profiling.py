@@ -1,4 +1,7 @@
-"""Statistics that describe a log before any model is fitted to it."""
+"""Statistics that describe a log before any model is fitted to it.
+
+Where a function takes a ``weight``, that is the number of rows that each row stands for.
+"""
 
 from __future__ import annotations
 
@@ -32,6 +35,11 @@ def _row_per_column(columns: Sequence[str], figures: Callable[[str], list[Column
     return F.array(*rows).alias("per_column")
 
 
+def count_rows(weight: Column | int = 1, where: Column | bool = True) -> Column:
+    """The total weight of the rows that meet a condition, 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(F.lit(where), weight)))
+
+
 def size_and_density(views: DataFrame, n_users: int | None = None) -> DataFrame:
     """One row: how many events, users, articles and pairs a log has, and how full its matrix is.
 
@@ -41,8 +49,8 @@ def size_and_density(views: DataFrame, n_users: int | None = None) -> DataFrame:
     pairs = views.groupBy(*PAIR).count()
     audience = F.count_distinct("user_id") if n_users is None else F.lit(n_users).cast("bigint")
     sizes = pairs.agg(
-        F.zeroifnull(F.sum("count")).alias("n_events"),
-        F.zeroifnull(F.sum(F.when(has_article, F.col("count")))).alias("n_article_events"),
+        count_rows(F.col("count")).alias("n_events"),
+        count_rows(F.col("count"), has_article).alias("n_article_events"),
         audience.alias("n_users"),
         F.count_distinct("document_id").alias("n_articles"),
         F.count_if(has_article & F.col("user_id").isNotNull()).alias("n_pairs"),
@@ -56,13 +64,13 @@ def size_and_density(views: DataFrame, n_users: int | None = None) -> DataFrame:
     )
 
 
-def dwell_summary(views: DataFrame) -> DataFrame:
+def dwell_summary(views: DataFrame, weight: Column | int = 1) -> DataFrame:
     """One row: total dwell, its share per user and per article, and article views per user."""
     totals = views.agg(
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("document_id").alias("n_articles"),
-        total_dwell().alias("total_dwell"),
-        F.count_if(F.col("user_id").isNotNull() & F.col("document_id").isNotNull()).alias("reads"),
+        total_dwell(weight).alias("total_dwell"),
+        count_rows(weight, F.isnotnull("user_id") & F.isnotnull("document_id")).alias("reads"),
     )
     return totals.withColumns(
         {
@@ -73,14 +81,16 @@ def dwell_summary(views: DataFrame) -> DataFrame:
     ).drop("reads")
 
 
-def missing_counts(rows: DataFrame) -> DataFrame:
+def missing_counts(rows: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Per column, how many values are missing (null or NaN) and how many are present."""
     types = dict(rows.dtypes)
 
     def figures(name: str) -> list[Column]:
         value = F.nanvl(name, F.lit(None)) if types[name] in ("float", "double") else F.col(name)
-        present = F.count(value)
-        return [(F.count("*") - present).alias("n_missing"), present.alias("n_present")]
+        return [
+            count_rows(weight, value.isNull()).alias("n_missing"),
+            count_rows(weight, value.isNotNull()).alias("n_present"),
+        ]
 
     return rows.agg(_row_per_column(rows.columns, figures)).select(F.inline("per_column"))
 
@@ -135,10 +145,10 @@ def articles_per_user(views: DataFrame) -> DataFrame:
     return read_pairs(views).groupBy("user_id").agg(F.count("*").alias("n_articles"))
 
 
-def readings_per_user(views: DataFrame) -> DataFrame:
+def readings_per_user(views: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Each user's article views, repeats included; 0 for those who saw only the front page."""
     users = views.where(F.col("user_id").isNotNull()).groupBy("user_id")
-    return users.agg(F.count("document_id").alias("n_readings"))
+    return users.agg(count_rows(weight, F.isnotnull("document_id")).alias("n_readings"))
 
 
 def describe_articles_per_user(views: DataFrame) -> DataFrame:
@@ -189,10 +199,10 @@ def views_of_dwell_extremes(views: DataFrame) -> DataFrame:
     return views_of(views, "document_id", ids).join(two_rows, "document_id")
 
 
-def label_counts(views: DataFrame) -> DataFrame:
+def label_counts(views: DataFrame, weight: Column | int = 1) -> DataFrame:
     """How often each category label occurs over all views."""
-    labels = views.select(F.explode(category_labels("category")).alias("label"))
-    return labels.groupBy("label").agg(F.count("*").alias("n_views"))
+    labels = views.withColumn("label", F.explode(category_labels("category")))
+    return labels.groupBy("label").agg(count_rows(weight).alias("n_views"))
 
 
 def most_frequent(counts: DataFrame, value: str, n: int) -> DataFrame:
@@ -200,10 +210,10 @@ def most_frequent(counts: DataFrame, value: str, n: int) -> DataFrame:
     return counts.orderBy(F.desc("n_views"), value).limit(n)
 
 
-def dwell_frequencies(views: DataFrame) -> DataFrame:
+def dwell_frequencies(views: DataFrame, weight: Column | int = 1) -> DataFrame:
     """How often each known dwell value occurs."""
     timed = views.where(finite("active_time").isNotNull())
-    return timed.groupBy("active_time").agg(F.count("*").alias("n_views"))
+    return timed.groupBy("active_time").agg(count_rows(weight).alias("n_views"))
 
 
 def histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:

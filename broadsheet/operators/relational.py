@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from broadsheet.frames import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _LONG_LIST_SALTS = 256
 
@@ -42,6 +46,17 @@ def lookup(
     return rows.join(table, conditions, how).drop(*twins.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store and measure a derived table, and mark it for broadcast if it is small enough.
+
+    Spark cannot estimate such a table, and would shuffle the other side of a join before it found
+    out. A table over the limit is joined like any other.
+    """
+    stored = materialize(rows)
+    n_bytes = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

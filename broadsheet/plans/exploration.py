@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
 from broadsheet.operators import profiling
-from broadsheet.operators.events import restore_fields
+from broadsheet.operators.events import restore_fields_for_counting
 from broadsheet.operators.numbering import number_rows
 from broadsheet.operators.relational import labelled_union
 from broadsheet.schemas import READER_ATTRIBUTES, WIDE_EVENT
@@ -17,6 +17,8 @@ from broadsheet.sources.output import Output
 
 LOG_KEYS = ["category", "url", "user_id", "document_id"]
 
+_ONLY_CHECKED_FOR_PRESENCE = [*READER_ATTRIBUTES, "url", "title", "keywords", "author"]
+
 
 def dataset_statistics(spark: SparkSession, data_dir: str, n_users: int | None = None) -> DataFrame:
     """Size and density of the event log, the wide export and the export's complete rows."""
@@ -92,8 +94,8 @@ def article_mean_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_extreme_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all views of the articles with the shortest and the longest mean dwell."""
     views = profiling.views_of_dwell_extremes(Dataset(spark, data_dir)["page_views"])
-    dwell = finite("active_time").alias("active_time")
-    return views.select("extreme", "seq", "document_id", "mean_dwell", "user_id", "unix_time", dwell)
+    columns = ["extreme", "seq", "document_id", "mean_dwell", "user_id", "unix_time"]
+    return views.select(*columns, finite("active_time").alias("active_time"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,20 +127,24 @@ def exploration_report(
 ) -> DataFrame:
     """Profile the repaired wide log into tables, and return its headline figures as one row."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    restored = restore_fields(data["wide_views"], data["page_views"]).select(*WIDE_EVENT)
-    log = output.publish("restored_log", restored)
-    output.publish("missing_values", profiling.missing_counts(log))
-    output.publish("reads_per_user", profiling.readings_per_user(log))
-    dwell = output.publish("dwell_distribution", profiling.dwell_frequencies(log))
-    labels = output.publish("label_counts", profiling.label_counts(log))
+    # Most fields are only checked for presence, so a flag takes the place of their text.
+    flags = {name: F.when(F.isnotnull(name), True) for name in _ONLY_CHECKED_FOR_PRESENCE}
+    export = data["wide_views"].withColumns(flags)
+    restored = restore_fields_for_counting(export, data["page_views"])
+    log, weight = materialize(restored.select(*WIDE_EVENT, "weight")), F.col("weight")
+    missing = profiling.missing_counts(log, weight).where(F.col("column_name") != "weight")
+    output.publish("missing_values", missing)
+    output.publish("reads_per_user", profiling.readings_per_user(log, weight))
+    dwell = output.publish("dwell_distribution", profiling.dwell_frequencies(log, weight))
+    labels = materialize(profiling.label_counts(log, weight))
     top = output.publish("top_labels", profiling.most_frequent(labels, "label", 20))
 
+    n_missing = sum(F.isnull(name).cast("int") for name in WIDE_EVENT)
     modal_dwell = profiling.most_frequent(dwell, "active_time", 1).select("active_time")
     by_frequency = F.sort_array(F.collect_list(F.struct(-F.col("n_views"), "label")))["label"]
-    n_missing = sum(F.isnull(name).cast("int") for name in WIDE_EVENT)
-    return profiling.dwell_summary(log).select(
-        log.agg(F.count("*")).scalar().alias("n_events"),
-        log.agg(F.count_if(n_missing == 0)).scalar().alias("n_complete"),
+    return profiling.dwell_summary(log, weight).select(
+        log.agg(profiling.count_rows(weight)).scalar().alias("n_events"),
+        log.agg(profiling.count_rows(weight, n_missing == 0)).scalar().alias("n_complete"),
         "*",
         modal_dwell.scalar().alias("modal_dwell"),
         labels.agg(F.count("*")).scalar().alias("n_labels"),

@@ -79,9 +79,10 @@ def ordered_events(
     limit: int | None = None,
 ) -> DataFrame:
     """Write the log numbered in order of user and time, and return it or one page of it."""
-    views = Dataset(spark, data_dir)["page_views"].select("seq", "user_id", "unix_time", "document_id")
+    fields = ["user_id", "unix_time", "document_id"]
+    views = Dataset(spark, data_dir)["page_views"].select("seq", *fields)
     numbered, _ = number_rows(views, [F.asc_nulls_last("user_id"), "unix_time", "seq"], "row_no")
-    in_order = numbered.select("seq", "row_no", "user_id", "unix_time", "document_id")
+    in_order = numbered.select("seq", "row_no", *fields)
     return page_of(Output(spark, output_dir).publish("ordered_events", in_order), offset, limit)
 
 

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from broadsheet.search.tiles import TIE_MARGIN, places_in_runs
+from broadsheet.search.tiles import may_reach, places_in_runs
 
 _EQUAL_LENGTHS = 1e-6
 
+# Positions of queries, and the cell that each of them is to visit.
+Visits = tuple[np.ndarray, np.ndarray]
+
 
 def to_points(vectors: np.ndarray) -> np.ndarray:
     """Each vector as its unit direction followed by its length."""
@@ -78,8 +81,8 @@ class CellBounds:
             highs[nodes] = np.maximum(highs[2 * nodes], highs[2 * nodes + 1])
         return cls(depth, lows, highs)
 
-    def most_promising(self, points: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query position and cell: up to ``n_cells`` per query, by beam search."""
+    def most_promising(self, points: np.ndarray, n_cells: int) -> Visits:
+        """Up to ``n_cells`` cells per query, found by beam search."""
 
         def within_beam(queries: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
             order = np.lexsort((-ceilings, queries))
@@ -87,17 +90,13 @@ class CellBounds:
 
         return self._descend(points, within_beam)
 
-    def reaching(self, points: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query position and cell, for all cells where a score may reach the floor."""
-
-        def may_reach(queries: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-            return ceilings + TIE_MARGIN * (1 + np.abs(ceilings)) >= floors[queries]
-
-        return self._descend(points, may_reach)
+    def reaching(self, points: np.ndarray, floors: np.ndarray) -> Visits:
+        """All cells in which a candidate may reach the query's floor."""
+        return self._descend(points, lambda queries, ceilings: may_reach(ceilings, floors[queries]))
 
     def _descend(
         self, points: np.ndarray, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Visits:
         queries, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
             queries, nodes = np.tile(queries, 2), np.concatenate([2 * nodes, 2 * nodes + 1])

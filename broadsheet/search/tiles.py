@@ -73,6 +73,11 @@ def tie_keys(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * TIE_SCALE + TIE_NUDGE)
 
 
+def may_reach(scores: np.ndarray, floors: np.ndarray | float) -> np.ndarray:
+    """Whether scores, or upper bounds on them, could beat or tie with their floors."""
+    return scores + TIE_MARGIN * (1 + np.abs(scores)) >= floors
+
+
 def places_in_runs(sorted_groups: np.ndarray) -> np.ndarray:
     """Each element's place, from 0, among the equal elements of a sorted array."""
     return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)

@@ -23,7 +23,7 @@ from broadsheet.functions.hashing import seeded_uniform
 from broadsheet.functions.numeric import is_nonzero, unit_vector
 from broadsheet.operators.relational import lookup, top_k
 from broadsheet.schemas import DEFAULT_SEED
-from broadsheet.search.cell_tree import CellBounds, CellTree, to_points
+from broadsheet.search.cell_tree import CellBounds, CellTree, Visits, to_points
 from broadsheet.search.tiles import (
     DEFAULT_TILING,
     SCORES_PER_CHUNK,
@@ -32,6 +32,7 @@ from broadsheet.search.tiles import (
     Tiling,
     best_matches,
     leading_scores,
+    may_reach,
     rank_matches,
     without_self,
 )
@@ -41,8 +42,8 @@ _SAMPLE_PER_CELL = 32
 _MAX_TREE_VALUES = 2**19
 _ROUTING_VALUES_PER_CHUNK = 2**23
 
-# Maps points and their rows to pairs of row position and cell.
-Router = Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# Decides which cells some queries visit, given their points and their rows.
+Router = Callable[[np.ndarray, pa.RecordBatch], Visits]
 
 
 def nearest_by_dot(
@@ -58,11 +59,12 @@ def nearest_by_dot(
     match_id, score and rank. With ``probes`` the search is approximate: a query visits that many
     cells, and looks further only if they cannot fill its list.
     """
-    asking = Side.of(queries.select("query_id", "k", "vector").where(F.col("k") > 0))
+    no_floor = F.lit(-math.inf).alias("floor")
+    asking = Side.of(queries.select("query_id", "k", "vector", no_floor).where(F.col("k") > 0))
     offered = Side.of(candidates.select("match_id", "vector"))
     if offered.n_rows <= tiling.shard_rows or not asking.n_rows:
         return best_matches(asking, offered, ["query_id"], _score_by_dot, tiling)
-    return _search_cells(asking.rows.drop("cell"), offered.rows.drop("cell"), probes, tiling)
+    return _search_once_per_vector(asking.rows, offered.rows, probes, tiling)
 
 
 def nearest_by_cosine(
@@ -101,49 +103,73 @@ def _vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _score_by_dot(asking: pa.Table, offered: pa.Table) -> Iterator[Hits]:
+    """Each query's leading candidates, as far as they can reach the query's ``floor``."""
     queries, candidates = _vectors_of(asking), np.ascontiguousarray(_vectors_of(offered).T)
-    wanted = asking["k"].to_numpy()
+    wanted, floors = asking["k"].to_numpy(), asking["floor"].to_numpy()
     step = max(1, SCORES_PER_CHUNK // offered.num_rows)
     for first in range(0, len(queries), step):
         chunk = slice(first, first + step)
         rows, columns, scores = leading_scores(queries[chunk] @ candidates, wanted[chunk].max())
-        yield first + rows, columns, scores
+        useful = may_reach(scores, floors[first + rows])
+        yield first + rows[useful], columns[useful], scores[useful]
 
 
-def _search_cells(
+def _search_once_per_vector(
     queries: DataFrame, candidates: DataFrame, probes: int | None, tiling: Tiling
 ) -> DataFrame:
-    # Equal queries are searched once, and of equal candidates only the lowest ids can rank.
-    distinct = queries.groupBy("vector").agg(
-        F.min("query_id").alias("query_id"), F.max("k").alias("k")
+    """No cut can part equal vectors, so copies are set aside on both sides before the search.
+
+    Equal queries share one list, and of equal candidates only the lowest ids can rank.
+    """
+    distinct = materialize(
+        queries.groupBy("vector", "k", "floor").agg(
+            F.min("query_id").alias("query_id"), F.count("*").alias("n_copies")
+        )
     )
-    deepest = queries.agg(F.max("k")).first()[0]
+    deepest, most_copies = distinct.agg(F.max("k"), F.max("n_copies")).first()
     contenders = Side.of(top_k(candidates, ["vector"], ["match_id"], deepest).drop("rank"))
-    offered, bounds = _deal_into_cells(contenders, tiling)
+    found = _search_cells(distinct.drop("n_copies"), contenders, probes, tiling)
+    if most_copies == 1:
+        return found
+    found = materialize(found)
+    stand_ins = distinct.where(F.col("n_copies") > 1).select(
+        "vector", "k", F.col("query_id").alias("stand_in")
+    )
+    copies = lookup(queries, stand_ins, ["vector", "k"]).select("query_id", "stand_in")
+    shared = lookup(
+        copies.where(F.col("query_id") != F.col("stand_in")),
+        found.withColumnRenamed("query_id", "stand_in"),
+        ["stand_in"],
+    )
+    return found.unionByName(shared.drop("stand_in"))
+
+
+def _search_cells(
+    queries: DataFrame, candidates: Side, probes: int | None, tiling: Tiling
+) -> DataFrame:
+    offered, bounds = _deal_into_cells(candidates, tiling)
+
+    def most_promising(points: np.ndarray, _: pa.RecordBatch) -> Visits:
+        return bounds.most_promising(points, probes or 1)
+
+    def not_yet_visited(points: np.ndarray, rows: pa.RecordBatch) -> Visits:
+        askers, cells = bounds.reaching(points, rows["floor"].to_numpy())
+        visitors, visited = most_promising(points, rows)
+        is_new = ~np.isin(cells * len(points) + askers, visited * len(points) + visitors)
+        return askers[is_new], cells[is_new]
 
     def search(rows: DataFrame, router: Router) -> DataFrame:
         asking = Side.of(_route(rows, router, bounds))
         return best_matches(asking, offered, ["query_id"], _score_by_dot, tiling)
 
-    first = materialize(
-        search(distinct, lambda points, _: bounds.most_promising(points, probes or 1))
-    )
-    floors = first.where(F.col("rank") == F.col("k")).select("query_id", "score")
-    unsettled = distinct.join(floors, "query_id", "left")
+    first = materialize(search(queries, most_promising))
+    last_places = first.where(F.col("rank") == F.col("k")).select("query_id", "score")
     if probes:
-        unsettled = unsettled.where(F.col("score").isNull())
-
-    def unvisited(points: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        queries, cells = bounds.reaching(points, rows["score"].fill_null(-np.inf).to_numpy())
-        visitors, visited = bounds.most_promising(points, probes or 1)
-        is_new = ~np.isin(cells * len(points) + queries, visited * len(points) + visitors)
-        return queries[is_new], cells[is_new]
-
-    found = rank_matches(first.unionByName(search(unsettled, unvisited)), ["query_id"])
-    stand_ins = distinct.select("vector", F.col("query_id").alias("stand_in"))
-    askers = lookup(queries, stand_ins, ["vector"]).drop("vector")
-    answers = found.drop("k").withColumnRenamed("query_id", "stand_in")
-    return lookup(askers, answers, ["stand_in"]).where(F.col("rank") <= F.col("k")).drop("stand_in")
+        unsettled = queries.join(last_places, "query_id", "left_anti")
+    else:
+        with_scores = queries.join(last_places, "query_id", "left")
+        unsettled = with_scores.withColumn("floor", F.coalesce("score", "floor")).drop("score")
+    return rank_matches(first.unionByName(search(unsettled, not_yet_visited)), ["query_id"])
 
 
 def _deal_into_cells(candidates: Side, tiling: Tiling) -> tuple[Side, CellBounds]:

@@ -7,8 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.frames import small_frame
-from broadsheet.operators.relational import excluding, flag_matching, last_per_key, union_all
+from broadsheet.frames import materialize, small_frame
+from broadsheet.operators.relational import (
+    broadcast_if_small,
+    excluding,
+    flag_matching,
+    last_per_key,
+    lookup,
+    union_all,
+)
 from broadsheet.schemas import ddl
 from broadsheet.sources.output import Table, Version
 
@@ -103,7 +110,10 @@ def merge_delivery(target: UpsertTable, stored: DataFrame, delivered: DataFrame)
     'inserted' or 'updated'.
     """
     target.seed(stored.withColumn("outcome", F.lit("kept")))
-    flagged = flag_matching(delivered, target.read(), target.keys, "_known", match_nulls=True)
+    delivered = materialize(delivered)
+    keys = broadcast_if_small(delivered.select(*target.keys))
+    known = lookup(target.read(), keys, target.keys, "left_semi", match_nulls=True)
+    flagged = flag_matching(delivered, known, target.keys, "_known", match_nulls=True)
     outcome = F.when(F.col("_known"), "updated").otherwise("inserted")
     target.write(flagged.withColumn("outcome", outcome))
     return target.read()

@@ -37,7 +37,8 @@ def table_stream(
     """
     schema = ddl({column: TABLES[name][column] for column in columns})
     if inbox_dir:
-        return _live_reader(output).schema(schema).parquet(f"{inbox_dir}/{name}")
+        reader = _live_reader(output).schema(schema)
+        return reader.parquet(f"{inbox_dir}/{name}", recursiveFileLookup=True)
     replay = output.table(f"replay/{name}")
     deal = (F.monotonically_increasing_id() % REPLAY_BATCHES).alias("deal")
     writer = data[name].select(*columns, deal).write.format("parquet").partitionBy("deal")

@@ -149,8 +149,9 @@ def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
             ],
             F.count_if(~is_overall & F.col("is_new")).alias("new_articles"),
         )
-        with_earlier = changed.join(upkeep.table.read().select("user_id", visited), "user_id", "left")
-        return with_earlier.withColumn(visited, F.zeroifnull(visited) + F.col("new_articles"))
+        earlier = upkeep.table.read().select("user_id", visited)
+        total = F.zeroifnull(visited) + F.col("new_articles")
+        return changed.join(earlier, "user_id", "left").withColumn(visited, total)
 
     upkeep = _upkeep(
         totals, output, "reader_activity", fields=_ACTIVITY, keys=["user_id"], prepare=prepare

@@ -17,7 +17,7 @@ def open_database(folder):
 
 
 def _sort_key(row):
-    return [f"{round(value, 6) + 0:.5g}" if isinstance(value, float) else repr(value) for value in row]
+    return [f"{round(cell, 6) + 0:.5g}" if isinstance(cell, float) else repr(cell) for cell in row]
 
 
 def _same(left, right):

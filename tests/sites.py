@@ -12,7 +12,7 @@ from broadsheet.schemas import TABLES, ddl
 
 TRICKY_TEXT = ' a,"b"\r\n\\c\t\rø😀\n'
 # UTF-16 would sort the last two the other way.
-ODD_IDS = ["", " ", "￿", "😀"]
+ODD_IDS = ["", " ", "\uffff", "😀"]
 
 
 def event_line(event_id, time=1, **fields):
@@ -26,7 +26,7 @@ def _views(order):
         for article, dwell, category in [
             ("", inf, ""),
             ("😀", nan, "a||a|"),
-            ("￿", 7.5, " a|Mobile"),
+            ("\uffff", 7.5, " a|Mobile"),
             ("😀", 900.0, None),
             (None, -inf, "|"),
         ]
@@ -54,7 +54,11 @@ _LINES = [
     "\tnull ",
     "",
 ]
-_TWIN = {"title": "Snø på <b>vei</b> i dag <i\n> én", "keywords": "snø vei", "author": "Åse"}
+_TWIN = {
+    "title": "Snø på <b>vei</b>\u00a0i dag <i\n> e\u0301n",
+    "keywords": "snø vei",
+    "author": "Åse",
+}
 _VECTORS = [[0.0] * 5, [1.0, 0, 0, 0, -2], [1.0, 0, 0, 0, -2], [3.0, 0, 0, 0, -6]]
 
 AWKWARD_ROWS = {

@@ -77,7 +77,7 @@ def test_the_last_record_of_an_article_wins_however_often_it_is_applied(spark, s
 
 
 def test_deliveries_can_come_from_a_folder(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿document_id,title\n1,5" disk\n', encoding="utf-8")
+    (tmp_path / "a.csv").write_text('\ufeffdocument_id,title\n1,5" disk\n', encoding="utf-8")
     (tmp_path / "b.csv").write_text("title,document_id\nother,2", encoding="utf-8")
     loaded = load_articles_csv(spark, "", csv_dir=str(tmp_path))
     expected = [("a.csv", "1", '5" disk'), ("b.csv", "2", "other")]
@@ -96,7 +96,7 @@ def test_any_quoted_text_is_parsed_however_long(frame):
 
 
 def test_any_text_survives_writing_and_reading(spark, frame, output):
-    texts = [*scrambled_texts(1000), "\0", "a\0b", "null", "NaN", "﻿", "\x1a", " ", '""']
+    texts = [*scrambled_texts(1000), "\0", "a\0b", "null", "NaN", "\ufeff", "\x1a", "\u2028", '""']
     rows = list(zip(texts, reversed(texts), strict=True))
     folder = write_csv_folder(frame("id string, text string", rows), output.table("texts"))
     expected = [(left or None, right or None) for left, right in rows]

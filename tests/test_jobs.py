@@ -43,7 +43,8 @@ def runs(request, spark, folders):
         result = JOBS[name](spark, folders[tables], **options)
         return result.columns, result.collect(), executed_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

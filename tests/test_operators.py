@@ -12,8 +12,10 @@ from broadsheet.plans.exploration import (
     LOG_KEYS,
     approx_activity_quartiles,
     approx_cardinality_profile,
+    exploration_report,
 )
 from tests.helpers import assert_same_rows
+from tests.sites import write_site
 
 
 @pytest.fixture
@@ -90,6 +92,13 @@ def test_matching_on_the_user_too_keeps_rows_from_multiplying(frame):
     assert_same_rows(by_both, [(1, "own"), (2, None)])
 
 
+def test_the_report_counts_a_hot_event_id_without_multiplying_it_out(spark, tmp_path):
+    view = {"event_id": 1, "unix_time": 0, "user_id": "u", "category": "a", "active_time": 2.0}
+    rows = [{**view, "seq": number, "export_seq": number} for number in range(100_000)]
+    report = exploration_report(spark, write_site(tmp_path, page_views=rows, wide_views=rows))
+    assert_same_rows(report.select("n_events", "total_dwell"), [(10**10, 2e10)])
+
+
 @pytest.mark.parametrize(("rank_in", "arhr"), [("truth", 1 / 2), ("recommended", 1 / 6)])
 def test_a_hit_takes_its_rank_from_either_list(frame, rank_in, arhr):
     lists = frame("recommended array<string>, truth array<string>", [(list("abc"), list("cd"))])

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators.numbering import number_rows, number_within
-from broadsheet.operators.relational import excluding, first_per_key, lookup, top_k
+from broadsheet.operators.relational import (
+    broadcast_if_small,
+    excluding,
+    first_per_key,
+    lookup,
+    top_k,
+)
 from broadsheet.plans.preparation import ordered_events
 from tests.helpers import assert_same_rows, executed_plan
 
@@ -35,6 +41,14 @@ def test_a_hot_key_is_split_even_between_two_groupings(skewed, how):
     assert "skew=true" in executed_plan(totals)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
+def test_a_table_is_broadcast_only_within_the_limit(skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("broadsheet.operators.relational.MAX_BROADCAST_BYTES", limit)
+    joined = lookup(skewed, broadcast_if_small(skewed.select("key").distinct()), ["key"])
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+    assert joined.count() == N_ROWS
+
+
 def test_null_keys_match_only_on_request(frame):
     rows, other = frame("key bigint", [(1,), (2,), (None,)]), frame("key int", [(1,), (None,)])
     assert_same_rows(excluding(rows, other, ["key"]), [(2,), (None,)])

@@ -89,7 +89,8 @@ def test_saved_segments_serve_later_readers_with_unseen_values(spark, tmp_path,
     later = frame(ddl(READER), [("new", "unseen", None, "b", None, None, 9.0, None, None, None)])
     assert "os" not in {row.field_name for row in segments.encoding.entries(later).collect()}
     in_same_city = segments.assign(readers).where("city = 'b'").first().cluster_id
-    assert_same_rows(segments.assign(later).select("cluster_id", "distance2"), [(in_same_city, 1.0)])
+    assigned = segments.assign(later).select("cluster_id", "distance2")
+    assert_same_rows(assigned, [(in_same_city, 1.0)])
 
 
 def test_centres_too_large_to_send_are_refused():

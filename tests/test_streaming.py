@@ -30,7 +30,11 @@ FIXED_TABLES = {
 # The second delivery has lower sequence numbers, far earlier times, and repeats of the first.
 DELIVERIES = [
     {
-        "page_views": [view(7, 1, "ann", "a", 10**7), view(8, 2, None, "a", 5), view(9, 3, "bo", "c", 5)],
+        "page_views": [
+            view(7, 1, "ann", "a", 10**7),
+            view(8, 2, None, "a", 5),
+            view(9, 3, "bo", "c", 5),
+        ],
         "wide_views": [exported(1, 1, "ann"), exported(2, 4, "ann"), exported(3, 1, "bo")],
         "rec_requests": [request(1, "ann", 2), request(2, "bo", 2)],
     },
@@ -109,3 +113,13 @@ def test_arriving_log_files_add_each_event_once(spark, tmp_path, output, crashin
     assert_same_rows(events.select("event_id", "active_time"), [(1, None), (1, 4.0)])
     quarantine = AppendTable(output.table("quarantine"), {"file_name": "string"})
     assert_same_rows(quarantine.read(), [("monday",), ("tuesday",)])
+
+
+def test_a_backfilled_stream_goes_on_with_arriving_files(spark, tmp_path, output):
+    stored, arriving = (delivery["page_views"] for delivery in DELIVERIES)
+    site, inbox = write_site(tmp_path / "site", page_views=stored), tmp_path / "inbox"
+    streams.stream_category_counts(spark, site, output.path)
+    write_table(inbox / "page_views" / "new.parquet", "page_views", arriving)
+    counts = streams.stream_category_counts(spark, site, output.path, str(inbox))
+    database = open_database(write_site(tmp_path / "all", page_views=stored + arriving))
+    assert_same_rows(counts, database.sql(streams_sql.STREAM_CATEGORY_COUNTS).fetchall())

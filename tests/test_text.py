@@ -25,8 +25,8 @@ from tests.sites import write_site
 SMALL_TILES = Tiling(shard_rows=70, slice_rows=200)
 # Made-up texts with the characters on which regular expression engines tend to differ.
 UNICODE_TEXTS = [
-    "Blåbær ÆØÅ x\u0085y end. a,b 2017 x²",
-    "İSTANBUL ΟΔΟΣ ẞ én 𝒳𝒴 😀a a😀 a_b Ⅷ",
+    "Blåbær\u00a0ÆØÅ\u2003x\u0085y end. a,b 2017 x²",
+    "İSTANBUL ΟΔΟΣ ẞ e\u0301n 𝒳𝒴 😀a a😀 a_b Ⅷ",
     "<b>a</b> <i\n> <<x>> <\r> 1 < 2 &amp;",
 ]
 

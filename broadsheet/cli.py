@@ -16,6 +16,7 @@ from broadsheet.plans import (
     factorisation,
     ingestion,
     maintenance,
+    onboarding,
     preparation,
     ratings,
     segmentation,
@@ -30,6 +31,7 @@ from broadsheet.sources.output import Output
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
+    onboarding,
     ingestion,
     maintenance,
     preparation,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,18 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_rows``, but at least one."""
+    step = max(1, max_rows)
+    for batch in batches:
+        yield from (batch.slice(first, step) for first in range(0, batch.num_rows, step))
+
+
+def extended_schema(rows: DataFrame, columns: str) -> StructType:
+    """The schema of ``rows`` followed by more columns."""
+    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix with one row per list."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -76,7 +76,7 @@ def upsert_article_catalogue(
 ) -> DataFrame:
     """Apply delivered article files to the catalogue; each article's last record wins whole."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    target = _merge_target(output.table("catalogue"), ARTICLE, "document_id")
+    target = _merge_target(output.table("merged_catalogue"), ARTICLE, "document_id")
     records = delivered_articles(data, output, csv_dir)
     latest = last_per_key(records, target.keys, F.struct("file_name", "record_no"))
     return merge_delivery(target, stored=data.catalogue, delivered=latest)
@@ -87,7 +87,7 @@ def refresh_reader_profiles(
 ) -> DataFrame:
     """Replace stored reader profiles by those of the latest wide log, keeping cluster labels."""
     data = Dataset(spark, data_dir)
-    target = _merge_target(Output(spark, output_dir).table("readers"), READER, "user_id")
+    target = _merge_target(Output(spark, output_dir).table("merged_readers"), READER, "user_id")
     labels = data["readers"].select("user_id", "stored_cluster")
     profiles = derive_profiles(data["wide_views"]).join(labels, "user_id", "left")
     return merge_delivery(target, stored=data["readers"], delivered=profiles)

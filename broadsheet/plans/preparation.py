@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numeric import finite
 from broadsheet.functions.text import category_labels
 from broadsheet.operators import cleaning
-from broadsheet.operators.events import article_views, first_views
+from broadsheet.operators.events import article_views, first_views, views_of
 from broadsheet.operators.numbering import number_rows, page_of
+from broadsheet.operators.profiling import most_frequent
 from broadsheet.operators.relational import matching, union_all
 from broadsheet.schemas import PAIR, RAW_EVENT_NAMES, READER_TOTALS, WIDE_EVENT
 from broadsheet.sources.dataset import Dataset
@@ -31,6 +34,17 @@ def item_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_views(Dataset(spark, data_dir)["page_views"])
 
 
+def events_for_key(
+    spark: SparkSession, data_dir: str, key: str = "user_id", values: Sequence[str] = ()
+) -> DataFrame:
+    """All page views of some users or articles; by default of the busiest, often a robot."""
+    views = Dataset(spark, data_dir)["page_views"]
+    if not values:
+        counts = views.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_views"))
+        values = [row[key] for row in most_frequent(counts, key, 1).collect()]
+    return views_of(views, key, values)
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wide export in which no field is missing."""
     return Dataset(spark, data_dir)["wide_views"].dropna()

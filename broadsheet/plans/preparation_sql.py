@@ -16,6 +16,13 @@ FROM ({EXPORT})
 
 ITEM_EVENTS = f"SELECT * FROM ({LOG}) WHERE document_id IS NOT NULL"
 
+EVENTS_FOR_KEY = f"""
+SELECT * FROM ({LOG}) WHERE user_id = (
+    SELECT user_id FROM page_views WHERE user_id IS NOT NULL
+    GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+)
+"""
+
 COMPLETE_ROWS = f"SELECT * FROM ({EXPORT}) WHERE COLUMNS(*) IS NOT NULL"
 
 DISTINCT_ROWS = "SELECT DISTINCT * FROM articles"

@@ -15,6 +15,11 @@ def each_asking(users: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return users.select("user_id", F.lit(k).alias("k"))
 
 
+def longest_list(asking: DataFrame) -> int:
+    """The highest ``k`` that anyone asks for; 0 if nobody asks."""
+    return asking.agg(F.max("k")).first()[0] or 0
+
+
 def requesters(requests: DataFrame) -> DataFrame:
     """Each user behind the requests once, asking for the longest list that they requested."""
     answerable = requests.where(F.col("user_id").isNotNull() & (F.col("top_k") > 0))

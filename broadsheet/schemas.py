@@ -68,6 +68,9 @@ READER = {
 # The fields of READER that delivered CSV files spell differently.
 READER_HEADERS = {"device_type": "deviceType", "region_name": "region", "stored_cluster": "cluster"}
 
+# How a CSV file of the wide export spells the fields of WIDE_EVENT.
+EXPORT_HEADERS = {**RAW_EVENT_NAMES, **READER_HEADERS, "publish_time": "publishTime"}
+
 TABLES = {
     "page_views": {"seq": "bigint", **EVENT},
     "wide_views": {"export_seq": "bigint", **WIDE_EVENT},

@@ -16,9 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from broadsheet.frames import collect_small, materialize, to_lists, to_matrix
+from broadsheet.frames import (
+    collect_small,
+    extended_schema,
+    in_chunks,
+    materialize,
+    to_lists,
+    to_matrix,
+)
 from broadsheet.functions.hashing import seeded_uniform
 from broadsheet.functions.numeric import is_nonzero, unit_vector
 from broadsheet.operators.relational import lookup, top_k
@@ -188,7 +194,7 @@ def _deal_into_cells(candidates: Side, tiling: Tiling) -> tuple[Side, CellBounds
             cells = pa.array(tree.cells_of(points), pa.int32())
             yield batch.append_column("cell", cells).append_column("point", to_lists(points))
 
-    placed = Side.of(rows.mapInArrow(place, _extended(rows, "cell int, point array<double>")))
+    placed = Side.of(rows.mapInArrow(place, extended_schema(rows, "cell int, point array<double>")))
     axes = [F.col("point")[axis] for axis in range(n_axes)]
     boxes = (
         placed.rows.groupBy("cell")
@@ -202,17 +208,10 @@ def _deal_into_cells(candidates: Side, tiling: Tiling) -> tuple[Side, CellBounds
 
 def _route(queries: DataFrame, router: Router, bounds: CellBounds) -> DataFrame:
     """One row per query and cell that it has to visit."""
-    step = max(1, _ROUTING_VALUES_PER_CHUNK // bounds.low.size)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, step):
-                rows = batch.slice(first, step)
-                positions, cells = router(to_points(_vectors_of(rows)), rows)
-                yield rows.take(positions).append_column("cell", pa.array(cells, pa.int32()))
-
-    return queries.mapInArrow(route, _extended(queries, "cell int"))
-
+        for rows in in_chunks(batches, _ROUTING_VALUES_PER_CHUNK // bounds.low.size):
+            positions, cells = router(to_points(_vectors_of(rows)), rows)
+            yield rows.take(positions).append_column("cell", pa.array(cells, pa.int32()))
 
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
+    return queries.mapInArrow(route, extended_schema(queries, "cell int"))

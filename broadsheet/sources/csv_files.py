@@ -7,13 +7,14 @@ header, and still inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
+from broadsheet.schemas import ddl
 from broadsheet.sources.dataset import MissingInputError
 from broadsheet.sources.output import Table
 
@@ -52,25 +53,36 @@ def write_csv_folder(rows: DataFrame, table: Table) -> str:
     return table.save(writer).path
 
 
+def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All columns as text. A file whose header differs from the first file's fails the read."""
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+    # Spark invents a name for an unnamed index column, which would then fail its own check.
+    names = reader.csv(path).columns
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    return reader.schema(ddl(dict.fromkeys(header, "string"))).csv(path)
+
+
 def read_csv_folder(
     spark: SparkSession,
     path: str,
     fields: Mapping[str, str],
     headers: Mapping[str, str] | None = None,
     *,
+    optional: Collection[str] = (),
     multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files that share one header into typed ``fields``, chosen by header name.
 
     Empty fields, NaN and malformed numbers are null. ``headers`` gives the spelling of fields that
-    the files name differently. Files whose values hold no line breaks can be read with
-    ``multi_line=False``, which lets Spark split them.
+    the files name differently, and ``optional`` fields may be absent. Files whose values hold no
+    line breaks can be read with ``multi_line=False``, which lets Spark split them.
     """
     spelling = {name: (headers or {}).get(name, name) for name in fields}
-    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    absent = [header for header in spelling.values() if header not in text.columns]
-    if absent:
-        raise MissingInputError(f"The CSV files in {path} lack the columns: {', '.join(absent)}.")
+    text = _read_as_text(spark, path, multi_line)
+    absent = [name for name in fields if spelling[name] not in text.columns]
+    if needed := [spelling[name] for name in absent if name not in optional]:
+        raise MissingInputError(f"The CSV files in {path} lack the columns: {', '.join(needed)}.")
+    text = text.withColumns({spelling[name]: F.lit("") for name in absent})
 
     def typed(name: str) -> Column:
         value = F.nullif(F.col(spelling[name]), F.lit("")).try_cast(fields[name])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.frames import collect_small
 from broadsheet.schemas import TABLES
+from broadsheet.sources.output import Output
 
 MAX_STOP_WORDS = 100_000
 
@@ -16,11 +17,13 @@ class MissingInputError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared columns and types.
+    """Read an input table with its declared columns and types.
 
+    It is the table that a job has published in ``data_dir``, or else ``<data_dir>/<name>.parquet``.
     NaN becomes null here, because Spark would count it and let it poison sums and maxima.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    published = Output(spark, str(data_dir)).table(name).latest()
+    path = published.path if published else f"{data_dir}/{name}.parquet"
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:

@@ -26,6 +26,7 @@ class AppendTable:
     """A table whose rows are those of all its batches."""
 
     def __init__(self, table: Table, fields: Mapping[str, str]) -> None:
+        self.path = table.path
         self._table = table
         self._fields = fields
 

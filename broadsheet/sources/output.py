@@ -42,7 +42,7 @@ class Table:
     """A table with one writer at a time, kept as immutable versions."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark, self.path = spark, path
         self._folder = Folder(spark, path)
 
     def _attempts(self) -> list[Version]:

@@ -25,7 +25,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Upkeep:
-    """A stream, the table that it keeps current, and where its offsets and state are saved.
+    """A stream and the table that it keeps current. Offsets and state are saved with the table.
 
     ``prepare`` turns a batch and its name into the rows to write. It may write other tables under
     the same name first; the batch counts as done once ``table`` has it.
@@ -33,7 +33,6 @@ class Upkeep:
 
     stream: DataFrame
     table: AppendTable
-    checkpoint_dir: str
     prepare: Callable[[DataFrame, str], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -41,7 +40,7 @@ class Upkeep:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_dir)
+            .option("checkpointLocation", f"{self.table.path}/stream_checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._apply)
             .start()

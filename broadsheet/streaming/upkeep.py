@@ -7,7 +7,7 @@ that build on earlier rows scan their table to find them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,23 +52,9 @@ _ANSWERS = {
 }
 
 
-def _upkeep(
-    stream: DataFrame,
-    output: Output,
-    name: str,
-    *,
-    fields: Mapping[str, str] | None = None,
-    keys: Sequence[str] = (),
-    prepare: Callable[[DataFrame, str], DataFrame] | None = None,
-) -> Upkeep:
-    """Feed the table ``name``: by upsert if it has ``keys``, else by appending."""
-    stored, fields = output.table(name), fields or dict(stream.dtypes)
-    table = UpsertTable(stored, fields, keys) if keys else AppendTable(stored, fields)
-    return Upkeep(stream, table, f"{output.path}/checkpoints/{name}", prepare)
-
-
 def ingest_events(lines: DataFrame, output: Output) -> Upkeep:
     """Append each distinct event of arriving log lines once, and quarantine the bad lines."""
+    events = AppendTable(output.table("events"), EVENT)
     quarantine = AppendTable(output.table("quarantine"), _QUARANTINE)
     is_bad = F.col("status") == "bad"
     # Copies of an event may differ in file and spelling, so only bad lines keep those.
@@ -83,7 +69,7 @@ def ingest_events(lines: DataFrame, output: Output) -> Upkeep:
         quarantine.write(bad_lines_of(batch), name)
         return events_of(batch)
 
-    return _upkeep(first_arrivals(judged), output, "events", fields=EVENT, prepare=prepare)
+    return Upkeep(first_arrivals(judged), events, prepare)
 
 
 def restore_export(export: DataFrame, log: DataFrame, output: Output) -> Upkeep:
@@ -96,28 +82,27 @@ def restore_export(export: DataFrame, log: DataFrame, output: Output) -> Upkeep:
     export, log = export.select(*EXPORT_COLUMNS), log.select(*LOG_COLUMNS)
     both = union_all([export, log])
     firsts = UpsertTable(output.table("first_log_rows"), dict(log.dtypes), _EVENT_KEY)
+    restored = UpsertTable(output.table("restored_log"), dict(both.dtypes), ["export_seq"])
+    on_event = partial(lookup, keys=_EVENT_KEY, match_nulls=True)
 
     def prepare(batch: DataFrame, name: str) -> DataFrame:
-        arrived = batch.where(F.col("seq").isNotNull()).select(*log.columns)
+        log_rows = batch.where(F.isnotnull("seq")).select(*LOG_COLUMNS)
         earlier = firsts.read().select(*_EVENT_KEY, F.col("seq").alias("known"))
-        improved = lookup(
-            first_per_key(arrived, _EVENT_KEY, "seq"), earlier, _EVENT_KEY, "left", match_nulls=True
-        ).where(F.col("known").isNull() | (F.col("seq") < F.col("known")))
-        improved = firsts.write(improved, name)
-        new_rows = batch.where(F.col("export_seq").isNotNull()).select(*export.columns)
-        written = upkeep.table.read().select(*export.columns)
-        return lookup(new_rows, firsts.read(), _EVENT_KEY, "left", match_nulls=True).unionByName(
-            lookup(written, improved, _EVENT_KEY, match_nulls=True)
-        )
+        compared = on_event(first_per_key(log_rows, _EVENT_KEY, "seq"), earlier, how="left")
+        is_earlier = F.isnull("known") | (F.col("seq") < F.col("known"))
+        improved = firsts.write(compared.where(is_earlier), name)
+        revised = on_event(restored.read().select(*EXPORT_COLUMNS), improved)
+        export_rows = batch.where(F.isnotnull("export_seq")).select(*EXPORT_COLUMNS)
+        return on_event(export_rows, firsts.read(), how="left").unionByName(revised)
 
-    upkeep = _upkeep(both, output, "restored_log", keys=["export_seq"], prepare=prepare)
-    return upkeep
+    return Upkeep(both, restored, prepare)
 
 
 def track_first_views(views: DataFrame, output: Output) -> Upkeep:
     """Keep each user's first view of each article, by ``seq`` and not by arrival."""
     firsts = first_views(views.select(*PAIR, "seq", "unix_time", "active_time"))
-    return _upkeep(firsts, output, "first_interactions", keys=PAIR)
+    table = UpsertTable(output.table("first_interactions"), dict(firsts.dtypes), PAIR)
+    return Upkeep(firsts, table)
 
 
 def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
@@ -126,6 +111,7 @@ def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
     Every view counts under its user and, if it has an article, under that pair. State is thus one
     small row per key rather than a set per user, which a very active user would outgrow.
     """
+    activity = UpsertTable(output.table("reader_activity"), _ACTIVITY, ["user_id"])
     article, no_article = F.col("document_id"), F.lit(None).cast("string")
     scopes = F.when(article.isNull(), F.array(no_article)).otherwise(F.array(no_article, article))
     totals = (
@@ -149,14 +135,11 @@ def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
             ],
             F.count_if(~is_overall & F.col("is_new")).alias("new_articles"),
         )
-        earlier = upkeep.table.read().select("user_id", visited)
+        earlier = activity.read().select("user_id", visited)
         total = F.zeroifnull(visited) + F.col("new_articles")
         return changed.join(earlier, "user_id", "left").withColumn(visited, total)
 
-    upkeep = _upkeep(
-        totals, output, "reader_activity", fields=_ACTIVITY, keys=["user_id"], prepare=prepare
-    )
-    return upkeep
+    return Upkeep(totals, activity, prepare)
 
 
 def count_labels_by_hour(views: DataFrame, output: Output) -> Upkeep:
@@ -167,7 +150,8 @@ def count_labels_by_hour(views: DataFrame, output: Output) -> Upkeep:
         F.explode(category_labels("category")).alias("label"),
     )
     counts = labels.groupBy(*labels.columns).agg(F.count("*").alias("n_views"))
-    return _upkeep(counts, output, "category_counts", keys=labels.columns)
+    table = UpsertTable(output.table("category_counts"), dict(counts.dtypes), labels.columns)
+    return Upkeep(counts, table)
 
 
 def track_cluster_lists(
@@ -179,6 +163,7 @@ def track_cluster_lists(
     """
     keys = ["cluster_id", "document_id"]
     counts = UpsertTable(output.table("cluster_view_counts"), _CLUSTER_COUNTS, keys)
+    lists = UpsertTable(output.table("cluster_lists"), _CLUSTER_LISTS, ["cluster_id", "rank"])
 
     def prepare(batch: DataFrame, name: str) -> DataFrame:
         earlier = counts.read().withColumnRenamed("n_views", "earlier")
@@ -186,18 +171,10 @@ def track_cluster_lists(
         changed = counts.write(
             added.withColumn("n_views", F.col("n_views") + F.zeroifnull("earlier")), name
         )
-        contenders = changed.unionByName(upkeep.table.read().drop("rank"))
+        contenders = changed.unionByName(lists.read().drop("rank"))
         return most_viewed(contenders.groupBy(*keys).agg(F.max("n_views").alias("n_views")), k)
 
-    upkeep = _upkeep(
-        views.select(*PAIR),
-        output,
-        "cluster_lists",
-        fields=_CLUSTER_LISTS,
-        keys=["cluster_id", "rank"],
-        prepare=prepare,
-    )
-    return upkeep
+    return Upkeep(views.select(*PAIR), lists, prepare)
 
 
 def serve_requests(
@@ -211,4 +188,4 @@ def serve_requests(
         return answer_requests(batch, lists).withColumnRenamed("prediction", "score")
 
     new_requests = first_arrivals(requests.select(*REQUEST_COLUMNS))
-    return _upkeep(new_requests, output, "answers", fields=_ANSWERS, prepare=prepare)
+    return Upkeep(new_requests, AppendTable(output.table("answers"), _ANSWERS), prepare)

@@ -1,4 +1,4 @@
-"""Every job against its SQL statement, on full tables and on empty ones."""
+"""Every job that reads tables against its SQL statement, on full tables and on empty ones."""
 
 import importlib
 import inspect
@@ -10,7 +10,7 @@ from broadsheet.cli import jobs
 from tests.helpers import assert_same_rows, executed_plan, open_database
 from tests.sites import write_site
 
-JOBS = jobs()
+JOBS = {name: job for name, job in jobs().items() if name != "import_site"}
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()

@@ -73,6 +73,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
+    parser.add_argument("--master", help="such as local[8]; spark-submit sets it on a cluster")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
@@ -91,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and publish what it returns as the table ``results/<job>``."""
     options = vars(build_parser().parse_args(arguments))
     name, n_shown, output_dir = options.pop("job"), options.pop("show"), options["output_dir"]
-    job, spark = jobs()[name], build_session()
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    job, spark = jobs()[name], build_session(options.pop("master"), settings)
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
     try:

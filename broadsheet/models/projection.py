@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -18,6 +19,8 @@ from broadsheet.schemas import DEFAULT_SEED
 _GUARD_DIRECTIONS = 29
 _MAX_PASSES = 200
 _NEGLIGIBLE = 1e-12
+# Residuals come from a difference of squares, which leaves them only half the digits.
+_MEASURABLE_RESIDUAL = 1e-7
 
 
 def _leading_pairs(grams: Grams, n: int, noise: float) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +53,13 @@ def _eigenvectors(
         for _ in range(_MAX_PASSES):
             grams = power.advance(grams.conditioner()[0])
             values, mix = _leading_pairs(grams, n, noise=(energy or 0) * _NEGLIGIBLE)
-            residuals = np.diag(mix.T @ grams.image @ mix) - values**2
-            streak = streak + 1 if np.all(residuals <= (tolerance * values) ** 2) else 0
+            squared_residuals = np.diag(mix.T @ grams.image @ mix) - values**2
+            allowed = np.maximum(tolerance * values, _MEASURABLE_RESIDUAL * values[0])
+            streak = streak + 1 if np.all(squared_residuals <= allowed**2) else 0
             if streak == 2:
                 break
+        else:
+            warnings.warn(f"The projection has not settled in {_MAX_PASSES} passes.", stacklevel=2)
         yield power, values, mix
 
 

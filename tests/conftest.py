@@ -21,6 +21,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -38,6 +39,13 @@ def db(site):
     return open_database(site)
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def either_strategy(request, monkeypatch):
+    """Runs a test once with vectors small enough to broadcast, and once as if they were not."""
+    if request.param == "joined":
+        monkeypatch.setattr("broadsheet.models.power_iteration.MAX_BROADCAST_VALUES", 0)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))

@@ -108,13 +108,14 @@ def test_principal_components_match_a_dense_decomposition(spark, site, db):
     np.testing.assert_allclose(found.iloc[0, 3:], sizes[:3] ** 2 / (len(vectors) - 1), rtol=1e-9)
 
 
-@pytest.mark.parametrize(
-    ("cities", "coordinate", "variances"),
-    [("a", 0.0, [None] * 3), ("aaa", 0.0, [0.0] * 3), ("ab", 0.5**0.5, [1.0, 0.0, 0.0])],
-)
-def test_components_are_zero_where_no_variance_is_left(
-    spark, tmp_path, cities, coordinate, variances
-):
+@pytest.mark.usefixtures("either_strategy")
+def test_two_readers_lie_on_one_component(spark, tmp_path):
+    rows = segmentation.reader_pca(spark, write_site(tmp_path, readers=readers_in("a", "b")))
+    expected = [(side * 0.5**0.5, 0.0, 0.0, 1.0, 0.0, 0.0) for side in (-1, 1)]
+    assert_same_rows(rows.drop("user_id"), expected)
+
+
+@pytest.mark.parametrize(("cities", "variance"), [("a", None), ("aaa", 0.0)])
+def test_equal_readers_have_no_components(spark, tmp_path, cities, variance):
     rows = segmentation.reader_pca(spark, write_site(tmp_path, readers=readers_in(*cities)))
-    found = [(abs(row.c1), *row[2:]) for row in rows.collect()]
-    assert_same_rows(found, [(coordinate, 0.0, 0.0, *variances)] * len(cities))
+    assert_same_rows(rows.drop("user_id"), [(0.0,) * 3 + (variance,) * 3] * len(cities))

@@ -111,6 +111,7 @@ def test_articles_are_projected_onto_the_leading_singular_directions(spark, site
     assert_same_rows(output.read("explained_variance"), found.var(ddof=0).to_dict().items())
 
 
+@pytest.mark.usefixtures("either_strategy")
 def test_components_beyond_the_rank_are_zero(spark, tmp_path):
     articles = [{"document_id": key, "title": "snø vei"} for key in "ab"] + [{"document_id": "c"}]
     rows = tfidf_svd(spark, write_site(tmp_path, articles=articles)).withColumn("c1", F.abs("c1"))

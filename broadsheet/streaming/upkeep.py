@@ -1,22 +1,19 @@
 """Tables that are kept current from streams.
 
 No stream has a watermark: rows count however late they are, and results depend neither on arrival
-order nor on batch sizes or restarts. A batch writes only the rows that it changes, though those
-that build on earlier rows scan their table to find them.
+order nor on batch sizes or restarts. A batch writes only the rows that it changes.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
 from broadsheet.functions.text import category_labels
 from broadsheet.models.factors import Factors
-from broadsheet.operators.events import RESTORED_FIELDS, first_views, total_dwell
-from broadsheet.operators.relational import first_per_key, lookup, union_all, with_titles
+from broadsheet.operators.events import RESTORED_FIELDS, first_views, interactions, total_dwell
+from broadsheet.operators.relational import broadcast_if_small, lookup, union_all, with_titles
 from broadsheet.recommenders.audience import DEFAULT_K, answer_requests, requesters
 from broadsheet.recommenders.clusters import cluster_view_counts, most_viewed
 from broadsheet.schemas import EVENT, PAIR
@@ -26,6 +23,7 @@ from broadsheet.sources.output import Output
 from broadsheet.streaming.runner import Upkeep, first_arrivals
 
 _SECONDS_PER_HOUR = 3600
+_DEDUPLICATION_SALTS = 64
 _EVENT_KEY = ["event_id", "user_id"]
 
 EXPORT_COLUMNS = ["export_seq", *_EVENT_KEY, "unix_time", "document_id"]
@@ -33,13 +31,6 @@ LOG_COLUMNS = [*_EVENT_KEY, "seq", *RESTORED_FIELDS]
 REQUEST_COLUMNS = ["request_id", "user_id", "top_k"]
 
 _QUARANTINE = dict.fromkeys(["file_name", "line_text", "reason"], "string")
-_ACTIVITY = {
-    "user_id": "string",
-    "active_time": "double",
-    "number_events": "bigint",
-    "number_of_articles_visited": "bigint",
-    "last_seen": "bigint",
-}
 _CLUSTER_COUNTS = {"cluster_id": "int", "document_id": "string", "n_views": "bigint"}
 _CLUSTER_LISTS = {"cluster_id": "int", "rank": "int", "document_id": "string", "n_views": "bigint"}
 _ANSWERS = {
@@ -76,26 +67,37 @@ def restore_export(export: DataFrame, log: DataFrame, output: Output) -> Upkeep:
     """Repair each export row from the first log row of its event and user, whichever comes first.
 
     A stream-stream join would pair every repeat of an event on one side with every repeat on the
-    other. Instead the first log row of each event is kept in a table: new export rows look it up,
-    and written rows are revised when it changes.
+    other, in one task. Instead the state holds each event's first log row and gives it out whenever
+    either side brings that event. The table is read only to revise rows whose match came later.
     """
     export, log = export.select(*EXPORT_COLUMNS), log.select(*LOG_COLUMNS)
-    both = union_all([export, log])
-    firsts = UpsertTable(output.table("first_log_rows"), dict(log.dtypes), _EVENT_KEY)
+    both, now = union_all([export, log]), F.current_timestamp()
     restored = UpsertTable(output.table("restored_log"), dict(both.dtypes), ["export_seq"])
-    on_event = partial(lookup, keys=_EVENT_KEY, match_nulls=True)
+    came_late = (F.col("arrived_at") == now) & (F.col("exported_at") != now)
+    first_log_rows = (
+        both.withColumn("arrived_at", now)
+        .groupBy(*_EVENT_KEY)
+        .agg(
+            F.min_by(F.struct("seq", *RESTORED_FIELDS, "arrived_at"), "seq").alias("first"),
+            F.min(F.when(F.isnotnull("export_seq"), F.col("arrived_at"))).alias("exported_at"),
+        )
+        .select(*_EVENT_KEY, "first.*", "exported_at")
+        .select(*LOG_COLUMNS, came_late.alias("came_late"))
+    )
 
-    def prepare(batch: DataFrame, name: str) -> DataFrame:
-        log_rows = batch.where(F.isnotnull("seq")).select(*LOG_COLUMNS)
-        earlier = firsts.read().select(*_EVENT_KEY, F.col("seq").alias("known"))
-        compared = on_event(first_per_key(log_rows, _EVENT_KEY, "seq"), earlier, how="left")
-        is_earlier = F.isnull("known") | (F.col("seq") < F.col("known"))
-        improved = firsts.write(compared.where(is_earlier), name)
-        revised = on_event(restored.read().select(*EXPORT_COLUMNS), improved)
-        export_rows = batch.where(F.isnotnull("export_seq")).select(*EXPORT_COLUMNS)
-        return on_event(export_rows, firsts.read(), how="left").unionByName(revised)
+    def repair(rows: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.select(*EXPORT_COLUMNS), matches, _EVENT_KEY, how, match_nulls=True)
 
-    return Upkeep(both, restored, prepare)
+    def prepare(batch: DataFrame, _: str) -> DataFrame:
+        batch = materialize(batch)
+        matches = batch.where(F.isnotnull("seq")).select(*LOG_COLUMNS)
+        added = repair(batch.where(F.isnotnull("export_seq")), matches, "left")
+        late = batch.where("came_late").select(*LOG_COLUMNS)
+        if late.isEmpty():
+            return added
+        return added.unionByName(repair(restored.read(), broadcast_if_small(late), "inner"))
+
+    return Upkeep(union_all([export, first_log_rows]), restored, prepare)
 
 
 def track_first_views(views: DataFrame, output: Output) -> Upkeep:
@@ -108,38 +110,25 @@ def track_first_views(views: DataFrame, output: Output) -> Upkeep:
 def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
     """Keep each user's dwell, event count, exact number of articles and latest event time.
 
-    Every view counts under its user and, if it has an article, under that pair. State is thus one
-    small row per key rather than a set per user, which a very active user would outgrow.
+    Articles are counted as their first views pass a deduplication. State is thus one small row per
+    pair rather than a set per user, which a very active user would outgrow. Views are thinned out
+    in salted parts first, so that a pair viewed over and over does not swamp one task.
     """
-    activity = UpsertTable(output.table("reader_activity"), _ACTIVITY, ["user_id"])
-    article, no_article = F.col("document_id"), F.lit(None).cast("string")
-    scopes = F.when(article.isNull(), F.array(no_article)).otherwise(F.array(no_article, article))
+    salt = F.pmod(F.xxhash64("seq"), F.lit(_DEDUPLICATION_SALTS))
+    new_pairs = interactions(views).select(*PAIR, salt).distinct().dropDuplicates(PAIR)
+    events = views.where(F.isnotnull("user_id")).select("user_id", "active_time", "unix_time")
     totals = (
-        views.where(F.col("user_id").isNotNull())
-        .select("*", F.explode(scopes).alias("scope"), F.current_timestamp().alias("batch_time"))
-        .groupBy("user_id", "scope")
+        union_all([events, new_pairs.select(*PAIR)])
+        .groupBy("user_id")
         .agg(
             total_dwell().alias("active_time"),
-            F.count("*").alias("number_events"),
+            F.count("unix_time").alias("number_events"),
+            F.count("document_id").alias("number_of_articles_visited"),
             F.max("unix_time").alias("last_seen"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-
-    def prepare(batch: DataFrame, _: str) -> DataFrame:
-        is_overall, visited = F.col("scope").isNull(), "number_of_articles_visited"
-        changed = batch.groupBy("user_id").agg(
-            *[
-                F.max(F.when(is_overall, F.col(name))).alias(name)
-                for name in ("active_time", "number_events", "last_seen")
-            ],
-            F.count_if(~is_overall & F.col("is_new")).alias("new_articles"),
-        )
-        earlier = activity.read().select("user_id", visited)
-        total = F.zeroifnull(visited) + F.col("new_articles")
-        return changed.join(earlier, "user_id", "left").withColumn(visited, total)
-
-    return Upkeep(totals, activity, prepare)
+    table = UpsertTable(output.table("reader_activity"), dict(totals.dtypes), ["user_id"])
+    return Upkeep(totals, table)
 
 
 def count_labels_by_hour(views: DataFrame, output: Output) -> Upkeep:

@@ -28,12 +28,11 @@ def _leading_pairs(grams: Grams, n: int, noise: float) -> tuple[np.ndarray, np.n
 
     Both are zero beyond the matrix's rank.
     """
-    sizes, axes = np.linalg.eigh(grams.basis)
-    solid = sizes > sizes.max() * np.sqrt(_NEGLIGIBLE)
-    orthonormal = axes[:, solid] / np.sqrt(sizes[solid])
+    axes, lengths = grams.basis_axes(np.sqrt(_NEGLIGIBLE))
+    orthonormal = axes / lengths
     found, rotation = np.linalg.eigh(orthonormal.T @ grams.cross @ orthonormal)
     best = np.flatnonzero(found > noise)[::-1][:n]
-    values, mix = np.zeros(n), np.zeros((len(sizes), n))
+    values, mix = np.zeros(n), np.zeros((len(axes), n))
     values[: len(best)], mix[:, : len(best)] = found[best], orthonormal @ rotation[:, best]
     return values, mix
 

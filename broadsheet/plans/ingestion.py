@@ -10,7 +10,12 @@ from broadsheet.operators.events import derive_catalogue, derive_profiles
 from broadsheet.schemas import ARTICLE, EVENT, PAIR, RAW_EVENT_NAMES, READER_HEADERS
 from broadsheet.sources.csv_files import read_csv_folder, write_csv_folder
 from broadsheet.sources.dataset import Dataset
-from broadsheet.sources.deliveries import delivered_articles, delivered_lines, delivered_readers
+from broadsheet.sources.deliveries import (
+    delivered_articles,
+    delivered_lines,
+    delivered_readers,
+    numbered_lines,
+)
 from broadsheet.sources.event_log import (
     audit_lines,
     bad_lines_of,
@@ -51,7 +56,7 @@ def ingest_event_log(
 
 def audit_event_files(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Report for each raw log file how many of its lines are events, null or bad."""
-    return audit_lines(validate_lines(delivered_lines(Dataset(spark, data_dir), log_dir)))
+    return audit_lines(validate_lines(numbered_lines(Dataset(spark, data_dir), log_dir)))
 
 
 def export_events_csv(

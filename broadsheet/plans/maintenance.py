@@ -12,7 +12,7 @@ from broadsheet.operators.events import derive_catalogue, derive_profiles, resto
 from broadsheet.operators.relational import last_per_key
 from broadsheet.schemas import ARTICLE, EVENT, READER, WIDE_EVENT
 from broadsheet.sources.dataset import Dataset
-from broadsheet.sources.deliveries import delivered_articles, delivered_lines
+from broadsheet.sources.deliveries import delivered_articles, numbered_lines
 from broadsheet.sources.event_log import bad_lines_of, events_of, validate_lines
 from broadsheet.sources.incremental import UpsertTable, merge_delivery
 from broadsheet.sources.output import Output, Table
@@ -62,7 +62,7 @@ def merge_event_delivery(
     """Merge delivered log files into the stored log: each event once, in its latest version."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     target = _merge_target(output.table("merged_events"), EVENT, "user_id", "event_id")
-    validated = materialize(validate_lines(delivered_lines(data, log_dir)))
+    validated = materialize(validate_lines(numbered_lines(data, log_dir)))
     output.publish("quarantine", bad_lines_of(validated))
     return merge_delivery(
         target,

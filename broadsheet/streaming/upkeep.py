@@ -47,13 +47,9 @@ def ingest_events(lines: DataFrame, output: Output) -> Upkeep:
     """Append each distinct event of arriving log lines once, and quarantine the bad lines."""
     events = AppendTable(output.table("events"), EVENT)
     quarantine = AppendTable(output.table("quarantine"), _QUARANTINE)
-    is_bad = F.col("status") == "bad"
-    # Copies of an event may differ in file and spelling, so only bad lines keep those.
-    judged = (
-        validate_lines(lines)
-        .where(F.col("status") != "null")
-        .withColumns({name: F.when(is_bad, F.col(name)) for name in ("file_name", "line_text")})
-    )
+    # Copies of an event may come in different files, so only bad lines keep their file's name.
+    origin = F.when(F.col("status") == "bad", F.col("file_name"))
+    judged = validate_lines(lines).where(F.col("status") != "null").withColumn("file_name", origin)
 
     def prepare(batch: DataFrame, name: str) -> DataFrame:
         batch = materialize(batch)

@@ -44,8 +44,9 @@ def write_log(folder, files):
 
 
 def test_each_line_gets_a_status_and_a_reason(frame):
-    lines = frame("file_name string, line_text string", [("f", text) for text, *_ in VERDICTS])
-    assert_same_rows(validate_lines(lines).select("line_text", "status", "reason"), VERDICTS)
+    rows = [("f", text, text) for text, *_ in VERDICTS]
+    lines = frame("file_name string, line_text string, original string", rows)
+    assert_same_rows(validate_lines(lines).select("original", "status", "reason"), VERDICTS)
 
 
 def test_a_folder_loads_without_its_subfolders_and_the_same_again(spark, tmp_path, output):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build and store independent results at the same time, under the caller's job group."""
+
+    def run(name: str) -> DataFrame:
+        return materialize(builders[name]())
+
+    with ThreadPoolExecutor(len(builders)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), name) for name in builders]
+    return {name: done.result() for name, done in zip(builders, running, strict=True)}
+
+
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Enough tasks to occupy every core and to give none more than about ``rows_per_task``."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))

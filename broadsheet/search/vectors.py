@@ -44,6 +44,8 @@ from broadsheet.search.tiles import (
 )
 
 _SAMPLE_PER_CELL = 32
+# With more axes a query visits most cells, and small ones would only multiply its copies.
+_MAX_AXES_FOR_SMALL_CELLS = 12
 # Limits cells times dimensions, and with it the size of the sample, the tree and its boxes.
 _MAX_TREE_VALUES = 2**19
 _ROUTING_VALUES_PER_CHUNK = 2**23
@@ -181,7 +183,8 @@ def _search_cells(
 def _deal_into_cells(candidates: Side, tiling: Tiling) -> tuple[Side, CellBounds]:
     rows = candidates.rows.drop("cell")
     n_axes = len(rows.first().vector) + 1
-    n_cells = min(candidates.n_rows / tiling.cell_rows, _MAX_TREE_VALUES / n_axes / 2)
+    cell_rows = tiling.cell_rows if n_axes <= _MAX_AXES_FOR_SMALL_CELLS else tiling.shard_rows
+    n_cells = min(candidates.n_rows / cell_rows, _MAX_TREE_VALUES / n_axes / 2)
     depth = max(1, math.ceil(math.log2(n_cells)))
     n_sample = _SAMPLE_PER_CELL * 2**depth
     in_sample = seeded_uniform(DEFAULT_SEED, "cells", "match_id") < n_sample / candidates.n_rows

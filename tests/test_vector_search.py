@@ -11,10 +11,10 @@ from tests.helpers import assert_same_rows, best
 SMALL_CELLS = Tiling(shard_rows=40, slice_rows=100, cell_rows=64)
 
 
-def crowded_vectors(n, seed):
+def crowded_vectors(n, seed, width=4):
     """Random vectors of which a third are copies of one, with some zero and parallel ones."""
     dice = np.random.default_rng(seed)
-    vectors = dice.normal(size=(n, 4)) * dice.lognormal(size=(n, 1))
+    vectors = dice.normal(size=(n, width)) * dice.lognormal(size=(n, 1))
     vectors[::3] = vectors[0]
     vectors[1::50] = 0
     vectors[2::40] = vectors[2] * dice.uniform(0.1, 9, size=(len(vectors[2::40]), 1))
@@ -38,8 +38,9 @@ def table(frame):
     return build
 
 
-def test_pruned_search_by_dot_product_is_exact(frame, table):
-    queries, candidates = crowded_vectors(120, seed=1), crowded_vectors(900, seed=2)
+@pytest.mark.parametrize("width", [4, 100])
+def test_pruned_search_by_dot_product_is_exact(frame, table, width):
+    queries, candidates = crowded_vectors(120, 1, width), crowded_vectors(900, 2, width)
     wanted = {key: (0, 1, 10, 10, 100)[number % 5] for number, key in enumerate(queries)}
     asking = frame(
         "query_id string, k int, vector array<double>",

@@ -21,7 +21,7 @@ _ONLY_CHECKED_FOR_PRESENCE = [*READER_ATTRIBUTES, "url", "title", "keywords", "a
 
 
 def dataset_statistics(spark: SparkSession, data_dir: str, n_users: int | None = None) -> DataFrame:
-    """Size and density of the event log, the wide export and the export's complete rows."""
+    """Show how large and how sparse the logs are, and what requiring complete rows would cost."""
     data = Dataset(spark, data_dir)
     logs = {
         "page_views": data["page_views"],
@@ -38,12 +38,12 @@ def dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_reader_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how many different articles each user reads."""
+    """Show how widely users read: moments and quartiles of different articles per user."""
     return profiling.describe_articles_per_user(Dataset(spark, data_dir)["page_views"])
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and present values in every column of the logs and the catalogue."""
+    """Show which fields of the logs and the catalogue are filled often enough to build on."""
     data = Dataset(spark, data_dir)
     tables = {
         "page_views": data["page_views"].drop("seq"),
@@ -55,7 +55,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct values of the log's keys and of the readers' attributes."""
+    """Count different keys and attribute values, which set the size of matrices and encodings."""
     data = Dataset(spark, data_dir)
     counts = {
         "page_views": profiling.distinct_counts(data["page_views"], LOG_KEYS),
@@ -65,12 +65,12 @@ def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of the log's keys per day and overall, in one scan."""
+    """Track the daily and overall variety of the log's keys from sketches, in a single scan."""
     return profiling.sketched_distinct_counts(Dataset(spark, data_dir)["page_views"], LOG_KEYS)
 
 
 def approx_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of dwell and of articles per user."""
+    """Sketch typical dwell and typical reading breadth without sorting the log."""
     views = Dataset(spark, data_dir)["page_views"]
     per_user = profiling.articles_per_user(views)
     quartiles = {
@@ -81,25 +81,25 @@ def approx_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reader_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's article views beside the mean over all users."""
+    """Put each user's number of article views beside the average, to spot robots and idlers."""
     readings = materialize(profiling.readings_per_user(Dataset(spark, data_dir)["page_views"]))
     return readings.withColumn("mean_readings", readings.agg(F.avg("n_readings")).scalar())
 
 
 def article_mean_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each article's mean known dwell."""
+    """Show how long each article holds its readers, over the views whose dwell is known."""
     return profiling.mean_dwell_per_article(Dataset(spark, data_dir)["page_views"])
 
 
 def dwell_extreme_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all views of the articles with the shortest and the longest mean dwell."""
+    """Pull the views behind the lowest and highest mean dwell, to judge whether they are flukes."""
     views = profiling.views_of_dwell_extremes(Dataset(spark, data_dir)["page_views"])
     columns = ["extreme", "seq", "document_id", "mean_dwell", "user_id", "unix_time"]
     return views.select(*columns, finite("active_time").alias("active_time"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank all category labels over the page views."""
+    """Rank every category label by the traffic that it draws."""
     counts = profiling.label_counts(Dataset(spark, data_dir)["page_views"])
     ranked, _ = number_rows(counts, [F.desc("n_views"), "label"], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -112,12 +112,12 @@ def top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 
 def dwell_histogram(spark: SparkSession, data_dir: str, n_bins: int = 1000) -> DataFrame:
-    """The distribution of dwell in equal-width bins."""
+    """Tabulate dwell for plotting: equally wide bins, empty ones included, the peak flagged."""
     return profiling.histogram(Dataset(spark, data_dir)["page_views"], "active_time", n_bins)
 
 
 def read_count_density(spark: SparkSession, data_dir: str, n_points: int = 200) -> DataFrame:
-    """The smoothed distribution of article views per user."""
+    """Tabulate a smooth curve of article views per user for plotting."""
     readings = profiling.readings_per_user(Dataset(spark, data_dir)["page_views"])
     return profiling.kernel_density(readings, "n_readings", n_points)
 
@@ -125,7 +125,11 @@ def read_count_density(spark: SparkSession, data_dir: str, n_points: int = 200)
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Profile the repaired wide log into tables, and return its headline figures as one row."""
+    """Take a first look at the repaired wide log, and return its key figures as one row.
+
+    The details go to ``missing_values``, ``reads_per_user``, ``dwell_distribution`` and
+    ``top_labels``.
+    """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     # Most fields are only checked for presence, so a flag takes the place of their text.
     flags = {name: F.when(F.isnotnull(name), True) for name in _ONLY_CHECKED_FOR_PRESENCE}

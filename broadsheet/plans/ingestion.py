@@ -36,10 +36,11 @@ def ingest_event_log(
     log_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load a folder of JSON-lines files into the typed event table, quarantining bad lines.
+    """Validate raw JSON-lines files and store their page views with proper types.
 
-    Without ``log_dir`` the files are first restored from the ``log_lines`` archive. With
-    ``strict`` a bad line fails the job before the event table is touched.
+    Collectors deliver cut-off and mistyped lines. These go to ``quarantine`` with a reason, so they
+    neither stop the load nor vanish; ``strict`` instead fails the job before ``events`` is touched.
+    Without ``log_dir`` the files are first restored from the ``log_lines`` archive.
     """
     output = Output(spark, output_dir)
     if log_dir:
@@ -55,14 +56,18 @@ def ingest_event_log(
 
 
 def audit_event_files(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Report for each raw log file how many of its lines are events, null or bad."""
+    """Tally good, null and bad lines per raw file, to find a faulty collector before a load."""
     return audit_lines(validate_lines(numbered_lines(Dataset(spark, data_dir), log_dir)))
 
 
 def export_events_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Convert the raw log to CSV under its own field names, and return what reads back."""
+    """Hand the raw log's events to tools that read CSV, under the raw field names.
+
+    Writes ``events_csv`` and returns its contents as parsed again, which shows that nothing was
+    lost but the difference between empty and null text.
+    """
     events = events_of(validate_lines(delivered_lines(Dataset(spark, data_dir), log_dir)))
     as_raw = events.select(*[F.col(name).alias(raw) for name, raw in RAW_EVENT_NAMES.items()])
     folder = write_csv_folder(as_raw, Output(spark, output_dir).table("events_csv"))
@@ -72,7 +77,11 @@ def export_events_csv(
 def load_articles_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered article files, each by its own header, into one typed table."""
+    """Gather the article records of CSV deliveries, matching columns by each file's header.
+
+    Writes ``delivered_articles``, and ``article_quarantine`` for records that do not fit their
+    header or have no id.
+    """
     output = Output(spark, output_dir)
     records = delivered_articles(Dataset(spark, data_dir), output, csv_dir)
     return output.publish("delivered_articles", records.drop("record_no"))
@@ -81,7 +90,11 @@ def load_articles_csv(
 def load_readers_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered user files, each by its own header, into one typed table."""
+    """Gather the user records of CSV deliveries under the reader table's names and types.
+
+    Junk in a number becomes null. Writes ``delivered_readers``, and ``reader_quarantine`` for
+    records that do not fit their header or have no id.
+    """
     output = Output(spark, output_dir)
     records = delivered_readers(Dataset(spark, data_dir), output, csv_dir)
     return output.publish("delivered_readers", records.drop("record_no"))
@@ -90,7 +103,11 @@ def load_readers_csv(
 def prepare_model_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the events, articles and users CSV folders, and report what reads back from them."""
+    """Export who viewed what, the catalogue and the profiles as CSV for model training.
+
+    Writes the folders ``events``, ``articles`` and ``users``. The returned counts are taken from
+    the written files, so a quoting fault or a repeated id cannot go unnoticed.
+    """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     log, export = data["page_views"], data["wide_views"]
     data_sets = [

@@ -24,10 +24,10 @@ def restore_wide_log(
     output_dir: str | None = None,
     match_on: Sequence[str] = ("event_id",),
 ) -> DataFrame:
-    """Repair the wide export with the event log's category and publish time.
+    """Put back the category and publish time that the wide export has lost, from the event log.
 
-    Event ids are unique only within a user, so rows can multiply unless ``match_on`` includes
-    user_id.
+    Writes ``restored_log``. Event ids are unique only within a user, so rows can multiply unless
+    ``match_on`` includes user_id.
     """
     data = Dataset(spark, data_dir)
     restored = restore_fields(data["wide_views"], data["page_views"], match_on)
@@ -38,7 +38,11 @@ def restore_wide_log(
 def build_article_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive the article catalogue from each article's first row in the repaired wide log."""
+    """Rebuild a catalogue from traffic alone, describing each article as it was first seen.
+
+    Writes ``derived_catalogue``. Later edits of a title or URL are ignored, so the result is stable
+    as the log grows.
+    """
     data = Dataset(spark, data_dir)
     catalogue = derive_catalogue(data["wide_views"], data["page_views"])
     return Output(spark, output_dir).publish("derived_catalogue", catalogue)
@@ -47,7 +51,10 @@ def build_article_catalogue(
 def build_reader_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive one profile per user from the wide log: first device and place, and totals."""
+    """Sum up each user of the wide log for clustering: first device and place, and activity.
+
+    Writes ``derived_profiles``.
+    """
     profiles = derive_profiles(Dataset(spark, data_dir)["wide_views"])
     return Output(spark, output_dir).publish("derived_profiles", profiles)
 
@@ -59,7 +66,11 @@ def _merge_target(table: Table, fields: Mapping[str, str], *keys: str) -> Upsert
 def merge_event_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered log files into the stored log: each event once, in its latest version."""
+    """Fold new log files into the stored log, so that a replayed event replaces its old version.
+
+    The target, ``merged_events``, starts as the stored log and takes one delivery per run. An event
+    is identified by its user and event id. Bad lines go to ``quarantine``.
+    """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     target = _merge_target(output.table("merged_events"), EVENT, "user_id", "event_id")
     validated = materialize(validate_lines(numbered_lines(data, log_dir)))
@@ -74,7 +85,11 @@ def merge_event_delivery(
 def upsert_article_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Apply delivered article files to the catalogue; each article's last record wins whole."""
+    """Bring the catalogue up to date with delivered article files.
+
+    The target, ``merged_catalogue``, starts as the stored catalogue. An article's last record, by
+    file name and position, replaces all its fields.
+    """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     target = _merge_target(output.table("merged_catalogue"), ARTICLE, "document_id")
     records = delivered_articles(data, output, csv_dir)
@@ -85,7 +100,11 @@ def upsert_article_catalogue(
 def refresh_reader_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace stored reader profiles by those of the latest wide log, keeping cluster labels."""
+    """Overwrite stale reader profiles with what the latest wide log shows.
+
+    The target, ``merged_readers``, starts as the stored readers. Cluster labels are kept, so that
+    serving does not change until readers are clustered again.
+    """
     data = Dataset(spark, data_dir)
     target = _merge_target(Output(spark, output_dir).table("merged_readers"), READER, "user_id")
     labels = data["readers"].select("user_id", "stored_cluster")

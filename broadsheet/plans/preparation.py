@@ -30,7 +30,7 @@ def project_columns(
 
 
 def item_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log without its front-page views."""
+    """Leave out front-page views, which say nothing about a taste for articles."""
     return article_views(Dataset(spark, data_dir)["page_views"])
 
 
@@ -46,23 +46,26 @@ def events_for_key(
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the wide export in which no field is missing."""
+    """Keep the export rows that have every field, to see what dropping gaps would leave."""
     return Dataset(spark, data_dir)["wide_views"].dropna()
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue without copies of its rows."""
+    """Remove exact copies from the catalogue, which would count an article twice."""
     return Dataset(spark, data_dir)["articles"].distinct()
 
 
 def split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of every categorised page view, as a list."""
+    """Turn each categorised view's category string into a list of labels."""
     views = Dataset(spark, data_dir)["page_views"].where(F.col("category").isNotNull())
     return views.select("seq", "document_id", category_labels("category").alias("labels"))
 
 
 def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the event log and the wide export by column name, saying where each row is from."""
+    """Stack the event log and the wide export so that they can be queried as one.
+
+    Fields that the event log lacks are null in its rows, and ``batch`` names each row's source.
+    """
     data = Dataset(spark, data_dir)
     batches = [
         data[name].withColumnRenamed(order, "batch_seq").withColumn("batch", F.lit(name))
@@ -72,13 +75,13 @@ def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the log to each user's first view of each article."""
+    """Keep one view per user and article, the first to be loaded, as the basis of any rating."""
     views = Dataset(spark, data_dir)["page_views"]
     return first_views(views.select(*PAIR, "seq", "event_id", "unix_time", "active_time"))
 
 
 def requested_reader_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All page views of the users who have asked for recommendations."""
+    """Cut the log down to the users with a request, which is all that serving needs to look at."""
     data = Dataset(spark, data_dir)
     dwell = finite("active_time").alias("active_time")
     histories = matching(data["page_views"], data["rec_requests"], ["user_id"])
@@ -92,7 +95,11 @@ def ordered_events(
     offset: int = 0,
     limit: int | None = None,
 ) -> DataFrame:
-    """Write the log numbered in order of user and time, and return it or one page of it."""
+    """Store the log by user and time with a gapless ``row_no``, for browsing it page by page.
+
+    Writes ``ordered_events`` and returns all of it, or the slice that ``offset`` and ``limit``
+    name.
+    """
     fields = ["user_id", "unix_time", "document_id"]
     views = Dataset(spark, data_dir)["page_views"].select("seq", *fields)
     numbered, _ = number_rows(views, [F.asc_nulls_last("user_id"), "unix_time", "seq"], "row_no")
@@ -101,7 +108,7 @@ def ordered_events(
 
 
 def impute_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing dwell three ways: with the mean, the mean as a whole number, and zero."""
+    """Offer three stand-ins for unknown dwell side by side: mean, whole-second mean and zero."""
     views = Dataset(spark, data_dir)["page_views"]
     mean = cleaning.known_values(views, ["active_time"])["active_time"].mean
     fillers = {"mean": mean, "rounded": None if mean is None else round(mean, 0), "zero": 0.0}
@@ -118,7 +125,7 @@ def impute_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_dwell_by_category(
     spark: SparkSession, data_dir: str, keep_uncategorised: bool = False
 ) -> DataFrame:
-    """Fill missing dwell in the wide export with the mean of the view's category."""
+    """Estimate unknown dwell from views of the same category, as sections are read differently."""
     views = Dataset(spark, data_dir)["wide_views"].select("export_seq", "category", "active_time")
     return cleaning.impute_group_mean(
         views, "active_time", "category", keep_null_group=keep_uncategorised
@@ -126,6 +133,6 @@ def impute_dwell_by_category(
 
 
 def scale_reader_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the readers' three activity totals to the range 0 to 1."""
+    """Bring the activity totals to a common range, so that none dominates a distance."""
     totals = Dataset(spark, data_dir)["readers"].select("user_id", *READER_TOTALS)
     return cleaning.minmax_scale(totals, cleaning.known_values(totals, READER_TOTALS))

@@ -31,13 +31,20 @@ from broadsheet.sources.output import Output
 
 
 def dwell_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn dwell into one rating between 0 and 1 per user and article."""
+    """Use reading time in place of the stars that news readers never give.
+
+    Writes ``ratings``: the dwell of each pair's first view, scaled to the range 0 to 1.
+    """
     ratings = scaled_dwell_ratings(Dataset(spark, data_dir)["page_views"])
     return Output(spark, output_dir).publish("ratings", ratings)
 
 
 def binary_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The click matrix, with users numbered by id and articles by first appearance."""
+    """Rate every viewed pair 1, for models that should ignore dwell.
+
+    Users are numbered from 1 by id and articles by first appearance; the dictionaries go to
+    ``user_numbers`` and ``article_numbers``.
+    """
     views, output = Dataset(spark, data_dir)["page_views"], Output(spark, output_dir)
     clicks = materialize(first_views(views).select(*PAIR, "unix_time", "seq"))
     users = dense_ids(clicks, "user_id", "uid", start=1)
@@ -51,7 +58,10 @@ def binary_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def indexed_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sparse matrix of raw dwell, with indexes from 0 that map back to the ids."""
+    """Give seconds of dwell as matrix coordinates, for libraries that need integer ids.
+
+    ``user_index`` and ``article_index`` are written to translate the coordinates back.
+    """
     ratings = materialize(raw_dwell_ratings(Dataset(spark, data_dir)["wide_views"], "export_seq"))
     return attach_ids(ratings, *publish_indexes(ratings, Output(spark, output_dir)))
 
@@ -63,7 +73,10 @@ def holdout_per_reader(
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Hold out an exact share of each user's positive ratings for testing."""
+    """Set the same share of every user's ratings aside, so that each user can be tested.
+
+    Writes ``rating_split``, in which ``is_test`` tells the two sides apart.
+    """
     views = Dataset(spark, data_dir)["page_views"]
     return publish_split(views, Output(spark, output_dir), test_share, seed)
 
@@ -79,7 +92,7 @@ def top_heldout_items(
 def split_readers(
     spark: SparkSession, data_dir: str, train_share: float = 0.8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the readers into training and test groups of exact size."""
+    """Divide the readers at random, to test a model on people it has not learned from."""
     readers = Dataset(spark, data_dir)["readers"].select("user_id")
     return split_two_way(readers, ["user_id"], train_share, seed)
 
@@ -94,7 +107,10 @@ def sample_users(
 def split_articles_three_way(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the rated articles 60/20/20, and write the ratings of each group."""
+    """Divide the rated articles at random, 60/20/20, to test a model on unseen articles.
+
+    Writes ``ratings_by_split``, partitioned by group.
+    """
     ratings = materialize(raw_dwell_ratings(Dataset(spark, data_dir)["wide_views"], "export_seq"))
     articles = ratings.groupBy("document_id").agg(F.count("*").alias("n_users"))
     split = split_three_way(articles, ["document_id"], seed=seed)
@@ -107,18 +123,18 @@ def split_articles_three_way(
 def sample_history(
     spark: SparkSession, data_dir: str, n_draws: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw catalogue articles with replacement from each reader's history."""
+    """Pick seed articles for evaluation from what each reader has viewed, repeats allowed."""
     data = Dataset(spark, data_dir)
     history = listed_history(data["page_views"], data["readers"], data["articles"])
     return draw_from_history(history, [n_draws], seed).drop("batch_size")
 
 
 def top_dwell_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List each user's longest-read articles."""
+    """Rank what each user has read by the dwell of the first view; these seed the content model."""
     return longest_reads(Dataset(spark, data_dir)["page_views"], k)
 
 
 def favourite_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each user's highest-rated article."""
+    """Name the article that each user liked best, which is what they pass on to neighbours."""
     data = Dataset(spark, data_dir)
     return with_titles(favourites(scaled_dwell_ratings(data["page_views"])), data.catalogue)

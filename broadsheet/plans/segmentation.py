@@ -21,7 +21,10 @@ from broadsheet.sources.output import Output
 
 
 def encode_readers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode each reader as one-hot device and place followed by the activity totals."""
+    """Turn reader profiles into the numbers that clustering works on.
+
+    Writes ``reader_encoding``, with which later readers get the same positions.
+    """
     readers = Dataset(spark, data_dir)["readers"]
     return ReaderEncoding.fit(readers, Output(spark, output_dir), scale=False).entries(readers)
 
@@ -29,7 +32,7 @@ def encode_readers(spark: SparkSession, data_dir: str, output_dir: str | None =
 def reader_pca(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_components: int = 3
 ) -> DataFrame:
-    """Project the readers onto the principal components of their encoded, scaled profiles."""
+    """Place every reader in a few dimensions by profile, to see whether groups stand out."""
     readers = Dataset(spark, data_dir)["readers"]
     encoding = ReaderEncoding.fit(readers, Output(spark, output_dir), scale=True)
     cells = encoding.entries(readers).select("user_id", "feature_index", "feature_value")
@@ -51,7 +54,10 @@ def kmeans_fit(
     n_clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Segment the readers by device, place and scaled activity."""
+    """Group readers with like device, place and scaled activity.
+
+    Writes ``reader_encoding``, ``cluster_centres`` and the readers as ``reader_clusters``.
+    """
     readers, output = Dataset(spark, data_dir)["readers"], Output(spark, output_dir)
     segments = Segments.fit(readers, output, n_clusters, scale=True, seed=seed)
     clustered = output.publish("reader_clusters", segments.assign(readers))
@@ -59,7 +65,7 @@ def kmeans_fit(
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assign labelled and unlabelled readers to the nearest centre of the stored clusters."""
+    """Place every reader in one of the stored clusters, so that newcomers need no new fit."""
     readers = Dataset(spark, data_dir)["readers"]
     return assign_to_stored_clusters(readers, Output(spark, output_dir))
 
@@ -71,7 +77,10 @@ def kmeans_elbow(
     max_clusters: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The within-cluster sum of squares for every number of clusters up to ``max_clusters``."""
+    """Show how much each further cluster tightens the groups, to decide how many to use.
+
+    Writes ``elbow_centres``.
+    """
     readers, output = Dataset(spark, data_dir)["readers"], Output(spark, output_dir)
     encoding = ReaderEncoding.fit(readers, output, scale=True)
     counts = range(1, max_clusters + 1)

@@ -22,7 +22,7 @@ from broadsheet.streaming.inputs import log_stream, table_stream
 def stream_ingest_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """Ingest raw log files as they arrive, keeping each event once."""
+    """Feed the ``events`` table from arriving log files, ignoring events that come again."""
     output = Output(spark, output_dir)
     lines = log_stream(Dataset(spark, data_dir), output, log_dir)
     return upkeep.ingest_events(lines, output).catch_up()
@@ -31,7 +31,7 @@ def stream_ingest_event_log(
 def stream_restore_wide_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Repair the wide export from the event log while both arrive."""
+    """Repair export rows as they come, and revise them when their log row turns up later."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     export = table_stream(data, "wide_views", upkeep.EXPORT_COLUMNS, output, inbox_dir)
     log = table_stream(data, "page_views", upkeep.LOG_COLUMNS, output, inbox_dir)
@@ -41,7 +41,7 @@ def stream_restore_wide_log(
 def stream_first_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Keep each user's first view of each article current."""
+    """Maintain the first views that ratings are made from, without rereading the log."""
     output = Output(spark, output_dir)
     columns = [*PAIR, "seq", "unix_time", "active_time"]
     views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
@@ -51,7 +51,7 @@ def stream_first_interactions(
 def stream_reader_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Keep each user's activity totals current."""
+    """Maintain the activity totals that readers are clustered by, without rereading the log."""
     output = Output(spark, output_dir)
     columns = [*PAIR, "seq", "unix_time", "active_time"]
     views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
@@ -61,7 +61,7 @@ def stream_reader_activity(
 def stream_category_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Keep the views per category label and hour current."""
+    """Maintain hourly traffic per category label, correcting past hours for late views."""
     output = Output(spark, output_dir)
     columns = ["unix_time", "category"]
     views = table_stream(Dataset(spark, data_dir), "page_views", columns, output, inbox_dir)
@@ -75,7 +75,7 @@ def stream_cluster_popular(
     inbox_dir: str | None = None,
     k: int = DEFAULT_K,
 ) -> DataFrame:
-    """Keep each stored cluster's most viewed articles current."""
+    """Maintain each stored cluster's list, so that it follows the news as it breaks."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     views = table_stream(data, "page_views", PAIR, output, inbox_dir)
     lists = upkeep.track_cluster_lists(views, stored_members(data["readers"]), output, k).catch_up()
@@ -85,7 +85,7 @@ def stream_cluster_popular(
 def stream_serve_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Answer arriving requests from the saved vectors, each request once."""
+    """Serve requests as they come, from the saved vectors; a retry gets no second answer."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     requests = table_stream(data, "rec_requests", upkeep.REQUEST_COLUMNS, output, inbox_dir)
     answers = upkeep.serve_requests(requests, Factors.saved_in(data), data.catalogue, output)

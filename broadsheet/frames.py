@@ -19,7 +19,8 @@ from broadsheet.session import shared_folder
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without columns of its own, a checkpoint cannot always be joined to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_together(

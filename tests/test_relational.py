@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from broadsheet.frames import materialize
+from broadsheet.operators.candidates import flag_history
 from broadsheet.operators.numbering import number_rows, number_within
 from broadsheet.operators.relational import (
     broadcast_if_small,
@@ -12,6 +14,7 @@ from broadsheet.operators.relational import (
     top_k,
 )
 from broadsheet.plans.preparation import ordered_events
+from broadsheet.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, executed_plan
 
 N_ROWS = 30_000
@@ -49,6 +52,15 @@ def test_a_table_is_broadcast_only_within_the_limit(skewed, monkeypatch, limit,
     assert joined.count() == N_ROWS
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_stored_join_can_be_joined_to_its_source(skewed, site, adaptive):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+    data = Dataset(skewed.sparkSession, site)
+    readers = data["readers"]
+    stored = materialize(flag_history(readers.select("user_id"), data["page_views"]))
+    assert readers.join(stored, "user_id").count() == readers.count()
+
+
 def test_null_keys_match_only_on_request(frame):
     rows, other = frame("key bigint", [(1,), (2,), (None,)]), frame("key int", [(1,), (None,)])
     assert_same_rows(excluding(rows, other, ["key"]), [(2,), (None,)])

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,11 +48,11 @@ _JOB_MODULES = (
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """Every job of ``modules`` by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -70,13 +71,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
     parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; spark-submit sets it on a cluster")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description, hints = inspect.getdoc(job), typing.get_type_hints(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -89,12 +90,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job and publish what it returns as the table ``results/<job>``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, n_shown, output_dir = options.pop("job"), options.pop("show"), options["output_dir"]
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    job, spark = jobs()[name], build_session(options.pop("master"), settings)
+    job, spark = jobs(modules)[name], build_session(options.pop("master"), settings)
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
     try:

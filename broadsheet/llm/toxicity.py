@@ -8,7 +8,6 @@ segment is in a text of its length. The surprises add up to the evidence for the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -34,8 +33,8 @@ MAX_P_VALUE = 0.05
 
 # A word that the lexicon lacks is looked up by its first letters, the more of them the better.
 _STEM_LENGTHS = (6, 4)
-# A term has log-odds of its own if they are this large and pass a likelihood-ratio test at 0.01%.
-_MIN_LOG_ODDS, _MIN_G = 1.0, 15.1
+# A term has log-odds of its own if they are this large and pass a likelihood-ratio test at 0.1%.
+_MIN_LOG_ODDS, _MIN_G = 2.0, 10.8
 _N_FOLDS = 5
 # Scores are whole thousandths, so that a sum does not depend on where in a block its text lies.
 _UNIT = 1000
@@ -210,7 +209,8 @@ def _count_terms(texts: DataFrame, max_terms: int) -> tuple[list[str], np.ndarra
         F.explode(F.array_distinct(split_letters("text"))).alias("word"),
     )
     words = checkpoint(words.groupBy("word", "cell").count())
-    by_cell = F.array(*[F.sum((F.col("cell") == cell).cast("int") * F.col("count")) for cell in cells])
+    parts = [F.when(F.col("cell") == cell, F.col("count")).otherwise(0) for cell in cells]
+    by_cell = F.array(*map(F.sum, parts))
     totals = np.array([total or 0 for total in words.agg(by_cell).first()[0]]).reshape(-1, 2)
 
     stems = [
@@ -238,8 +238,8 @@ def _lexicon(terms: list[str], counts: np.ndarray, totals: np.ndarray, prior: fl
     shares = totals / totals.sum()
 
     def log_odds(seen: np.ndarray) -> np.ndarray:
-        odds = (seen + prior * shares) / (totals - seen + prior * shares)
-        return np.log(odds[..., 1] / odds[..., 0])
+        rates = (seen + prior * shares) / totals
+        return np.log(rates[..., 1] / rates[..., 0])
 
     expected = np.maximum(counts.sum(1, keepdims=True), 1) * shares
     g_test = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(1)
@@ -252,7 +252,7 @@ def _lexicon(terms: list[str], counts: np.ndarray, totals: np.ndarray, prior: fl
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
-    """An exponential tail for the clean segments, and one more that follows the theory's decay of 1."""
+    """An exponential tail for the clean segments, smoothed towards the theory's decay of 1."""
     excess = F.aggregate(
         "passages.log_odds", F.lit(0.0), lambda so_far, each: so_far + each - _MIN_LOG_ODDS
     )

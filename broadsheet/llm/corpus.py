@@ -18,6 +18,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """A table as read from files, dealt out anew if they are too few and small to use every core."""
+    """A table as read from files, dealt out anew if they are too small to occupy the cores."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan

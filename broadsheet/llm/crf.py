@@ -34,7 +34,8 @@ class Observations(NamedTuple):
     def feature_sums(self, amounts: np.ndarray, n_features: int) -> np.ndarray:
         """Amounts by position and label, summed by label and feature."""
         by_kind = (np.bincount(self.kinds, column) for column in amounts.T)
-        return np.stack([np.bincount(self.features, sums[self.owners], n_features) for sums in by_kind])
+        rows = [np.bincount(self.features, sums[self.owners], n_features) for sums in by_kind]
+        return np.stack(rows)
 
 
 class Crf(NamedTuple):

@@ -41,7 +41,8 @@ class Schedule:
         self._pieces = []
         for (start, weight), (end, end_weight) in pairwise(knots):
             if end > start and weight + end_weight > 0:
-                self._pieces.append((self.area, start, weight, (end_weight - weight) / (end - start)))
+                slope = (end_weight - weight) / (end - start)
+                self._pieces.append((self.area, start, weight, slope))
                 self.area += (end - start) * (weight + end_weight) / 2
 
     def position_of(self, share: Column) -> Column:
@@ -50,7 +51,8 @@ class Schedule:
         for area_before, start, weight, slope in self._pieces:
             rest = share * self.area - area_before
             weight_there = F.sqrt(F.greatest(weight**2 + 2 * slope * rest, F.lit(0.0)))
-            position = F.when(rest > 0, start + 2 * rest / (weight + weight_there)).otherwise(position)
+            mean_weight = (weight + weight_there) / 2
+            position = F.when(rest > 0, start + rest / mean_weight).otherwise(position)
         return position
 
 

@@ -115,9 +115,8 @@ class Benchmark:
 
 
 def _windows(items: DataFrame, text_columns: Sequence[str], window_words: int) -> DataFrame:
-    texts = items.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*map(text_of, text_columns))).alias("text")
-    )
+    text = F.explode(F.array(*map(text_of, text_columns))).alias("text")
+    texts = items.select(F.col("item_id").cast("string"), text)
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     worded = texts.select("item_id", split_words(lowered, ALPHANUMERIC).alias("words"))
     whole = F.when(F.size("words").between(1, window_words), F.array(F.array_join("words", " ")))

@@ -99,7 +99,8 @@ class JaccardJoin:
         content = F.xxhash64(F.to_json(F.struct("*")))
         rows = lookup(rows, self._components(), ["digest"])
         is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-        kept = rows.where((F.col("size") == 0) | is_first & (F.col("digest") == F.col("keeper.digest")))
+        is_keeper = is_first & (F.col("digest") == F.col("keeper.digest"))
+        kept = rows.where(is_keeper | (F.col("size") == 0))
         return put_back(top_k(kept, ["doc_id", "digest"], [content], 1), self._docs)
 
     def links(self) -> DataFrame:
@@ -219,10 +220,11 @@ def _contested(postings: DataFrame) -> DataFrame:
         F.max("reach").alias("max_reach"),
         F.max(_typicality()).alias("max_typicality"),
     )
+    by_size = F.col("n_listed") + seeded_uniform(0, "tie", "group")
     lists = parts.groupBy("token").agg(
         F.sum("n_listed").alias("n_listed"),
         (F.sum("n_listed") - F.max("n_listed")).alias("n_outsiders"),
-        F.max_by("group", F.col("n_listed") + seeded_uniform(0, "tie", "group")).alias("main_group"),
+        F.max_by("group", by_size).alias("main_group"),
         (F.min("low_before") < F.max("high_before")).alias("has_new_pairs"),
         F.min("min_size").alias("min_size"),
         F.max("max_reach").alias("max_reach"),
@@ -235,7 +237,7 @@ def _contested(postings: DataFrame) -> DataFrame:
 
 
 def _choose_probes(listed: DataFrame, n_probes: int) -> DataFrame:
-    """Mark a list's outsiders or, if there are more, about ``n_probes`` and its most typical text."""
+    """Mark a list's outsiders or, if many, about ``n_probes`` of them and its most typical text."""
     draw = seeded_uniform(n_probes, "probe", "node") * F.col("n_outsiders")
     is_drawn = (F.col("group") != F.col("main_group")) & (draw <= n_probes)
     is_typical = (F.col("n_outsiders") > n_probes) & (_typicality() == F.col("max_typicality"))
@@ -251,7 +253,8 @@ def _candidates(listed: DataFrame) -> DataFrame:
     n_tiles = F.ceil(F.col("n_listed") / _PAIRS_PER_TILE * F.col("n_probes"))
     n_tiles = F.least(n_tiles, F.col("n_listed"))
     fields = ["before", "node", "group", "size", "reach"]
-    tiled = listed.select("token", F.pmod(F.xxhash64("node"), n_tiles).alias("tile"), "probes", *fields)
+    own_tile = F.pmod(F.xxhash64("node"), n_tiles).alias("tile")
+    tiled = listed.select("token", own_tile, "probes", *fields)
     probes = listed.where("probes").select(
         "token",
         F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"),

@@ -68,7 +68,8 @@ links AS (
 reached AS (
     SELECT doc_id, doc_id AS other_id FROM docs
     UNION
-    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id)
+    SELECT reached.doc_id, links.other_id
+    FROM reached JOIN links ON links.doc_id = reached.other_id)
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = docs.doc_id) AS n_shingles,
        (SELECT min(other_id) FROM reached WHERE reached.doc_id = docs.doc_id) AS component_id,
        if(len(words) = 0, doc_id, min(doc_id) OVER (PARTITION BY text)) AS copy_of

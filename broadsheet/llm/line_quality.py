@@ -19,7 +19,7 @@ from broadsheet.functions.hashing import seeded_hash
 from broadsheet.llm.crf import Crf, Observations, fit_crf
 from broadsheet.llm.rows import lists_of, per_text, records, text_of, with_fields
 from broadsheet.llm.samples import labelled_texts
-from broadsheet.llm.words import Words, boundaries, byte_class, members, spaced_words
+from broadsheet.llm.words import Words, byte_class, members, spaced_words
 from broadsheet.schemas import DEFAULT_SEED
 
 MIN_QUALITY = 0.3
@@ -126,6 +126,7 @@ def _measure(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     starts, ends = words.starts[firsts], words.ends[lasts]
     lengths, n_words = words.ends - words.starts, lasts - firsts + 1
     n_bytes = np.add.reduceat(lengths, firsts)
+    ends_plainly = _is_plain_ending(data[words.ends - 1].tobytes())
     is_stutter = np.zeros(len(words), dtype=bool)
     is_stutter[1:] = (np.diff(words.hashes) == 0) & (np.diff(words.rows) == 0)
 
@@ -141,7 +142,7 @@ def _measure(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         "word_length": n_bytes / n_words,
         **{name: share_of_bytes(marks(words.data)) for name, marks in _CHARACTERS.items()},
         "short_words": share_of_words((lengths > 1) & (lengths <= 3)),
-        "words_ending_in_symbols": share_of_words(~_is_plain_ending(data[words.ends - 1].tobytes())),
+        "words_ending_in_symbols": share_of_words(~ends_plainly),
         "stutters": share_of_words(is_stutter),
         "repeated_phrases": share_of_words(words.repeated(3)),
         "starts_in_lower_case": _is_lower_case(data[starts].tobytes()),

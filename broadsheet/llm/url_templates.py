@@ -94,7 +94,8 @@ def judge_urls(
     rows = rows.withColumns({"ruling": ruling, "shape": _shape(F.col("path"), settings.max_depth)})
 
     label = F.coalesce(F.col("ruling.verdict") == BLOCK, "is_bad")
-    votes = rows.groupBy("host", "path", "shape").agg(F.sum(2 * label.cast("int") - 1).alias("vote"))
+    vote = F.sum(2 * label.cast("int") - 1).alias("vote")
+    votes = rows.groupBy("host", "path", "shape").agg(vote)
     shapes = votes.groupBy("host", "shape").agg(
         F.count("*").alias("n_paths"),
         F.count_if(F.col("vote") != 0).alias("n_labelled"),
@@ -156,7 +157,8 @@ def _name_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _with_purity(shapes: DataFrame, prior_pages: float) -> DataFrame:
     def smoothed(towards: Column | float) -> Column:
-        return F.try_divide(F.col("n_bad") + prior_pages * towards, F.col("n_labelled") + prior_pages)
+        n_bad = F.col("n_bad") + prior_pages * towards
+        return F.try_divide(n_bad, F.col("n_labelled") + prior_pages)
 
     overall = shapes.agg(*_sums()).select(smoothed(0.0)).first()[0] or 0.0
     hosts = shapes.groupBy("host").agg(*_sums()).select("host", smoothed(overall).alias("of_host"))

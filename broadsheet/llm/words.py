@@ -176,7 +176,7 @@ def alphanumeric_words(texts: Sequence[bytes]) -> Words:
 
 def letter_words(texts: Sequence[bytes]) -> Words:
     """The runs of letters of any script, in lower case."""
-    # The dotted capital I is the one character whose lower case is longer, which would move offsets.
+    # Only the dotted capital I is longer in lower case, which would move the offsets after it.
     lowered = [text.decode(errors="replace").replace("İ", "i").lower().encode() for text in texts]
     return Words(lowered, _letter_bytes)
 

@@ -27,6 +27,7 @@ from broadsheet.plans import (
 from broadsheet.session import build_session
 from broadsheet.sources.dataset import MissingInputError
 from broadsheet.sources.event_log import BadLineError
+from broadsheet.sources.folders import HiddenFileError
 from broadsheet.sources.output import Output
 
 Job = Callable[..., DataFrame]
@@ -102,7 +103,7 @@ def main(
         del options["output_dir"]
     try:
         result = job(spark, **options)
-    except (MissingInputError, BadLineError) as error:
+    except (MissingInputError, BadLineError, HiddenFileError) as error:
         raise SystemExit(f"{name}: {error}") from error
     table = Output(spark, output_dir).table(f"results/{name}")
     table.publish(result).show(n_shown)

@@ -20,10 +20,7 @@ from broadsheet.sources.event_log import (
     audit_lines,
     bad_lines_of,
     events_of,
-    read_log_folder,
-    read_unpacked,
     refuse_bad_lines,
-    unpack_archive,
     validate_lines,
 )
 from broadsheet.sources.output import Output
@@ -40,15 +37,10 @@ def ingest_event_log(
 
     Collectors deliver cut-off and mistyped lines. These go to ``quarantine`` with a reason, so they
     neither stop the load nor vanish; ``strict`` instead fails the job before ``events`` is touched.
-    Without ``log_dir`` the files are first restored from the ``log_lines`` archive.
+    Without ``log_dir`` the lines are those of the ``log_lines`` archive.
     """
-    output = Output(spark, output_dir)
-    if log_dir:
-        lines = read_log_folder(spark, spark.read, log_dir)
-    else:
-        restored = unpack_archive(Dataset(spark, data_dir)["log_lines"], output.table("log_files"))
-        lines = read_unpacked(spark.read, restored.path)
-    validated = materialize(validate_lines(lines))
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    validated = materialize(validate_lines(delivered_lines(data, log_dir)))
     quarantine = output.publish("quarantine", bad_lines_of(validated))
     if strict:
         refuse_bad_lines(quarantine)

@@ -16,6 +16,7 @@ from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
 from broadsheet.schemas import ddl
 from broadsheet.sources.dataset import MissingInputError
+from broadsheet.sources.folders import Folder
 from broadsheet.sources.output import Table
 
 # Quotes are doubled and white space is data, as RFC 4180 has it.
@@ -93,6 +94,7 @@ def read_csv_folder(
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder of deliveries as file_name and file_text."""
+    Folder(spark, folder).refuse_hidden_files()
     files = spark.read.text(folder, wholetext=True)
     return files.select("_metadata.file_name", F.col("value").alias("file_text"))
 

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Names that Spark's file sources pass over, and those among them that never hold data.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
+
+
+class HiddenFileError(ValueError):
+    """A folder of input files holds some that Spark would skip because of their names."""
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Nothing here deletes or overwrites."""
@@ -12,6 +22,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._io_utils = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,6 +36,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def refuse_hidden_files(self) -> None:
+        """Fail, naming them, if the folder has files with content that Spark will not read."""
+        if not self._files.exists(self._root):
+            return
+        entries = self._files.listStatus(self._root, self._name_filter(_HIDDEN_NAMES))
+        names = [file.getPath().getName() for file in entries if file.isFile() and file.getLen()]
+        # Spark does read a name like _a=b, which it takes for that of a partition.
+        hidden = [name for name in names if not (name.startswith("_") and "=" in name)]
+        if lost := sorted(name for name in hidden if not _BOOKKEEPING.fullmatch(name)):
+            raise HiddenFileError(
+                f"Spark cannot read these files of {self.path}; rename them: {', '.join(lost)}."
+            )
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._files.exists(self._hadoop_path(self._root, name))

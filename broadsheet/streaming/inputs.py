@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from broadsheet.schemas import TABLES, ddl
 from broadsheet.sources.dataset import Dataset
-from broadsheet.sources.event_log import read_log_folder, read_unpacked, unpack_archive
+from broadsheet.sources.event_log import read_log_folder
 from broadsheet.sources.output import Output
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -51,6 +51,4 @@ def log_stream(data: Dataset, output: Output, log_dir: str | None) -> DataFrame:
     """file_name and line_text of the files that arrive in ``log_dir``, or of archived lines."""
     if log_dir:
         return read_log_folder(output.spark, _live_reader(output), log_dir)
-    replay = output.table("replay/log_lines")
-    folder = (replay.latest() or unpack_archive(data["log_lines"], replay)).path
-    return read_unpacked(_replay_reader(output, read_unpacked(output.spark.read, folder)), folder)
+    return table_stream(data, "log_lines", ["file_name", "line_text"], output, inbox_dir=None)

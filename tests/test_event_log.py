@@ -4,7 +4,9 @@ import pytest
 
 from broadsheet.plans.ingestion import audit_event_files, export_events_csv, ingest_event_log
 from broadsheet.plans.maintenance import merge_event_delivery
+from broadsheet.plans.streams import stream_ingest_event_log
 from broadsheet.sources.event_log import BadLineError, read_numbered_log_folder, validate_lines
+from broadsheet.sources.folders import HiddenFileError
 from tests.helpers import assert_same_rows
 from tests.sites import TRICKY_TEXT, event_line, write_site
 
@@ -63,6 +65,29 @@ def test_a_folder_loads_without_its_subfolders_and_the_same_again(spark, tmp_pat
     assert_same_rows(output.read("quarantine"), [("day 1+%", "{", NOT_AN_OBJECT)])
 
 
+def test_batch_stream_and_audit_agree_on_odd_names_and_byte_order_marks(spark, tmp_path):
+    names = ["ø" * 300, "_b", ".c", "", "sub/" + "ø" * 30]
+    lines = [
+        {"file_name": name, "line_no": line_no, "line_text": mark + event_line(number, line_no)}
+        for number, name in enumerate(names)
+        for line_no, mark in enumerate(["\ufeff", "", "\ufeff"], start=1)
+    ]
+    site, kept = write_site(tmp_path, log_lines=lines), list(enumerate(names[:-1]))
+    events = ingest_event_log(spark, site).select("event_id", "file_name", "unix_time")
+    assert_same_rows(events, [(number, name, 2) for number, name in kept])
+    streamed = stream_ingest_event_log(spark, site).select("event_id", "unix_time")
+    assert_same_rows(streamed, [(number, 2) for number, _ in kept])
+    assert_same_rows(audit_event_files(spark, site), [(name, 3, 1, 0, 2, 1) for _, name in kept])
+
+
+@pytest.mark.parametrize("job", [ingest_event_log, audit_event_files, stream_ingest_event_log])
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, job):
+    files = dict.fromkeys(["a", "_b", ".c", "_d=1", "_SUCCESS", ".x.crc"], [event_line(1)])
+    log_dir = write_log(tmp_path / "log", {**files, ".keep": [], "_old/e": [event_line(2)]})
+    with pytest.raises(HiddenFileError, match=r"them: \.c, _b\.$"):
+        job(spark, "", log_dir=log_dir)
+
+
 def test_a_strict_load_fails_and_keeps_the_earlier_table(spark, tmp_path, output):
     log_dir = write_log(tmp_path / "log", {"a": [event_line(1), "null"]})
     ingest_event_log(spark, "", output.path, log_dir, strict=True)

@@ -22,10 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     It is the table that a job has published in ``data_dir``, or else ``<data_dir>/<name>.parquet``.
     NaN becomes null here, because Spark would count it and let it poison sums and maxima.
     """
-    published = Output(spark, str(data_dir)).table(name).latest()
-    path = published.path if published else f"{data_dir}/{name}.parquet"
+    published, path = Output(spark, str(data_dir)).table(name), f"{data_dir}/{name}.parquet"
     try:
-        stored = spark.read.parquet(path)
+        stored = published.read() if published.latest() else spark.read.parquet(path)
     except AnalysisException as error:
         raise MissingInputError(f"Input table {name} cannot be read from {path}.") from error
     absent = [column for column in TABLES[name] if column not in stored.columns]

@@ -17,7 +17,7 @@ from broadsheet.operators.relational import (
     union_all,
 )
 from broadsheet.schemas import ddl
-from broadsheet.sources.output import Table, Version
+from broadsheet.sources.output import BATCH_NOTE, Table, Version
 
 _SNAPSHOT_TAG = "snapshot"
 
@@ -25,6 +25,8 @@ _SNAPSHOT_TAG = "snapshot"
 class AppendTable:
     """A table whose rows are those of all its batches."""
 
+    keys: Sequence[str] = ()
+
     def __init__(self, table: Table, fields: Mapping[str, str]) -> None:
         self.path = table.path
         self._table = table
@@ -45,7 +47,8 @@ class AppendTable:
 
     def _save(self, rows: DataFrame, tag: str) -> Version:
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in self._fields.items()])
-        return self._table.save(typed.write.format("parquet"), tag)
+        layout = {"fields": dict(self._fields), "keys": list(self.keys)}
+        return self._table.save(typed.write.format("parquet"), tag, {BATCH_NOTE: layout})
 
     def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
         spark, schema = self._table.spark, ddl(self._fields)
@@ -104,6 +107,17 @@ class UpsertTable(AppendTable):
         return last_per_key(rows, self.keys, "_batch").drop("_batch")
 
 
+def read_batches(table: Table) -> DataFrame:
+    """All current rows of a table, whether it is appended to, upserted into or replaced whole."""
+    newest = table.latest()
+    layout = (newest and table.notes(newest) or {}).get(BATCH_NOTE)
+    if layout is None:
+        return table.read()
+    if layout["keys"]:
+        return UpsertTable(table, **layout).read()
+    return AppendTable(table, layout["fields"]).read()
+
+
 def merge_delivery(target: UpsertTable, stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert ``delivered`` into a target that starts as ``stored``, and return the target.
 

@@ -22,6 +22,8 @@ from broadsheet.sources.folders import Folder
 _VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-(?P<tag>.+))?")
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NOTES_FILE = "_notes.json"
+# Present in the notes of a version that is only one batch of its table.
+BATCH_NOTE = "batch_of"
 
 
 def tag_of(*ingredients: object) -> str:
@@ -44,8 +46,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self._folder = Folder(spark, path)
+        self._known: list[Version] | None = None
 
     def _attempts(self) -> list[Version]:
+        """Whoever has written is the one writer, and need not list the folder again."""
+        if self._known is not None:
+            return self._known
         names = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
         return [self._version(int(name["number"]), name["tag"] or "") for name in names]
 
@@ -70,8 +76,9 @@ class Table:
 
     def save(self, writer: DataFrameWriter, tag: str = "", notes: Any = None) -> Version:
         """Run a configured writer into a new version, with optional JSON ``notes`` beside it."""
-        last = max((attempt.number for attempt in self._attempts()), default=0)
-        version = self._version(last + 1, tag)
+        self._known = self._attempts()
+        version = self._version(self._known[-1].number + 1 if self._known else 1, tag)
+        self._known.append(version)
         if notes is not None:
             self._folder.create_text(f"{version.name}/{_NOTES_FILE}", json.dumps(notes))
             writer = writer.mode("append")
@@ -79,8 +86,9 @@ class Table:
         return version
 
     def notes(self, version: Version) -> Any:
-        """The notes that were saved with a version."""
-        return json.loads(self._folder.read_text(f"{version.name}/{_NOTES_FILE}"))
+        """The notes that were saved with a version, if any."""
+        name = f"{version.name}/{_NOTES_FILE}"
+        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else None
 
     def publish(self, rows: DataFrame, tag: str = "", notes: Any = None) -> DataFrame:
         """Write ``rows`` as the newest Parquet version and return them as read back."""
@@ -92,10 +100,12 @@ class Table:
         return self.read() if self.is_current(tag) else self.publish(build(), tag)
 
     def read(self) -> DataFrame:
-        """The newest finished Parquet version."""
+        """The newest finished Parquet version, unless that is only one batch of the table."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published in {self._folder.path}.")
+        if BATCH_NOTE in (self.notes(version) or {}):
+            raise ValueError(f"{self.path} is kept in batches; use incremental.read_batches.")
         return self.spark.read.parquet(version.path)
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.session import CHECKPOINT_SETTING, shared_folder
-from broadsheet.sources.incremental import AppendTable, UpsertTable
+from broadsheet.sources.folders import Folder
+from broadsheet.sources.incremental import AppendTable, UpsertTable, read_batches
 from broadsheet.sources.output import Output
 from tests.helpers import assert_same_rows
 
@@ -52,6 +53,26 @@ def test_upserts_replace_by_key_before_and_after_folding(frame, output):
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize(("keys", "n_rows"), [(None, 3), (["key"], 2)])
+def test_a_batched_table_is_read_whole_or_not_at_all(frame, output, keys, n_rows):
+    stored = output.table("state")
+    table = UpsertTable(stored, FIELDS, keys) if keys else AppendTable(stored, FIELDS)
+    table.write(frame(SCHEMA, [("a", 1), ("b", 1)]))
+    table.write(frame(SCHEMA, [("a", 2)]))
+    assert read_batches(output.table("state")).count() == n_rows
+    with pytest.raises(ValueError, match="read_batches"):
+        output.read("state")
+
+
+def test_a_writer_lists_its_versions_only_at_first(frame, output, monkeypatch):
+    table = UpsertTable(output.table("state"), FIELDS, ["key"])
+    table.write(frame(SCHEMA, [("a", 1)]), "first")
+    monkeypatch.delattr(Folder, "names")
+    table.write(frame(SCHEMA, [("a", 2)]), "second")
+    assert table.has("first") and not table.has("third")
+    assert_same_rows(table.read(), [("a", 2)])
+
+
 def test_output_defaults_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     assert Output(session).path.startswith(shared_folder(session))

@@ -46,6 +46,19 @@ def dense(cells, row, column, value):
     return cells.pivot(index=row, columns=column, values=value).fillna(0.0)
 
 
+def dense_als(ratings, articles, n_iterations, penalties=(0.01, 0.01)):
+    """User and article vectors after alternating ridge regressions over a whole matrix."""
+
+    def solve(targets, fixed, penalty):
+        normal = fixed.T @ fixed + penalty * np.eye(fixed.shape[1])
+        return targets @ fixed @ np.linalg.pinv(normal, 1e-12)
+
+    for _ in range(n_iterations):
+        users = solve(ratings, articles, penalties[0])
+        articles = solve(ratings.T, users, penalties[1])
+    return users, articles
+
+
 def vectors_by_id(rows, key):
     """The ``factors`` of a Spark table as a matrix, in order of id."""
     return np.array([row.factors for row in sorted(rows.collect(), key=lambda row: row[key])])
@@ -54,3 +67,15 @@ def vectors_by_id(rows, key):
 def executed_plan(rows):
     """The physical plan as text; final if the DataFrame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def record_calls(patch, owner, name):
+    """A list that gathers the arguments of every call to a function, which still runs as usual."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    patch.setattr(owner, name, recording)
+    return calls

@@ -29,6 +29,7 @@ SCORES_PER_CHUNK = 2**19
 
 _TASKS_PER_CORE = 8
 _MIN_COLUMN_GROUPS = 256
+_MAX_RANK = 2**31 - 1
 
 # Positions of queries, positions of candidates, and the scores of those pairs.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -49,10 +50,11 @@ DEFAULT_TILING = Tiling()
 
 
 class Side(NamedTuple):
-    """Stored queries or candidates, with the number of rows in each cell."""
+    """Stored queries or candidates, the number of rows in each cell, and the highest ``k``."""
 
     rows: DataFrame
     sizes: dict[int, int]
+    deepest: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame) -> Side:
@@ -60,7 +62,10 @@ class Side(NamedTuple):
         if "cell" not in rows.columns:
             rows = rows.withColumn("cell", F.lit(0))
         stored = materialize(rows)
-        return cls(stored, dict(stored.groupBy("cell").count().collect()))
+        k = F.max("k") if "k" in rows.columns else F.lit(0)
+        cells = stored.groupBy("cell").agg(F.count("*").alias("size"), k.alias("k")).collect()
+        deepest = max((cell.k for cell in cells), default=0)
+        return cls(stored, {cell.cell: cell.size for cell in cells}, deepest)
 
     @property
     def n_rows(self) -> int:
@@ -110,10 +115,14 @@ def leading_scores(scores: np.ndarray, k: int) -> Hits:
     return rows[allowed], columns[allowed], found[allowed]
 
 
-def rank_matches(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge short lists: each query's best ``k`` by score, the lower ``match_id`` winning ties."""
+def rank_matches(matches: DataFrame, keys: Sequence[str], deepest: int = _MAX_RANK) -> DataFrame:
+    """Merge short lists: each query's best ``k`` by score, the lower ``match_id`` winning ties.
+
+    Knowing the highest ``k`` as ``deepest`` lets Spark trim the lists before their shuffle.
+    """
     order = Window.partitionBy(*keys).orderBy(tie_key("score").desc(), "match_id")
-    return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("k"))
+    ranked = matches.withColumn("rank", F.row_number().over(order))
+    return ranked.where((F.col("rank") <= deepest) & (F.col("rank") <= F.col("k")))
 
 
 def without_self(matches: DataFrame) -> DataFrame:
@@ -158,7 +167,7 @@ def best_matches(
     )
     tiles = grid.tile_queries(keys).cogroup(grid.tile_candidates())
     matches = tiles.applyInArrow(search_tile, schema)
-    return matches if sum(grid.shards) <= 1 else rank_matches(matches, keys)
+    return matches if sum(grid.shards) <= 1 else rank_matches(matches, keys, queries.deepest)
 
 
 class _Grid:

@@ -1,11 +1,14 @@
 """Text cleaning, TF-IDF and the rankings by shared terms or features."""
 
+import random
+
 import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import letter_tokens, lower_text, strip_html, words
+from broadsheet.models import text_model
 from broadsheet.models.text_model import TextModel
 from broadsheet.operators.features import describe_articles
 from broadsheet.operators.tfidf import clean_articles
@@ -19,7 +22,7 @@ from broadsheet.recommenders.lookalikes import lookalikes
 from broadsheet.schemas import ARTICLE, ddl
 from broadsheet.search.tiles import Tiling
 from broadsheet.sources.dataset import Dataset
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, record_calls
 from tests.sites import write_site
 
 SMALL_TILES = Tiling(shard_rows=70, slice_rows=200)
@@ -87,6 +90,38 @@ def test_ranking_by_text_is_the_same_over_many_shards(spark, site, db, output):
     assert_same_rows(model.rank(seeds, ["request_id"]), expected)
 
 
+def test_equal_and_seedless_queries_are_searched_once(frame, output, monkeypatch):
+    searches = record_calls(monkeypatch, text_model, "nearest_by_terms")
+    titles = zip("abcd", ["snø vei", "snø sol", "sol", "regn"], strict=True)
+    model = TextModel(
+        frame(ddl(ARTICLE), [(*item, None, None, None) for item in titles]), [], output
+    )
+    seeds = [(number, 1, seed) for number in range(30) for seed in ["a", "c", f"unlisted {number}"]]
+    seeds += [(number, 1, None if number % 2 else "unlisted") for number in range(30, 60)]
+    ranked = model.rank(frame("id int, k int, seed_id string", seeds), ["id"])
+    assert_same_rows(ranked.select("id", "document_id"), enumerate("b" * 30 + "a" * 30))
+    assert [queries.count() for queries, *_ in searches] == [2]
+
+
+@pytest.mark.parametrize(("n_articles", "widest_share"), [(40_000, None), (3_000, 1.0)])
+def test_approximate_lists_stay_good_when_every_term_is_common(
+    frame, output, monkeypatch, n_articles, widest_share
+):
+    if widest_share:
+        monkeypatch.setattr(text_model, "_MAX_CHAMPION_SHARE", widest_share)
+    dice, words = random.Random(9), [f"ord{letter}" for letter in "abcdefghijkl"]
+    texts = [" ".join(dice.choices(words, k=8)) for _ in range(n_articles)]
+    titles = [(f"{number:05d}", text, None, None, None) for number, text in enumerate(texts)]
+    model = TextModel(frame(ddl(ARTICLE), titles), [], output)
+    reads = [(f"user {user}", 10, row[0]) for user in range(200) for row in dice.sample(titles, 3)]
+    seeds = frame("user_id string, k int, seed_id string", reads)
+    reached, possible = (
+        lists.toPandas().groupby("user_id").score.sum()
+        for lists in (model.rank_approximately(seeds, 10, 3), model.rank(seeds, ["user_id"]))
+    )
+    assert (reached >= 0.9 * possible).mean() >= 0.99
+
+
 def test_ranking_by_features_is_the_same_over_many_shards(spark, site, db):
     described = describe_articles(Dataset(spark, site)["wide_views"])
     expected = db.sql(SIMILAR_ARTICLES_BY_FEATURES).fetchall()

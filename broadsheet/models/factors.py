@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.numeric import dot
-from broadsheet.operators.relational import lookup
-from broadsheet.search.vectors import nearest_by_dot
+from broadsheet.operators.relational import excluding, lookup, top_k
+from broadsheet.schemas import PAIR
+from broadsheet.search.vectors import VectorIndex
 from broadsheet.sources.dataset import Dataset
 
 
@@ -56,10 +58,20 @@ class Factors:
             users = self.users.withColumn("k", F.lit(asking))
         else:
             users = self.users.join(asking, "user_id")
-        matches = nearest_by_dot(
-            users.withColumnsRenamed({"user_id": "query_id", "factors": "vector"}),
-            self.articles.withColumnsRenamed({"document_id": "match_id", "factors": "vector"}),
-        )
+        queries = users.withColumnsRenamed({"user_id": "query_id", "factors": "vector"})
+        matches = self._article_index.nearest(queries)
         return matches.select("query_id", "rank", "match_id", "score").toDF(
             "user_id", "rank", "document_id", "prediction"
         )
+
+    def top_unrated(self, ratings: DataFrame, k: int) -> DataFrame:
+        """For each user in ``ratings``, the ``k`` best articles that they have not rated."""
+        asking = ratings.groupBy("user_id").agg((F.count("*") + k).alias("k"))
+        unrated = excluding(self.top_predictions(asking), ratings, PAIR)
+        best = top_k(unrated.withColumnRenamed("rank", "place"), ["user_id"], ["place"], k)
+        return best.select("user_id", "rank", "document_id", "prediction")
+
+    @cached_property
+    def _article_index(self) -> VectorIndex:
+        names = {"document_id": "match_id", "factors": "vector"}
+        return VectorIndex(self.articles.withColumnsRenamed(names))

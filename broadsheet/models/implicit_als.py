@@ -1,24 +1,43 @@
-"""Confidence-weighted ALS (Hu, Koren and Volinsky, 2008) on raw dwell, fitted by MLlib."""
+"""Confidence-weighted ALS (Hu, Koren and Volinsky, 2008) on raw dwell.
+
+Each user and article has a least-squares problem of its own. Their ratings lie in blocks, and a
+block is sent just the vectors that it needs. The ratings of a very busy user or article are split
+over many blocks, which return sums that are added up before solving. Blocks depend on the data
+alone and sums are taken in a fixed order, so a seed gives the same model on any cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.frames import task_count
+from broadsheet.frames import in_chunks, materialize, to_lists, to_matrix
+from broadsheet.functions.hashing import seeded_vector
 from broadsheet.models.als import Setting
 from broadsheet.models.factors import Factors
 from broadsheet.operators.numbering import dense_ids
-from broadsheet.operators.ratings import attach_ids
-from broadsheet.schemas import DEFAULT_SEED
-from broadsheet.session import shared_folder
+from broadsheet.operators.relational import lookup
+from broadsheet.schemas import DEFAULT_SEED, PAIR
 from broadsheet.sources.output import Output
 
 IMPLICIT_SETTING = Setting(n_factors=100, penalty=0.01)
 IMPLICIT_ITERATIONS = 15
 
-_RATINGS_PER_BLOCK = 2_000_000
+# A user or article with more ratings than this is split into pieces of about this size.
+RATINGS_PER_PIECE = 25_000
+
+_RATINGS_PER_BLOCK = 100_000
+_MIN_BLOCKS = 8
+# Rows without an id carry a part of the Gram matrix of the other rows' vectors.
+_VECTORS = "id string, values array<double>"
 
 
 def publish_indexes(ratings: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +49,6 @@ def publish_indexes(ratings: DataFrame, output: Output) -> tuple[DataFrame, Data
 
 def fit_implicit_als(
     ratings: DataFrame,
-    indexes: tuple[DataFrame, DataFrame],
     output: Output,
     setting: Setting = IMPLICIT_SETTING,
     n_iterations: int = IMPLICIT_ITERATIONS,
@@ -41,33 +59,147 @@ def fit_implicit_als(
     A positive pair is a target of 1 with confidence ``1 + rating``; every other pair is a target
     of 0 with confidence 1.
     """
-    users, articles = indexes
-    positive = ratings.where(F.col("rating") > 0)
-    n_ratings = positive.count()
-    if n_ratings:
-        shared_folder(output.spark)
-        n_blocks = task_count(output.spark, n_ratings, _RATINGS_PER_BLOCK)
-        model = ALS(
-            implicitPrefs=True,
-            rank=setting.n_factors,
-            regParam=setting.penalty,
-            maxIter=n_iterations,
-            seed=seed,
-            userCol="user_index",
-            itemCol="article_index",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-        ).fit(attach_ids(positive, users, articles))
-        user_vectors, article_vectors = model.userFactors, model.itemFactors
-    else:
-        user_vectors = article_vectors = output.spark.range(0).withColumn("features", F.array())
-
-    def named(vectors: DataFrame, dictionary: DataFrame) -> DataFrame:
-        key, index = dictionary.columns
-        joined = dictionary.join(vectors.withColumnRenamed("id", index), index)
-        return joined.select(key, F.col("features").cast("array<double>").alias("factors"))
+    if n_iterations < 1 or min(setting.penalties) <= 0:
+        raise ValueError("A fit needs at least one iteration and positive penalties.")
+    ids = [F.col(key).cast("string") for key in PAIR]
+    positive = ratings.where(F.col("rating") > 0).select(*ids, F.col("rating").cast("double"))
+    user_side, article_side = _Side(positive, *PAIR), _Side(positive, *PAIR[::-1])
+    articles = article_side.start(setting.n_factors, seed)
+    for _ in range(n_iterations):
+        users = user_side.solve(articles, setting.n_factors, setting.penalties[0])
+        articles = article_side.solve(users, setting.n_factors, setting.penalties[1])
+
+    def named(vectors: DataFrame, key: str) -> DataFrame:
+        own_id = F.col("id").cast(ratings.schema[key].dataType).alias(key)
+        return vectors.dropna(subset="id").select(own_id, F.col("values").alias("factors"))
 
     return Factors(
-        output.publish("reader_factors", named(user_vectors, users)),
-        output.publish("article_factors", named(article_vectors, articles)),
+        output.publish("reader_factors", named(users, "user_id")),
+        output.publish("article_factors", named(articles, "document_id")),
     )
+
+
+class _Side:
+    """The ratings of all users, or of all articles, dealt into blocks."""
+
+    def __init__(self, ratings: DataFrame, key: str, other_key: str) -> None:
+        rated = ratings.select(key, other_key, "rating").toDF("id", "other_id", "rating")
+        self._sizes = materialize(rated.groupBy("id").count())
+        n_ratings, most = self._sizes.agg(F.sum("count"), F.max("count")).first()
+        self._n_blocks = max(_MIN_BLOCKS, math.ceil((n_ratings or 0) / _RATINGS_PER_BLOCK))
+        self._has_pieces = (most or 0) > RATINGS_PER_PIECE
+
+        n_pieces = F.ceil(F.col("count") / RATINGS_PER_PIECE)
+        place = F.hash("id") + F.pmod(F.xxhash64("other_id"), n_pieces)
+        self.ratings = materialize(
+            lookup(rated, self._sizes, ["id"]).select(
+                *rated.columns,
+                F.pmod(place, F.lit(self._n_blocks)).alias("block"),
+                (n_pieces > 1).alias("is_piece"),
+            )
+        )
+        self._needs = materialize(self.ratings.select("block", "other_id").distinct())
+
+    def start(self, width: int, seed: int) -> DataFrame:
+        """Small random vectors."""
+
+        def with_gram(block: pa.Table) -> pa.Table:
+            block = block.sort_by("id")
+            return _with_gram(block["id"].combine_chunks(), to_matrix(block["values"], width))
+
+        draws = seeded_vector(seed, "implicit", width, "id")
+        values = F.transform(draws, lambda draw: (draw - 0.5) / math.sqrt(width))
+        block = F.pmod(F.hash("id"), F.lit(self._n_blocks))
+        vectors = self._sizes.select("id", values.alias("values"), block.alias("block"))
+        return materialize(vectors.groupBy("block").applyInArrow(with_gram, _VECTORS))
+
+    def solve(self, others: DataFrame, width: int, penalty: float) -> DataFrame:
+        """This side's best vectors, given those of the other."""
+        # After this change of basis, the part that all the problems share is the identity.
+        sizes, axes = np.linalg.eigh(_gram(others, width))
+        whitening = (axes / np.sqrt(np.maximum(sizes, 0) + penalty)) @ axes.T
+
+        sent = lookup(self._needs, others.toDF("other_id", "values"), ["other_id"])
+        solved = materialize(
+            self.ratings.groupBy("block")
+            .cogroup(sent.groupBy("block"))
+            .applyInArrow(
+                lambda ratings, vectors: _solve_block(ratings, vectors, whitening),
+                f"{_VECTORS}, piece bigint",
+            )
+        )
+        whole = solved.where(F.isnull("piece")).drop("piece")
+        if not self._has_pieces:
+            return whole
+        pieces = solved.dropna(subset="piece").repartition("id").sortWithinPartitions("id", "piece")
+        joined = pieces.mapInArrow(lambda batches: _solve_pieces(batches, whitening), _VECTORS)
+        return whole.unionByName(materialize(joined))
+
+
+def _gram(vectors: DataFrame, width: int) -> np.ndarray:
+    """Decimal sums are exact, and so do not depend on the order of the parts."""
+    cells = vectors.where(F.isnull("id")).select(F.posexplode("values"))
+    total = F.sum(F.col("col").cast("decimal(38, 16)")).cast("double").alias("total")
+    sums, gram = cells.groupBy("pos").agg(total).toArrow(), np.zeros(width * (width + 1) // 2)
+    gram[sums["pos"].to_numpy()] = sums["total"].to_numpy()
+    lower = np.zeros((width, width))
+    lower[np.tril_indices(width)] = gram
+    return lower + np.tril(lower, -1).T
+
+
+def _with_gram(ids: pa.Array, vectors: np.ndarray) -> pa.Table:
+    gram = (vectors.T @ vectors)[np.tril_indices(vectors.shape[1])]
+    values = pa.concat_arrays([to_lists(vectors), to_lists(gram[None])])
+    return pa.table({"id": pa.concat_arrays([ids, pa.nulls(1, ids.type)]), "values": values})
+
+
+def _sums(vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """What some ratings add to a normal matrix, with the right-hand side as a last row."""
+    return np.vstack([(vectors.T * ratings) @ vectors, (1 + ratings) @ vectors])
+
+
+def _solve_sums(sums: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(sums[:-1] + np.eye(sums.shape[1]), sums[-1])
+
+
+def _solve(vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """With fewer ratings than factors, the dual problem is the smaller one."""
+    if len(ratings) >= vectors.shape[1]:
+        return _solve_sums(_sums(vectors, ratings))
+    dual = ratings[:, None] * (vectors @ vectors.T) + np.eye(len(ratings))
+    return np.linalg.solve(dual, 1 + ratings) @ vectors
+
+
+def _solve_block(block: pa.Table, sent: pa.Table, whitening: np.ndarray) -> pa.Table:
+    """Vectors for the ids whose ratings are all here, and sums for the pieces of others."""
+    block, width = block.sort_by([("id", "ascending"), ("other_id", "ascending")]), len(whitening)
+    places = pc.index_in(block["other_id"], sent["other_id"]).to_numpy()
+    vectors = to_matrix(sent["values"], width)[places] @ whitening
+    coded = block["id"].combine_chunks().dictionary_encode()
+    firsts = np.flatnonzero(np.diff(coded.indices.to_numpy(), prepend=-1))
+    is_piece = block["is_piece"].to_numpy()[firsts]
+
+    solutions, sums = [], []
+    groups = np.split(vectors, firsts[1:]), np.split(block["rating"].to_numpy(), firsts[1:])
+    for needs_more, *problem in zip(is_piece, *groups, strict=True):
+        if needs_more:
+            sums.append(_sums(*problem))
+        else:
+            solutions.append(_solve(*problem))
+    solved = np.reshape(solutions, (-1, width)) @ whitening
+    whole = _with_gram(coded.dictionary.filter(~is_piece), solved)
+    pieces = {
+        "id": coded.dictionary.filter(is_piece),
+        "values": to_lists(np.reshape(sums, (-1, width * (width + 1)))),
+        "piece": pa.repeat(block["block"][0], len(sums)),
+    }
+    return pa.concat_tables([whole, pa.table(pieces)], promote_options="default")
+
+
+def _solve_pieces(
+    batches: Iterator[pa.RecordBatch], whitening: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    pieces = ((row["id"], row["values"].flatten().to_numpy()) for row in in_chunks(batches, 1))
+    for own_id, own in groupby(pieces, itemgetter(0)):
+        sums = sum(map(itemgetter(1), own)).reshape(-1, len(whitening))
+        yield from _with_gram(own_id, _solve_sums(sums)[None] @ whitening).to_batches()

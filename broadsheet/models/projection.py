@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -58,7 +57,7 @@ def _eigenvectors(
             if streak == 2:
                 break
         else:
-            warnings.warn(f"The projection has not settled in {_MAX_PASSES} passes.", stacklevel=2)
+            raise RuntimeError(f"The projection has not settled in {_MAX_PASSES} passes.")
         yield power, values, mix
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
+from broadsheet.operators.numbering import number_rows
 from broadsheet.operators.relational import (
     broadcast_if_small,
     excluding,
     first_per_key,
+    last_per_key,
     lookup,
     matching,
     top_k,
@@ -129,3 +131,14 @@ def derive_profiles(export: DataFrame) -> DataFrame:
             F.count_distinct("document_id").alias("number_of_articles_visited"),
         )
     )
+
+
+def extend_log(log: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The log followed by the delivered events, with each user's event in its latest version only.
+
+    Delivered events get the ``seq`` numbers after the log's, by file_name and line_no.
+    """
+    last_seq = log.agg(F.max("seq")).first()[0] or 0
+    numbered, _ = number_rows(delivered, ["file_name", "line_no"], "seq", start=last_seq + 1)
+    both = log.unionByName(numbered.select(*log.columns))
+    return last_per_key(both, ["user_id", "event_id"], "seq")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.numeric import rescale
 from broadsheet.operators.cleaning import fill_missing, known_values
-from broadsheet.operators.events import first_views
+from broadsheet.operators.events import first_views, read_pairs
 from broadsheet.operators.relational import lookup, top_k
 from broadsheet.schemas import PAIR
 
@@ -29,6 +29,21 @@ def raw_dwell_ratings(views: DataFrame, order: str = "seq") -> DataFrame:
     return first_views(views, order).select(*PAIR, rating.alias("rating"))
 
 
+def click_ratings(views: DataFrame) -> DataFrame:
+    """Rate each viewed pair 1."""
+    return read_pairs(views).withColumn("rating", F.lit(1.0))
+
+
+RATING_KINDS = {"dwell": scaled_dwell_ratings, "click": click_ratings}
+
+
+def ratings_of_kind(views: DataFrame, kind: str) -> DataFrame:
+    """The ratings that one of the ``RATING_KINDS`` makes of the views."""
+    if kind not in RATING_KINDS:
+        raise ValueError(f"A rating kind is one of {', '.join(RATING_KINDS)}, not {kind!r}.")
+    return RATING_KINDS[kind](views)
+
+
 def attach_ids(ratings: DataFrame, users: DataFrame, articles: DataFrame) -> DataFrame:
     """Add the numbers that two dictionaries give to each rating's user and article."""
     numbered = lookup(lookup(ratings, users, ["user_id"]), articles, ["document_id"])

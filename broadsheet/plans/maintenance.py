@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
-from broadsheet.operators.events import derive_catalogue, derive_profiles, restore_fields
-from broadsheet.operators.relational import last_per_key
+from broadsheet.models.als import DEFAULT_SETTING, RESUMED_ITERATIONS, AlsRun, Setting
+from broadsheet.operators.events import (
+    derive_catalogue,
+    derive_profiles,
+    extend_log,
+    restore_fields,
+)
+from broadsheet.operators.ratings import scaled_dwell_ratings
+from broadsheet.operators.relational import excluding, last_per_key
+from broadsheet.recommenders.audience import DEFAULT_K
+from broadsheet.recommenders.collaborative import CollaborativeRecommender
 from broadsheet.schemas import ARTICLE, EVENT, READER, WIDE_EVENT
 from broadsheet.sources.dataset import Dataset
-from broadsheet.sources.deliveries import delivered_articles, numbered_lines
-from broadsheet.sources.event_log import bad_lines_of, events_of, validate_lines
+from broadsheet.sources.deliveries import delivered_articles, delivered_events, last_records
 from broadsheet.sources.incremental import UpsertTable, merge_delivery
 from broadsheet.sources.output import Output, Table
 
@@ -73,12 +81,11 @@ def merge_event_delivery(
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     target = _merge_target(output.table("merged_events"), EVENT, "user_id", "event_id")
-    validated = materialize(validate_lines(numbered_lines(data, log_dir)))
-    output.publish("quarantine", bad_lines_of(validated))
+    events = delivered_events(data, output, log_dir)
     return merge_delivery(
         target,
         stored=last_per_key(data["page_views"], target.keys, "seq"),
-        delivered=last_per_key(events_of(validated), target.keys, F.struct("file_name", "line_no")),
+        delivered=last_per_key(events, target.keys, F.struct("file_name", "line_no")),
     )
 
 
@@ -92,8 +99,7 @@ def upsert_article_catalogue(
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     target = _merge_target(output.table("merged_catalogue"), ARTICLE, "document_id")
-    records = delivered_articles(data, output, csv_dir)
-    latest = last_per_key(records, target.keys, F.struct("file_name", "record_no"))
+    latest = last_records(delivered_articles(data, output, csv_dir), "document_id")
     return merge_delivery(target, stored=data.catalogue, delivered=latest)
 
 
@@ -110,3 +116,37 @@ def refresh_reader_profiles(
     labels = data["readers"].select("user_id", "stored_cluster")
     profiles = derive_profiles(data["wide_views"]).join(labels, "user_id", "left")
     return merge_delivery(target, stored=data["readers"], delivered=profiles)
+
+
+def retrain_on_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    csv_dir: str | None = None,
+    k: int = DEFAULT_K,
+    n_factors: int = DEFAULT_SETTING.n_factors,
+    penalty: float = DEFAULT_SETTING.penalty,
+    n_iterations: int = RESUMED_ITERATIONS,
+    save_every: int = 5,
+) -> DataFrame:
+    """The recurring run: take in new events and articles, train on, and publish fresh lists.
+
+    Writes ``page_views``, ``articles`` and both vector tables, so ``output_dir`` can be the next
+    run's data folder. Bad input goes to ``quarantine`` and ``article_quarantine``. A stopped run
+    goes on from its last saved iteration, and ``recommendations`` appear whole or not at all.
+    """
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    data.require("page_views", "articles", "article_factors")
+    events = delivered_events(data, output, log_dir)
+    log = output.publish("page_views", extend_log(data["page_views"], events))
+    records = last_records(delivered_articles(data, output, csv_dir), "document_id")
+    unchanged = excluding(data.catalogue, records, ["document_id"])
+    catalogue = output.publish("articles", unchanged.unionByName(records))
+
+    ratings, settings = materialize(scaled_dwell_ratings(log)), [Setting(n_factors, penalty)]
+    saved = data["article_factors"]
+    with AlsRun(ratings, output, settings, start=saved, save_every=save_every) as run:
+        factors = run.factors(n_iterations)
+    lists = CollaborativeRecommender(factors.users, ratings, catalogue).recommend(k)
+    return output.publish("recommendations", lists)

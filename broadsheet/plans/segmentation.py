@@ -9,12 +9,7 @@ from broadsheet.frames import small_frame
 from broadsheet.models.encoding import ReaderEncoding
 from broadsheet.models.kmeans import fit_kmeans
 from broadsheet.models.projection import pca_coordinates
-from broadsheet.models.segments import (
-    DEFAULT_CLUSTERS,
-    Segments,
-    assign_to_stored_clusters,
-    centres_frame,
-)
+from broadsheet.models.segments import DEFAULT_CLUSTERS, Segments, centres_frame
 from broadsheet.schemas import DEFAULT_SEED
 from broadsheet.sources.dataset import Dataset
 from broadsheet.sources.output import Output
@@ -59,15 +54,16 @@ def kmeans_fit(
     Writes ``reader_encoding``, ``cluster_centres`` and the readers as ``reader_clusters``.
     """
     readers, output = Dataset(spark, data_dir)["readers"], Output(spark, output_dir)
-    segments = Segments.fit(readers, output, n_clusters, scale=True, seed=seed)
-    clustered = output.publish("reader_clusters", segments.assign(readers))
-    return clustered.select("user_id", "cluster_id", "distance2")
+    _, clustered = Segments.fit(readers, output, n_clusters, scale=True, seed=seed)
+    return output.publish("reader_clusters", clustered).select("user_id", "cluster_id", "distance2")
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every reader in one of the stored clusters, so that newcomers need no new fit."""
     readers = Dataset(spark, data_dir)["readers"]
-    return assign_to_stored_clusters(readers, Output(spark, output_dir))
+    segments = Segments.from_stored_labels(readers, Output(spark, output_dir))
+    assigned = segments.assign(readers, near_ties=True)
+    return assigned.select("user_id", "stored_cluster", "cluster_id", "distance2")
 
 
 def kmeans_elbow(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,25 +55,54 @@ _ROUTING_VALUES_PER_CHUNK = 2**23
 Router = Callable[[np.ndarray, pa.RecordBatch], Visits]
 
 
-def nearest_by_dot(
-    queries: DataFrame,
-    candidates: DataFrame,
-    *,
-    probes: int | None = None,
-    tiling: Tiling = DEFAULT_TILING,
-) -> DataFrame:
-    """Each query's ``k`` candidates with the highest dot product.
+class Allowance(NamedTuple):
+    """What an approximate search may leave unproven.
 
-    Queries have query_id, k and vector; candidates have match_id and vector. Returns query_id, k,
-    match_id, score and rank. With ``probes`` the search is approximate: a query visits that many
-    cells, and looks further only if they cannot fill its list.
+    A query first visits its ``probes`` most promising cells. It goes on to others only for the sake
+    of its leading entries, which are therefore exact; the last ``n_unproven`` may miss better ones.
     """
-    no_floor = F.lit(-math.inf).alias("floor")
-    asking = Side.of(queries.select("query_id", "k", "vector", no_floor).where(F.col("k") > 0))
-    offered = Side.of(candidates.select("match_id", "vector"))
-    if offered.n_rows <= tiling.shard_rows or not asking.n_rows:
-        return best_matches(asking, offered, ["query_id"], _score_by_dot, tiling)
-    return _search_once_per_vector(asking.rows, offered.rows, probes, tiling)
+
+    probes: int
+    n_unproven: int
+
+
+_EXACT = Allowance(probes=1, n_unproven=0)
+
+
+class VectorIndex:
+    """Candidates (match_id, vector), stored and dealt into cells once for many searches."""
+
+    def __init__(self, candidates: DataFrame, tiling: Tiling = DEFAULT_TILING) -> None:
+        self._offered, self._tiling = Side.of(candidates.select("match_id", "vector")), tiling
+        self._cells: tuple[Side, CellBounds] | None = None
+        self._n_copies_dealt = 0
+
+    def nearest(self, queries: DataFrame, allowance: Allowance | None = None) -> DataFrame:
+        """Each query's ``k`` candidates with the highest dot product.
+
+        Queries have query_id, k and vector. Returns query_id, k, match_id, score and rank. An
+        approximate search goes by cells however few the candidates are.
+        """
+        no_floor = F.lit(-math.inf).alias("floor")
+        asking = Side.of(queries.select("query_id", "k", "vector", no_floor).where(F.col("k") > 0))
+        most_without_cells = 0 if allowance else self._tiling.shard_rows
+        if self._offered.n_rows <= most_without_cells or not asking.n_rows:
+            return best_matches(asking, self._offered, ["query_id"], _score_by_dot, self._tiling)
+
+        def search(distinct: DataFrame) -> DataFrame:
+            found = _search_cells(distinct, *cells, allowance or _EXACT, self._tiling)
+            return rank_matches(found, ["query_id"], asking.deepest)
+
+        cells = self._cells_for(asking.deepest)
+        return _search_once_per_vector(asking.rows, search)
+
+    def _cells_for(self, deepest: int) -> tuple[Side, CellBounds]:
+        """No cut can part equal vectors, but of those only the ``deepest`` lowest ids can rank."""
+        if deepest > self._n_copies_dealt:
+            contenders = top_k(self._offered.rows, ["vector"], ["match_id"], deepest).drop("rank")
+            self._cells = _deal_into_cells(Side.of(contenders), self._tiling)
+            self._n_copies_dealt = deepest
+        return self._cells
 
 
 def nearest_by_cosine(
@@ -81,7 +111,7 @@ def nearest_by_cosine(
     asking: DataFrame | int,
     *,
     include_self: bool = False,
-    probes: int | None = None,
+    allowance: Allowance | None = None,
     tiling: Tiling = DEFAULT_TILING,
 ) -> DataFrame:
     """Nearest neighbours among the rows of a table of ``key`` and ``factors``.
@@ -95,11 +125,8 @@ def nearest_by_cosine(
     else:
         queries = units.join(asking, key)
     depth = F.col("k").cast("bigint") + (0 if include_self else 1)
-    matches = nearest_by_dot(
-        queries.select(F.col(key).alias("query_id"), depth.alias("k"), "vector"),
-        units.withColumnRenamed(key, "match_id"),
-        probes=probes,
-        tiling=tiling,
+    matches = VectorIndex(units.withColumnRenamed(key, "match_id"), tiling).nearest(
+        queries.select(F.col(key).alias("query_id"), depth.alias("k"), "vector"), allowance
     )
     return (matches if include_self else without_self(matches)).select(
         F.col("query_id").alias(key), "rank", "match_id", F.col("score").alias("similarity")
@@ -123,21 +150,16 @@ def _score_by_dot(asking: pa.Table, offered: pa.Table) -> Iterator[Hits]:
 
 
 def _search_once_per_vector(
-    queries: DataFrame, candidates: DataFrame, probes: int | None, tiling: Tiling
+    queries: DataFrame, search: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """No cut can part equal vectors, so copies are set aside on both sides before the search.
-
-    Equal queries share one list, and of equal candidates only the lowest ids can rank.
-    """
+    """Equal queries share one list, so that they do not crowd one cell."""
     distinct = materialize(
         queries.groupBy("vector", "k", "floor").agg(
             F.min("query_id").alias("query_id"), F.count("*").alias("n_copies")
         )
     )
-    deepest, most_copies = distinct.agg(F.max("k"), F.max("n_copies")).first()
-    contenders = Side.of(top_k(candidates, ["vector"], ["match_id"], deepest).drop("rank"))
-    found = _search_cells(distinct.drop("n_copies"), contenders, probes, tiling)
-    if most_copies == 1:
+    found = search(distinct.drop("n_copies"))
+    if distinct.agg(F.max("n_copies")).first()[0] == 1:
         return found
     found = materialize(found)
     stand_ins = distinct.where(F.col("n_copies") > 1).select(
@@ -153,12 +175,12 @@ def _search_once_per_vector(
 
 
 def _search_cells(
-    queries: DataFrame, candidates: Side, probes: int | None, tiling: Tiling
+    queries: DataFrame, offered: Side, bounds: CellBounds, allowance: Allowance, tiling: Tiling
 ) -> DataFrame:
-    offered, bounds = _deal_into_cells(candidates, tiling)
+    """The matches of both passes, still to be merged."""
 
     def most_promising(points: np.ndarray, _: pa.RecordBatch) -> Visits:
-        return bounds.most_promising(points, probes or 1)
+        return bounds.most_promising(points, allowance.probes)
 
     def not_yet_visited(points: np.ndarray, rows: pa.RecordBatch) -> Visits:
         askers, cells = bounds.reaching(points, rows["floor"].to_numpy())
@@ -171,13 +193,10 @@ def _search_cells(
         return best_matches(asking, offered, ["query_id"], _score_by_dot, tiling)
 
     first = materialize(search(queries, most_promising))
-    last_places = first.where(F.col("rank") == F.col("k")).select("query_id", "score")
-    if probes:
-        unsettled = queries.join(last_places, "query_id", "left_anti")
-    else:
-        with_scores = queries.join(last_places, "query_id", "left")
-        unsettled = with_scores.withColumn("floor", F.coalesce("score", "floor")).drop("score")
-    return rank_matches(first.unionByName(search(unsettled, not_yet_visited)), ["query_id"])
+    last_proven = first.where(F.col("rank") == F.col("k") - allowance.n_unproven)
+    with_scores = queries.join(last_proven.select("query_id", "score"), "query_id", "left")
+    unsettled = with_scores.withColumn("floor", F.coalesce("score", "floor")).drop("score")
+    return first.unionByName(search(unsettled, not_yet_visited))
 
 
 def _deal_into_cells(candidates: Side, tiling: Tiling) -> tuple[Side, CellBounds]:

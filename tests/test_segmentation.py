@@ -61,7 +61,7 @@ def test_scaled_readers_are_clustered_well(spark, site, db):
 
 def test_unscaled_readers_with_outliers_are_clustered_well(spark, site, db, output):
     readers = Dataset(spark, site)["readers"]
-    assigned = Segments.fit(readers, output, scale=False).assign(readers)
+    _, assigned = Segments.fit(readers, output, scale=False)
     assert_good_clustering(assigned, reader_vectors(db, scale=False))
 
 
@@ -80,6 +80,17 @@ def test_few_different_readers_get_a_cluster_each(spark, tmp_path):
     assert_same_rows(elbow, [(1, 4, 2.5), (2, 4, 1.0), (3, 4, 0.0), (4, 4, 0.0)])
 
 
+def test_hundreds_of_clusters_are_all_used(spark, site):
+    clustered = segmentation.kmeans_fit(spark, site, n_clusters=300)
+    assert clustered.select("cluster_id").distinct().count() == 300
+
+
+def test_a_projection_that_has_not_settled_is_refused(spark, site, monkeypatch):
+    monkeypatch.setattr("broadsheet.models.projection._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segmentation.reader_pca(spark, site)
+
+
 def test_saved_segments_serve_later_readers_with_unseen_values(spark, tmp_path, frame, output):
     readers = Dataset(spark, write_site(tmp_path, readers=readers_in("a", "a", "b")))["readers"]
     for rows in (readers, readers.repartition(3)):

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from broadsheet.plans.factorisation import approx_similar_readers
 from broadsheet.search.cell_tree import CellBounds, CellTree, to_points
 from broadsheet.search.tiles import Tiling, leading_scores
-from broadsheet.search.vectors import nearest_by_cosine, nearest_by_dot
+from broadsheet.search.vectors import Allowance, VectorIndex, nearest_by_cosine
 from tests.helpers import assert_same_rows, best
+from tests.sites import write_site
 
 SMALL_CELLS = Tiling(shard_rows=40, slice_rows=100, cell_rows=64)
 
@@ -46,7 +48,7 @@ def test_pruned_search_by_dot_product_is_exact(frame, table, width):
         "query_id string, k int, vector array<double>",
         [(key, wanted[key], list(vector)) for key, vector in queries.items()],
     )
-    found = nearest_by_dot(asking, table(candidates).toDF("match_id", "vector"), tiling=SMALL_CELLS)
+    found = VectorIndex(table(candidates).toDF("match_id", "vector"), SMALL_CELLS).nearest(asking)
     expected = [
         (key, *match)
         for key, query in queries.items()
@@ -64,13 +66,25 @@ def test_pruned_search_by_cosine_is_exact(table):
 def test_probing_a_few_cells_finds_nearly_all_neighbours(table):
     vectors = crowded_vectors(1500, seed=4)
     tiling = Tiling(shard_rows=200, cell_rows=128)
-    found = nearest_by_cosine(table(vectors), "id", 10, probes=3, tiling=tiling).collect()
+    loose = Allowance(probes=3, n_unproven=10)
+    found = nearest_by_cosine(table(vectors), "id", 10, allowance=loose, tiling=tiling).collect()
     exact = list(true_neighbours(vectors, 10))
     last = {key: score for key, rank, _, score in exact if rank == 10}
     assert len({(row.id, row.match_id) for row in found}) == len(exact)
     assert np.mean([row.similarity >= last[row.id] - 1e-9 for row in found]) >= 0.9
 
 
+@pytest.mark.parametrize(("n_users", "width"), [(1, 5), (9, 5), (2_000, 11)])
+def test_every_approximate_list_is_nine_tenths_exact(spark, tmp_path, n_users, width):
+    vectors = crowded_vectors(n_users + 2, seed=6, width=width)
+    rows = [{"user_id": key, "factors": list(vector)} for key, vector in vectors.items()]
+    site = write_site(tmp_path, reader_factors=rows)
+    found = approx_similar_readers(spark, site, probes=1).collect()
+    exact = list(true_neighbours(vectors, 10))
+    assert len({(row.user_id, row.neighbour_id) for row in found}) == len(found) == len(exact)
+    assert_same_rows([row for row in found if row.rank <= 9], [row for row in exact if row[1] <= 9])
+
+
 def test_tiny_vectors_keep_their_direction(table):
     found = nearest_by_cosine(table({"a": [3e-200, 4e-200], "b": [1e200, 0.0]}), "id", 5)
     assert_same_rows(found, [("a", 1, "b", 0.6), ("b", 1, "a", 0.6)])

@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from broadsheet.frames import extended_schema
 from broadsheet.sources.incremental import AppendTable
 
 
+def count_locally(stream: DataFrame) -> DataFrame:
+    """Merge equal rows that lie close together in a task into one with their ``n_rows``.
+
+    This thins out a hot key before a shuffle. Unlike an aggregate it keeps no state.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*batch.schema.names, "n_rows"]).to_batches()
+
+    return stream.mapInArrow(merge, extended_schema(stream, "n_rows bigint"))
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, however late its copies come.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate shrinks them before
-    the shuffle, and a row is new if its earliest and latest batch times are the same.
+    The state holds only a 32-byte digest of each row.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [F.col(name) + 0.0 if kind == "double" else name for name, kind in stream.dtypes]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    keyed = count_locally(stream).withColumn("_digest", digest)
+    return keyed.dropDuplicates(["_digest"]).select(*stream.columns)
 
 
 @dataclass(frozen=True)

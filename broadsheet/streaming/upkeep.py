@@ -15,15 +15,14 @@ from broadsheet.models.factors import Factors
 from broadsheet.operators.events import RESTORED_FIELDS, first_views, interactions, total_dwell
 from broadsheet.operators.relational import broadcast_if_small, lookup, union_all, with_titles
 from broadsheet.recommenders.audience import DEFAULT_K, answer_requests, requesters
-from broadsheet.recommenders.clusters import cluster_view_counts, most_viewed
+from broadsheet.recommenders.clusters import most_viewed
 from broadsheet.schemas import EVENT, PAIR
 from broadsheet.sources.event_log import bad_lines_of, events_of, validate_lines
 from broadsheet.sources.incremental import AppendTable, UpsertTable
-from broadsheet.sources.output import Output
-from broadsheet.streaming.runner import Upkeep, first_arrivals
+from broadsheet.sources.output import Output, Table
+from broadsheet.streaming.runner import Upkeep, count_locally, first_arrivals
 
 _SECONDS_PER_HOUR = 3600
-_DEDUPLICATION_SALTS = 64
 _EVENT_KEY = ["event_id", "user_id"]
 
 EXPORT_COLUMNS = ["export_seq", *_EVENT_KEY, "unix_time", "document_id"]
@@ -31,7 +30,6 @@ LOG_COLUMNS = [*_EVENT_KEY, "seq", *RESTORED_FIELDS]
 REQUEST_COLUMNS = ["request_id", "user_id", "top_k"]
 
 _QUARANTINE = dict.fromkeys(["file_name", "line_text", "reason"], "string")
-_CLUSTER_COUNTS = {"cluster_id": "int", "document_id": "string", "n_views": "bigint"}
 _CLUSTER_LISTS = {"cluster_id": "int", "rank": "int", "document_id": "string", "n_views": "bigint"}
 _ANSWERS = {
     "request_id": "bigint",
@@ -64,36 +62,48 @@ def restore_export(export: DataFrame, log: DataFrame, output: Output) -> Upkeep:
 
     A stream-stream join would pair every repeat of an event on one side with every repeat on the
     other, in one task. Instead the state holds each event's first log row and gives it out whenever
-    either side brings that event. The table is read only to revise rows whose match came later.
+    either side brings that event. It also holds the batches that exported the event, so a match
+    that comes later is applied by reading the export rows of just those batches.
     """
     export, log = export.select(*EXPORT_COLUMNS), log.select(*LOG_COLUMNS)
-    both, now = union_all([export, log]), F.current_timestamp()
+    both, now = union_all([export, log]), F.unix_millis(F.current_timestamp())
     restored = UpsertTable(output.table("restored_log"), dict(both.dtypes), ["export_seq"])
-    came_late = (F.col("arrived_at") == now) & (F.col("exported_at") != now)
+    is_export = F.isnotnull("export_seq")
+    waiting_in = F.when(F.col("batch_time") == now, F.array_remove("exported_in", now))
     first_log_rows = (
-        both.withColumn("arrived_at", now)
+        both.withColumn("batch_time", now)
         .groupBy(*_EVENT_KEY)
         .agg(
-            F.min_by(F.struct("seq", *RESTORED_FIELDS, "arrived_at"), "seq").alias("first"),
-            F.min(F.when(F.isnotnull("export_seq"), F.col("arrived_at"))).alias("exported_at"),
+            F.min_by(F.struct("seq", *RESTORED_FIELDS, "batch_time"), "seq").alias("first"),
+            F.collect_set(F.when(is_export, F.col("batch_time"))).alias("exported_in"),
         )
-        .select(*_EVENT_KEY, "first.*", "exported_at")
-        .select(*LOG_COLUMNS, came_late.alias("came_late"))
+        .select(*_EVENT_KEY, "first.*", "exported_in")
+        .select(*LOG_COLUMNS, waiting_in.alias("waiting_in"))
     )
 
+    def exported_in(batch_time: int) -> Table:
+        return output.table(f"export_batches/{batch_time}")
+
     def repair(rows: DataFrame, matches: DataFrame, how: str) -> DataFrame:
         return lookup(rows.select(*EXPORT_COLUMNS), matches, _EVENT_KEY, how, match_nulls=True)
 
     def prepare(batch: DataFrame, _: str) -> DataFrame:
         batch = materialize(batch)
         matches = batch.where(F.isnotnull("seq")).select(*LOG_COLUMNS)
-        added = repair(batch.where(F.isnotnull("export_seq")), matches, "left")
-        late = batch.where("came_late").select(*LOG_COLUMNS)
-        if late.isEmpty():
+        exported = batch.where(is_export)
+        if first := exported.first():
+            exported_in(first.batch_time).publish(exported.select(*EXPORT_COLUMNS))
+        added = repair(exported, matches, "left")
+        late = batch.where(F.size("waiting_in") > 0)
+        batch_times = late.select(F.explode("waiting_in")).distinct().collect()
+        if not batch_times:
             return added
-        return added.unionByName(repair(restored.read(), broadcast_if_small(late), "inner"))
+        folders = [exported_in(batch_time).latest().path for (batch_time,) in batch_times]
+        waiting = batch.sparkSession.read.schema(export.schema).parquet(*folders)
+        return added.unionByName(repair(waiting, late.select(*LOG_COLUMNS), "inner"))
 
-    return Upkeep(union_all([export, first_log_rows]), restored, prepare)
+    stamped = export.withColumn("batch_time", now)
+    return Upkeep(union_all([stamped, first_log_rows]), restored, prepare)
 
 
 def track_first_views(views: DataFrame, output: Output) -> Upkeep:
@@ -107,14 +117,12 @@ def track_reader_activity(views: DataFrame, output: Output) -> Upkeep:
     """Keep each user's dwell, event count, exact number of articles and latest event time.
 
     Articles are counted as their first views pass a deduplication. State is thus one small row per
-    pair rather than a set per user, which a very active user would outgrow. Views are thinned out
-    in salted parts first, so that a pair viewed over and over does not swamp one task.
+    pair rather than a set per user, which a very active user would outgrow.
     """
-    salt = F.pmod(F.xxhash64("seq"), F.lit(_DEDUPLICATION_SALTS))
-    new_pairs = interactions(views).select(*PAIR, salt).distinct().dropDuplicates(PAIR)
+    new_pairs = first_arrivals(interactions(views).select(*PAIR))
     events = views.where(F.isnotnull("user_id")).select("user_id", "active_time", "unix_time")
     totals = (
-        union_all([events, new_pairs.select(*PAIR)])
+        union_all([events, new_pairs])
         .groupBy("user_id")
         .agg(
             total_dwell().alias("active_time"),
@@ -144,32 +152,34 @@ def track_cluster_lists(
 ) -> Upkeep:
     """Keep each cluster's ``k`` most viewed articles, from exact counts of all its articles.
 
-    Counts only grow, so the new lists are found among the old lists and the changed counts.
+    The counts are the stream's state. They only grow, so the new lists are found among the old
+    lists and the changed counts.
     """
     keys = ["cluster_id", "document_id"]
-    counts = UpsertTable(output.table("cluster_view_counts"), _CLUSTER_COUNTS, keys)
     lists = UpsertTable(output.table("cluster_lists"), _CLUSTER_LISTS, ["cluster_id", "rank"])
+    clustered = broadcast_if_small(members.select("user_id", "cluster_id").dropna())
+    pairs = count_locally(interactions(views).select(*PAIR))
+    counts = pairs.join(clustered, "user_id").groupBy(*keys).agg(F.sum("n_rows").alias("n_views"))
 
-    def prepare(batch: DataFrame, name: str) -> DataFrame:
-        earlier = counts.read().withColumnRenamed("n_views", "earlier")
-        added = cluster_view_counts(batch, members).join(earlier, keys, "left")
-        changed = counts.write(
-            added.withColumn("n_views", F.col("n_views") + F.zeroifnull("earlier")), name
-        )
+    def prepare(changed: DataFrame, _: str) -> DataFrame:
         contenders = changed.unionByName(lists.read().drop("rank"))
         return most_viewed(contenders.groupBy(*keys).agg(F.max("n_views").alias("n_views")), k)
 
-    return Upkeep(views.select(*PAIR), lists, prepare)
+    return Upkeep(counts, lists, prepare)
 
 
 def serve_requests(
     requests: DataFrame, factors: Factors, catalogue: DataFrame, output: Output
 ) -> Upkeep:
-    """Append each request's best predicted articles once, however late its retries come."""
+    """Append each request's best predicted articles once, however late its retries come.
+
+    The articles are indexed and their titles gathered once, not for every batch.
+    """
+    titles = broadcast_if_small(catalogue.select("document_id", "title"))
 
     def prepare(batch: DataFrame, _: str) -> DataFrame:
         batch = materialize(batch)
-        lists = with_titles(factors.top_predictions(requesters(batch)), catalogue)
+        lists = with_titles(factors.top_predictions(requesters(batch)), titles)
         return answer_requests(batch, lists).withColumnRenamed("prediction", "score")
 
     new_requests = first_arrivals(requests.select(*REQUEST_COLUMNS))

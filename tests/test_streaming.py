@@ -4,8 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from broadsheet.plans import streams, streams_sql
-from broadsheet.sources.incremental import AppendTable
-from tests.helpers import assert_same_rows, open_database
+from broadsheet.schemas import TABLES
+from broadsheet.search.tiles import Side
+from broadsheet.sources.dataset import Dataset
+from broadsheet.sources.incremental import AppendTable, UpsertTable, read_batches
+from broadsheet.streaming import upkeep
+from broadsheet.streaming.inputs import table_stream
+from tests.helpers import assert_same_rows, open_database, record_calls
 from tests.sites import event_line, write_site, write_table
 
 
@@ -123,3 +128,36 @@ def test_a_backfilled_stream_goes_on_with_arriving_files(spark, tmp_path, output
     counts = streams.stream_category_counts(spark, site, output.path, str(inbox))
     database = open_database(write_site(tmp_path / "all", page_views=stored + arriving))
     assert_same_rows(counts, database.sql(streams_sql.STREAM_CATEGORY_COUNTS).fetchall())
+
+
+def test_reader_activity_keeps_one_state_row_per_pair_and_user(spark, tmp_path, output):
+    views = [view(seq, seq, f"user {seq % 3}", f"article {seq % 2}", 0) for seq in range(600)]
+    data = Dataset(spark, write_site(tmp_path / "site", page_views=views))
+    stream = table_stream(data, "page_views", list(TABLES["page_views"]), output, None)
+    query = upkeep.track_reader_activity(stream, output).start()
+    query.awaitTermination()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [3, 6]
+
+
+def test_a_late_match_reads_only_the_batches_that_wait_for_it(spark, tmp_path, output, monkeypatch):
+    inbox = tmp_path / "inbox"
+    deliveries = [([exported(1, 1, "ann")], []), ([exported(2, 2, "bo")], [])]
+    deliveries.append(([], [view(5, 1, "ann", "a", 0)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "read", lambda table: None)
+        lookups = record_calls(patch, upkeep, "lookup")
+        for number, (exports, views) in enumerate(deliveries):
+            write_table(inbox / "wide_views" / f"{number}.parquet", "wide_views", exports)
+            write_table(inbox / "page_views" / f"{number}.parquet", "page_views", views)
+            streams.stream_restore_wide_log(spark, "", output.path, str(inbox))
+    assert_same_rows(lookups[-1][0].select("export_seq"), [(1,)])
+    restored = read_batches(output.table("restored_log"))
+    assert_same_rows(restored.select("export_seq", "seq"), [(1, 5), (2, None)])
+
+
+def test_articles_are_indexed_once_for_all_batches(spark, tmp_path, monkeypatch):
+    stored = record_calls(monkeypatch, Side, "of")
+    requests = [request(number, "ann", 1) for number in range(3)]
+    site = write_site(tmp_path, **FIXED_TABLES, rec_requests=requests)
+    assert streams.stream_serve_requests(spark, site).count() == 3
+    assert sorted(rows.columns[0] for (rows,) in stored) == ["match_id"] + ["query_id"] * 3

@@ -2,11 +2,14 @@
 
 import importlib
 import inspect
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from broadsheet.cli import jobs
+from broadsheet.frames import materialize
+from broadsheet.sources.output import Output
 from tests.helpers import assert_same_rows, executed_plan, open_database
 from tests.sites import write_site
 
@@ -24,6 +27,7 @@ ROWS_WITHOUT_DATA = {
     "als_learning_curve": 1,
     "als_grid_search": 1,
     "kmeans_elbow": 10,
+    "compare_rating_kinds": 8,
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -33,18 +37,52 @@ def folders(spark, site, tmp_path_factory):
     return {"full": site, "empty": write_site(tmp_path_factory.mktemp("empty"))}
 
 
+class PlanWatch:
+    """Notes the unscalable steps in every plan that is stored, written or collected.
+
+    Steps on a thread that no job has claimed, such as that of a stream, count against all jobs.
+    """
+
+    def __init__(self, spark, patch):
+        self._thread, self._unclaimed = threading.local(), set()
+        rows = spark.range(0)
+        for action in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(type(rows), action, self._watched(getattr(type(rows), action)))
+        patch.setattr(type(rows), "write", property(self._watched(type(rows).write.fget)))
+
+    def _watched(self, action):
+        def run(rows):
+            plan = executed_plan(rows)
+            found = getattr(self._thread, "found", self._unclaimed)
+            found.update(step for step in UNSCALABLE_STEPS if step in plan)
+            return action(rows)
+
+        return run
+
+    def run(self, job):
+        """The columns and rows of a job's result, and the unscalable steps on the way there."""
+        self._thread.found = found = set()
+        result = job()
+        return result.columns, result.collect(), found | self._unclaimed
+
+
+@pytest.fixture(scope="module")
+def watch(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        yield PlanWatch(spark, patch)
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark, folders):
+def runs(request, spark, folders, watch):
     """The selected cases of this module, run side by side because each mostly waits on Spark."""
 
     def run(name, tables):
         accepted = inspect.signature(JOBS[name]).parameters
         options = {key: value for key, value in SHORT_FITS.items() if key in accepted}
-        result = JOBS[name](spark, folders[tables], **options)
-        return result.columns, result.collect(), executed_plan(result)
+        return watch.run(lambda: JOBS[name](spark, folders[tables], **options))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = [item.callspec.params for item in selected if "runs" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
@@ -53,16 +91,25 @@ def runs(request, spark, folders):
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["full", "empty"])
 def test_job_agrees_with_its_sql(runs, folders, name, tables):
-    columns, rows, plan = runs[name, tables].result()
+    columns, rows, unscalable_steps = runs[name, tables].result()
     database = open_database(folders[tables])
     expected = database.sql(STATEMENTS[name])
     assert columns == expected.columns
     assert_same_rows(rows, expected.fetchall())
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not unscalable_steps
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_job_without_sql_copes_with_no_data(runs, name, tables):
-    _, rows, _ = runs[name, tables].result()
+    _, rows, unscalable_steps = runs[name, tables].result()
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert not unscalable_steps
+
+
+@pytest.mark.parametrize(
+    "store", [materialize, lambda rows: Output(rows.sparkSession).publish("t", rows)]
+)
+def test_a_cross_join_is_noticed_behind_a_stored_table(spark, watch, store):
+    *_, steps = watch.run(lambda: store(spark.range(2).crossJoin(spark.range(2).toDF("other"))))
+    assert steps == {"BroadcastNestedLoopJoin"}

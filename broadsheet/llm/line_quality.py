@@ -40,8 +40,6 @@ _STEPS = {
     "words_ending_in_symbols": _SHARES,
     "stutters": _SHARES,
     "repeated_phrases": _SHARES,
-    "starts_in_lower_case": (0.5,),
-    "ends_a_sentence": (0.5,),
 }
 _N_STEPS = sum(map(len, _STEPS.values())) + 1
 _NEIGHBOURHOOD = (-1, 0, 1)
@@ -53,8 +51,6 @@ _CHARACTERS = {
     "exclamations": byte_class("[!?]"),
     "symbols": byte_class(r"[#$%&*+/<=>@\[\\\]^_`{|}~]"),
 }
-_is_lower_case = byte_class("[a-z]")
-_ends_a_sentence = byte_class('[.!?"]')
 _is_plain_ending = byte_class(r"""[A-Za-z0-9.,;:'")\x80-\xFF]""")
 
 
@@ -145,8 +141,6 @@ def _measure(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         "words_ending_in_symbols": share_of_words(~ends_plainly),
         "stutters": share_of_words(is_stutter),
         "repeated_phrases": share_of_words(words.repeated(3)),
-        "starts_in_lower_case": _is_lower_case(data[starts].tobytes()),
-        "ends_a_sentence": _ends_a_sentence(data[ends - 1].tobytes()),
     }
     return np.column_stack([measures[name] for name in _STEPS])
 

@@ -50,7 +50,7 @@ def url_verdicts(
     Where no rule fits, a page that shows one of the spam words is labelled bad and any other good.
     A single such page blocks nothing; a template made of them blocks all its URLs.
     """
-    any_word = "|".join(rf"\Q{word}\E" for word in spam_words)
+    any_word = "|".join(rf"\Q{word}\E" for word in spam_words) or "(?!)"
     shows_spam = strip_html(F.col("html").cast("string")).rlike(rf"(?i)\b(?:{any_word})\b")
     pages = read_corpus_table(spark, data_dir, "pages")
     judged = judge_urls(pages, shows_spam, URL_RULES, TreeSettings(min_purity=min_purity))

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.rows import checkpoint, put_back, set_aside, text_of
+from broadsheet.llm.rows import checkpoint, digest, put_back, set_aside, text_of
 from broadsheet.operators.relational import broadcast_if_small, lookup
 
 MAX_DOCUMENTS = 5
 MAX_SHARE = 0.001
 MIN_KEPT_SHARE = 0.5
 
-_DOCUMENT = ["host", "doc_id", "text_hash"]
+_DOCUMENT = ["host", "digest"]
 
 
 def normalise_line(line: Column) -> Column:
     """A line's letters in lower case, with 0 for every number, so that dates and counters match."""
-    return F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}++", "0"), r"[^\p{L}\p{M}0]++", "")
+    without_numbers = F.regexp_replace(F.lower(line), r"\p{N}++", "0")
+    return F.regexp_replace(without_numbers, r"[^\p{L}\p{M}0]++", "")
 
 
 def frequent_lines(
@@ -32,14 +33,7 @@ def frequent_lines(
     ``n_documents``. Counts are summed before every shuffle, so a hot host or line costs no more
     than others.
     """
-    documents = _identified(docs, host).select(*_DOCUMENT, _line_keys().alias("keys"))
-    documents = checkpoint(documents.withColumn("keys", F.array_distinct("keys")).distinct())
-    lines = documents.select("host", F.explode(F.array_compact("keys")).alias("line_key"))
-    counts = lines.groupBy("host", "line_key").agg(F.count("*").alias("n_documents"))
-    hosts = documents.groupBy("host").agg(F.count("*").alias("n_of_host"))
-    common = counts.where(F.col("n_documents") > max_documents)
-    common = lookup(common, hosts, ["host"], match_nulls=True)
-    return common.where(F.col("n_documents") > max_share * F.col("n_of_host")).drop("n_of_host")
+    return _frequent(_outlines(_identified(docs, host)), max_documents, max_share)
 
 
 def remove_frequent_lines(
@@ -55,21 +49,15 @@ def remove_frequent_lines(
     says that this share is below ``min_kept_share``. A count or share that just meets its limit
     passes.
 
-    Documents with a null host share one. Rows with the same id and text count as one document.
-    Lines without a letter or digit always stay. Null and empty texts are left as they are, with a
-    share of 1.
+    Documents with a null host share one. Rows with the same text count as one document, so a much
+    copied text is left for deduplication to keep once. Lines without a letter or digit always stay.
+    Null and empty texts are left as they are, with a share of 1.
     """
-    frequent = frequent_lines(docs, host, max_documents, max_share).select("line_key")
     rows = _identified(docs, host)
-    lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(
-        *_DOCUMENT,
-        "line_no",
-        (F.length("line") + 1).alias("n_characters"),
-        # A generator keeps the join from computing the key again in a filter of its own.
-        F.explode(F.array(_line_key(F.col("line")))).alias("line_key"),
-    )
-    losses = lookup(lines, broadcast_if_small(frequent), ["line_key"], "left_semi")
+    outlines = _outlines(rows)
+    frequent = broadcast_if_small(_frequent(outlines, max_documents, max_share).select("line_key"))
+    lines = outlines.select(*_DOCUMENT, F.posexplode("lines").alias("line_no", "line"))
+    losses = lookup(lines.select("*", "line.*"), frequent, ["line_key"], "left_semi")
     losses = losses.groupBy(*_DOCUMENT).agg(
         F.sort_array(F.collect_set(F.struct("line_no", "n_characters"))).alias("lost")
     )
@@ -77,7 +65,7 @@ def remove_frequent_lines(
 
     is_whole = F.col("lost").isNull()
     n_lost = F.aggregate("lost.n_characters", F.lit(0), lambda so_far, each: so_far + each)
-    kept_share = F.when(is_whole, 1.0).otherwise(1 - n_lost / (F.length("text") + 1))
+    kept_share = F.when(is_whole, 1.0).otherwise(1 - n_lost / F.col("n_characters"))
     results = {
         "text": F.when(is_whole, F.col("text")).otherwise(_without_lines(F.col("lost.line_no"))),
         "n_lines_removed": F.when(is_whole, 0).otherwise(F.size("lost")).cast("bigint"),
@@ -91,18 +79,29 @@ def _identified(docs: DataFrame, host: str) -> DataFrame:
     return set_aside(
         docs,
         host=F.col(host).cast("string"),
-        doc_id=F.col("doc_id").cast("bigint"),
-        text_hash=F.xxhash64(text_of()),
+        digest=digest(text_of()),
+        n_characters=F.length(text_of()) + 1,
         text=F.col("text").cast("string"),
     )
 
 
-def _line_key(line: Column) -> Column:
-    return F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64("host", normalise_line(line)))
+def _outlines(rows: DataFrame) -> DataFrame:
+    """Every different document as the keys and lengths of its lines, line feeds included."""
+
+    def outline(line: Column) -> Column:
+        key = F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64("host", normalise_line(line)))
+        return F.struct(key.alias("line_key"), (F.length(line) + 1).alias("n_characters"))
+
+    lines = F.transform(F.split("text", "\n"), outline).alias("lines")
+    return checkpoint(rows.select(*_DOCUMENT, lines).distinct())
 
 
-def _line_keys() -> Column:
-    return F.transform(F.split("text", "\n"), _line_key)
+def _frequent(outlines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    keys = F.explode(F.array_distinct(F.array_compact("lines.line_key"))).alias("line_key")
+    counts = outlines.select("host", keys).groupBy("host", "line_key").count()
+    common = counts.where(F.col("count") > max_documents).withColumnRenamed("count", "n_documents")
+    common = lookup(common, outlines.groupBy("host").count(), ["host"], match_nulls=True)
+    return common.where(F.col("n_documents") > max_share * F.col("count")).drop("count")
 
 
 def _without_lines(numbers: Column) -> Column:

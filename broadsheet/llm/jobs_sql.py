@@ -31,14 +31,15 @@ repeats AS (
 lines AS (
     SELECT *, regexp_replace(
         regexp_replace(lower(line), '\pN+', '0', 'g'), '[^\pL\pM0]+', '', 'g') AS normalised
-    FROM (SELECT doc_id, source, n_of_host, unnest(string_split(text, chr(10))) AS line FROM docs)),
+    FROM (SELECT doc_id, source, n_of_host, md5(text) AS digest,
+                 unnest(string_split(text, chr(10))) AS line FROM docs)),
 duplicates AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY doc_id),
 losses AS (
     SELECT doc_id, count(*) AS n, sum(length(line) + 1) AS n_characters
     FROM (FROM lines WHERE regexp_matches(line, '[\pL\pN]')
-          QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, normalised)
+          QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, normalised)
                   > greatest(5, 0.001 * n_of_host))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words,

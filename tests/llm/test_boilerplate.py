@@ -27,10 +27,12 @@ def test_lines_go_where_their_own_host_repeats_them(frame):
 
 
 def test_a_document_counts_once_however_often_it_or_its_line_comes(frame):
-    rows = [(1, "menu\nmenu\nmenu\nx", None)] * 4 + [(2, "menu\nabcd", None)]
+    ids = [1, 1, 3, None]
+    rows = [(key, "menu\nmenu\nmenu\nx", None) for key in ids] + [(2, "menu\nabcd", None)]
     docs = frame(SOURCED, rows)
     assert frequent_lines(docs, max_documents=2).isEmpty()
-    expected = [(1, "x", None, 3, 2 / 17, True)] * 4 + [(2, "abcd", None, 1, 0.5, False)]
+    expected = [(key, "x", None, 3, 2 / 17, True) for key in ids]
+    expected.append((2, "abcd", None, 1, 0.5, False))
     assert_same_rows(remove_frequent_lines(docs, max_documents=1), expected)
 
 

@@ -37,7 +37,7 @@ def test_a_document_counts_once_however_often_it_or_its_line_comes(frame):
 
 
 def test_a_large_host_needs_a_share_of_its_documents(frame):
-    rows = [(number, "rare" if number < 10 else "common", "a") for number in range(100)]
+    rows = [(n, f"rare {n}" if n < 10 else f"common {n}", "a") for n in range(100)]
     found = frequent_lines(frame(SOURCED, rows), max_share=0.1)
     assert_same_rows(found.select("host", "n_documents"), [("a", 90)])
 

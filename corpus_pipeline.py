@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.corpus import read_corpus_table
+from broadsheet.llm.corpus import on_all_cores, read_corpus_table
 from broadsheet.llm.curriculum import Curriculum
 from broadsheet.llm.decontamination import Benchmark
 from broadsheet.llm.jaccard_join import JaccardJoin
@@ -77,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage is written as Parquet, under its name in ``output_dir`` or else in the shared folder,
     and read back for the next. The last table's files follow each other in training order.
     """
-    output, docs = Output(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    output = Output(spark, output_dir)
+    docs = on_all_cores(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = output.publish(name, stage(spark, docs, sf_dir))
     return docs

@@ -23,16 +23,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def materialize_together(
+def side_by_side(
     spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Build and store independent results at the same time, under the caller's job group."""
-
-    def run(name: str) -> DataFrame:
-        return materialize(builders[name]())
-
+    """Run independent pieces of work at the same time, under the caller's job group."""
     with ThreadPoolExecutor(len(builders)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), name) for name in builders]
+        running = [pool.submit(inheritable_thread_target(spark)(run)) for run in builders.values()]
     return {name: done.result() for name, done in zip(builders, running, strict=True)}
 
 

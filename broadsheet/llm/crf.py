@@ -71,7 +71,7 @@ class Lattice:
         self._after = self._messages(bounds[chain + 1] - 1 - step, self._moves.T.copy())
 
         self.marginals = self._before * self._potentials * self._after
-        self._totals = self.marginals @ self._ones[0]
+        self._totals = np.einsum("ij->i", self.marginals)
         self.marginals /= self._totals[:, None]
 
     def _messages(self, order: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -88,10 +88,10 @@ class Lattice:
     def expectations(self) -> tuple[float, np.ndarray]:
         """The log of the summed weight of all labellings, and the expected transition counts."""
         forward = self._before * self._potentials
-        scales = forward @ self._ones[0]
+        scales = np.einsum("ij->i", forward)
         later = _later_positions(self._lengths)
         ahead = (self._potentials * self._after / self._totals[:, None])[later]
-        counts = self._moves * ((forward / scales[:, None])[later - 1].T @ ahead)
+        counts = self._moves * np.einsum("ni,nj", (forward / scales[:, None])[later - 1], ahead)
         return np.log(scales).sum() + self._tops.sum(), counts
 
 
@@ -122,7 +122,7 @@ def fit_crf(
         surplus = lattice.marginals
         surplus[positions, labels] -= 1
         slope = np.hstack([seen.feature_sums(surplus, len(used)), expected_moves - moves])
-        return loss + penalty * flat.dot(flat) / 2, slope.ravel() + penalty * flat
+        return loss + penalty * _inner(flat, flat) / 2, slope.ravel() + penalty * flat
 
     best = minimise(cost, np.zeros(n_labels * (len(used) + n_labels)), max_steps)
     weights = np.zeros((n_labels, n_features), dtype=np.float32)
@@ -138,25 +138,30 @@ def minimise(
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
         step = -_times_inverse_curvature(slope, history)
-        if -step.dot(slope) <= 1e-7 * max(1.0, abs(value)):
+        if -_inner(step, slope) <= 1e-7 * max(1.0, abs(value)):
             break
-        while (trial := cost(point + step))[0] > value + 1e-4 * step.dot(slope):
+        while (trial := cost(point + step))[0] > value + 1e-4 * _inner(step, slope):
             step /= 2
-        if step.dot(trial[1] - slope) > 0:
+        if _inner(step, trial[1] - slope) > 0:
             history.append((step, trial[1] - slope))
         point, (value, slope) = point + step, trial
     return point
 
 
+def _inner(left: np.ndarray, right: np.ndarray) -> float:
+    """A dot product without BLAS, whose threads stall on a busy machine and reorder the sum."""
+    return np.einsum("i,i", left, right)
+
+
 def _times_inverse_curvature(slope: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return slope / max(1.0, np.linalg.norm(slope))
+        return slope / max(1.0, _inner(slope, slope) ** 0.5)
     direction, shares = slope.copy(), []
     for step, change in reversed(history):
-        shares.append(step.dot(direction) / step.dot(change))
+        shares.append(_inner(step, direction) / _inner(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step.dot(change) / change.dot(change)
+    direction *= _inner(step, change) / _inner(change, change)
     for (step, change), share in zip(history, reversed(shares), strict=True):
-        direction += (share - change.dot(direction) / step.dot(change)) * step
+        direction += (share - _inner(change, direction) / _inner(step, change)) * step
     return direction

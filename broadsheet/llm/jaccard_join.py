@@ -78,11 +78,12 @@ class JaccardJoin:
         )
         self._sets = checkpoint(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    def groups(self) -> DataFrame:
+    def groups(self, count_links: bool = False) -> DataFrame:
         """The documents with ``n_shingles``, ``copy_of`` and ``component_id``.
 
         ``copy_of`` is the smallest id with the same text and ``component_id`` the smallest that
         links lead to. Both include the document itself, and are null if all those ids are.
+        ``count_links`` adds each row's ``n_links``, which costs as much as ``links`` does.
         """
         rows = lookup(self._identified(), self._components(), ["digest"], "left")
         own_id = F.when(F.col("size") == 0, F.col("doc_id"))
@@ -91,6 +92,9 @@ class JaccardJoin:
             "component_id": own_id.otherwise(F.col("keeper.first_id")),
             "copy_of": own_id.otherwise(F.col("first_id")),
         }
+        if count_links:
+            rows = lookup(rows, self._link_counts(), ["digest"], "left")
+            results["n_links"] = F.col("n_links")
         return put_back(rows.withColumns(results), self._docs, *results)
 
     def one_per_group(self) -> DataFrame:
@@ -109,14 +113,27 @@ class JaccardJoin:
         A text goes by its ``copy_of``. A group of n near copies has up to n² links, so prefer
         ``groups`` where the links themselves are not needed.
         """
-        everyone = {"probes": F.lit(True), "n_probes": F.col("n_listed")}
-        links = self._verify(_candidates(_contested(self._postings()).withColumns(everyone)))
-        ids = lookup(self._sets.select("digest", "node"), self._texts, ["digest"]).drop("digest")
-        links = lookup(links, ids, ["node"])
-        links = lookup(links, _other(ids), ["other_node"])
+        links = _with_both(self._all_links(), self._by_node("first_id"))
         ends = F.array_sort(F.array("first_id", "other_first_id"))
         return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
+    def _all_links(self) -> DataFrame:
+        everyone = {"probes": F.lit(True), "n_probes": F.col("n_listed")}
+        return self._verify(_candidates(_contested(self._postings()).withColumns(everyone)))
+
+    def _by_node(self, *columns: str) -> DataFrame:
+        nodes = self._sets.select("digest", "node", "size")
+        return lookup(nodes, self._texts, ["digest"]).select("node", *columns)
+
+    def _link_counts(self) -> DataFrame:
+        """Per digest, how many other rows a row with that text links with."""
+        links = _with_both(self._all_links(), self._by_node("n_copies"))
+        ends = F.stack(F.lit(2), "node", "other_n_copies", "other_node", "n_copies")
+        partners = links.select(ends.alias("node", "n")).groupBy("node").agg(F.sum("n").alias("n"))
+        texts = lookup(self._by_node("digest", "size", "n_copies"), partners, ["node"], "left")
+        n_links = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("n")).otherwise(0)
+        return texts.select("digest", n_links.alias("n_links"))
+
     def _identified(self) -> DataFrame:
         doc_id = F.col("doc_id").cast("bigint")
         return set_aside(self._docs, doc_id=doc_id, digest=digest(text_of()))
@@ -179,7 +196,7 @@ class JaccardJoin:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates that pass the other orders' filters and then the exact comparison."""
         sets = self._sets.where(F.size("shared") > 0).drop("digest")
-        pairs = lookup(lookup(candidates, _other(sets), ["other_node"]), sets, ["node"])
+        pairs = _with_both(candidates, sets)
         passes = F.lit(True)
         for prefix in self._prefixes:
             passes &= F.arrays_overlap(prefix, f"other_{prefix}")
@@ -193,8 +210,10 @@ class JaccardJoin:
         return pairs.where(is_link).select(*candidates.columns, similarity)
 
 
-def _other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the facts of each pair's ``node`` and, with names to match, of its ``other_node``."""
+    others = facts.toDF(*[f"other_{name}" for name in facts.columns])
+    return lookup(lookup(pairs, others, ["other_node"]), facts, ["node"])
 
 
 def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:

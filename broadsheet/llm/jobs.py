@@ -145,11 +145,15 @@ def near_duplicate_groups(
     data_dir: str,
     min_similarity: float = jaccard_join.MIN_SIMILARITY,
     shingle_words: int = jaccard_join.SHINGLE_WORDS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group the documents that chains of similar shingle sets connect."""
+    """Group the documents that chains of similar shingle sets connect.
+
+    ``count_links`` also counts each one's links, for which all pairs of near copies are compared.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    groups = jaccard_join.JaccardJoin(docs, min_similarity, shingle_words).groups()
-    return groups.select("doc_id", "n_shingles", "component_id", "copy_of")
+    join = jaccard_join.JaccardJoin(docs.select("doc_id", "text"), min_similarity, shingle_words)
+    return join.groups(count_links).drop("text")
 
 
 def toxicity_scores(

@@ -83,10 +83,11 @@ def id_rank(doc_id: Column | str) -> Column:
 
 
 def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Each different text's ``digest`` and lowest id, ``first_id``; and their size in bytes."""
+    """Each different text's ``digest``, ``first_id`` and ``n_copies``; and their size in bytes."""
     texts = checkpoint(
         docs.groupBy(digest(text_of()).alias("digest")).agg(
             F.min(F.col("doc_id").cast("bigint")).alias("first_id"),
+            F.count("*").alias("n_copies"),
             F.max(F.octet_length(text_of())).alias("n_bytes"),
         )
     )

@@ -8,6 +8,7 @@ can still switch language in mid-sentence.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.frames import collect_small
-from broadsheet.functions.hashing import seeded_hash
+from broadsheet.functions.hashing import seeded_hash, seeded_uniform
 from broadsheet.llm.crf import Crf, Observations, fit_crf
 from broadsheet.llm.rows import (
     BLOCK_BYTES,
     as_bytes,
+    checkpoint,
     lists_of,
     per_text,
     records,
@@ -28,23 +30,25 @@ from broadsheet.llm.rows import (
     with_fields,
 )
 from broadsheet.llm.words import hash_pairs, letter_words, members, spaced_words, split_letters
-from broadsheet.operators.relational import top_k
+from broadsheet.operators.relational import lookup
 from broadsheet.schemas import DEFAULT_SEED
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MAX_EXCERPTS = 3_000
 EXCERPT_CHARACTERS = 200
-LEXICON_WORDS = 1_000
+MIN_WORD_SHARE = 1e-5
 
 _N_FEATURES = 2**17
 _NGRAM_LENGTHS = (1, 2, 3)
 _AFFIX_LENGTHS = (1, 2, 3, 4)
 _EXCERPTS_PER_CHAIN = 3
+# Rarer words stay out of a lexicon, or in a small corpus it would know every word of the excerpts.
+_MIN_WORD_COUNT = 3
 
 
 class Lexicon(NamedTuple):
-    """Word hashes in ascending order, each with a feature for a language and a band of ranks."""
+    """Word hashes in ascending order, each with a feature for a language and a frequency band."""
 
     words: np.ndarray
     features: np.ndarray
@@ -69,24 +73,25 @@ class LanguageModel(NamedTuple):
         docs: DataFrame,
         max_excerpts: int = MAX_EXCERPTS,
         excerpt_characters: int = EXCERPT_CHARACTERS,
-        lexicon_words: int = LEXICON_WORDS,
+        min_word_share: float = MIN_WORD_SHARE,
         seed: int = DEFAULT_SEED,
     ) -> LanguageModel:
         """Learn from the documents that have a ``lang`` and a letter in their ``text``.
 
-        A language's lexicon holds its ``lexicon_words`` most frequent words, counted over all
-        those texts. The weights are fitted on at most ``max_excerpts`` excerpts, shared evenly
-        among the languages and spliced at random, so that the chains switch language. More than
-        ``MAX_LANGUAGES`` languages are refused. With none, every text is undetermined.
+        A language's lexicon holds the words that make up ``min_word_share`` of all its text, so
+        there are at most as many as the inverse of that share. The weights are fitted on at most
+        ``max_excerpts`` excerpts, shared about evenly among the languages and spliced at random, so
+        that the chains switch language. More than ``MAX_LANGUAGES`` languages are refused. With
+        none, every text is undetermined.
         """
         texts = docs.select(F.col("lang").cast("string"), text_of().alias("text"))
         texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        found = collect_small(texts.select("lang").distinct(), MAX_LANGUAGES, "languages")
-        languages = sorted(found["lang"].to_pylist()) or [UNDETERMINED]
-        lexicon = _count_lexicon(texts, languages, lexicon_words)
+        sizes = collect_small(texts.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+        languages = sorted(sizes["lang"].to_pylist()) or [UNDETERMINED]
+        lexicon = _count_lexicon(texts, languages, min_word_share)
 
-        n_each = max(1, max_excerpts // len(languages))
-        excerpts = _draw_excerpts(texts, n_each, excerpt_characters, seed)
+        sized = texts.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+        excerpts = _draw_excerpts(sized, max_excerpts, excerpt_characters, seed)
         words = letter_words(as_bytes(excerpts["text"]))
         spellings, kinds = words.vocabulary()
         chains = np.add.reduceat(words.counts, np.arange(0, len(excerpts), _EXCERPTS_PER_CHAIN))
@@ -108,27 +113,28 @@ class LanguageModel(NamedTuple):
         )
         # The lattice holds numbers for every word and language.
         block_bytes = 4 * BLOCK_BYTES // max(4, len(self.languages))
-        with_letters = F.when(text_of().rlike(r"\p{L}"), text_of())
-        return with_fields(docs, per_text(self._label, schema, block_bytes)(with_letters))
-
-    def _label(self, texts: list[bytes]) -> dict:
-        words = letter_words(texts)
-        spellings, kinds = words.vocabulary()
-        seen = Observations(words.counts, kinds, *_describe(spellings, self.lexicon))
-        marginals = self.crf.marginals(seen)
-        expected = np.column_stack([words.sum_by_text(column) for column in marginals.T])
-        shares = (expected / np.maximum(words.counts, 1)[:, None]).round(9)
-
-        names, labels = pa.array([*self.languages, UNDETERMINED]), marginals.argmax(axis=1)
-        keys = words.rows * len(names) + labels
-        bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
-        firsts, lasts = bounds[:-1], bounds[1:] - 1
-        spans = records(**words.locate(firsts, lasts), lang=names.take(labels[firsts]))
-        return {
-            "lang_pred": names.take(np.where(words.counts, shares.argmax(axis=1), len(names) - 1)),
-            "score": shares.max(axis=1),
-            "spans": lists_of(words.count_by_text(firsts), spans),
-        }
+        label = per_text(partial(_label, *self), schema, block_bytes)
+        return with_fields(docs, label(F.when(text_of().rlike(r"\p{L}"), text_of())))
+
+
+def _label(languages: list[str], lexicon: Lexicon, crf: Crf, texts: list[bytes]) -> dict:
+    words = letter_words(texts)
+    spellings, kinds = words.vocabulary()
+    seen = Observations(words.counts, kinds, *_describe(spellings, lexicon))
+    marginals = crf.marginals(seen)
+    expected = np.column_stack([words.sum_by_text(column) for column in marginals.T])
+    shares = (expected / np.maximum(words.counts, 1)[:, None]).round(9)
+
+    names, labels = pa.array([*languages, UNDETERMINED]), marginals.argmax(axis=1)
+    keys = words.rows * len(names) + labels
+    bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
+    spans = records(**words.locate(firsts, lasts), lang=names.take(labels[firsts]))
+    return {
+        "lang_pred": names.take(np.where(words.counts, shares.argmax(axis=1), len(names) - 1)),
+        "score": shares.max(axis=1),
+        "spans": lists_of(words.count_by_text(firsts), spans),
+    }
 
 
 def _numbers(names: pa.ChunkedArray, languages: Sequence[str]) -> np.ndarray:
@@ -136,25 +142,32 @@ def _numbers(names: pa.ChunkedArray, languages: Sequence[str]) -> np.ndarray:
     return np.array([numbers[name] for name in names.to_pylist()], dtype=np.int64)
 
 
-def _count_lexicon(texts: DataFrame, languages: Sequence[str], n_words: int) -> Lexicon:
+def _count_lexicon(texts: DataFrame, languages: Sequence[str], min_share: float) -> Lexicon:
     words = texts.select("lang", F.explode(split_letters("text")).alias("word"))
-    counts = words.groupBy("lang", "word").count().where(F.col("count") > 1)
-    entries = top_k(counts, ["lang"], [F.desc("count"), "word"], n_words).toArrow()
+    counts = checkpoint(words.groupBy("lang", "word").count())
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    shares = lookup(counts.where(F.col("count") >= _MIN_WORD_COUNT), F.broadcast(totals), ["lang"])
+    shares = shares.select("lang", "word", (F.col("count") / F.col("total")).alias("share"))
+    entries = shares.where(F.col("share") >= min_share).toArrow()
     hashes = spaced_words(as_bytes(entries["word"])).hashes
-    bands = np.log10(entries["rank"].to_numpy()).astype(np.int64)
+    bands = (-np.log10(entries["share"].to_numpy())).astype(np.int64)
     features = hash_pairs(_numbers(entries["lang"], languages).astype(np.uint64), ~bands)
     order = np.lexsort((features, hashes))
     return Lexicon(hashes[order], features[order])
 
 
-def _draw_excerpts(texts: DataFrame, n_each: int, n_characters: int, seed: int) -> pa.Table:
-    """From ``n_each`` texts of every language, a piece at a random place; all in random order."""
-    draw = seeded_hash(seed, "excerpt", "text", "lang")
-    start = F.pmod(draw, F.greatest(F.length("text") - n_characters + 1, F.lit(1))) + 1
+def _draw_excerpts(texts: DataFrame, n_excerpts: int, n_characters: int, seed: int) -> pa.Table:
+    """Pieces from random places of random texts, in random order.
+
+    A text's chance falls with the ``count`` of its language's texts, which evens the languages out.
+    """
+    draw = seeded_uniform(seed, "excerpt", "text", "lang") * F.col("count")
+    n_starts = F.greatest(F.length("text") - n_characters + 1, F.lit(1))
+    start = F.pmod(seeded_hash(seed, "excerpt start", "text"), n_starts) + 1
     piece = F.col("text").substr(start.cast("int"), F.lit(n_characters))
     pieces = texts.select("lang", draw.alias("draw"), piece.alias("text")).distinct()
-    excerpts = top_k(pieces, ["lang"], ["draw"], n_each)
-    return excerpts.withColumn("draw", F.xxhash64("draw")).toArrow().sort_by("draw")
+    drawn = pieces.orderBy("draw").limit(n_excerpts)
+    return drawn.withColumn("draw", F.xxhash64("draw")).toArrow().sort_by("draw")
 
 
 def _describe(spellings: list[bytes], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:

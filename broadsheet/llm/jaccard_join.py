@@ -3,7 +3,8 @@
 Put all shingles in any one order. Two sets that are similar enough must then share a shingle among
 the first few of each, their prefixes. The rarest-first order gives the shortest lists of texts per
 prefix shingle, so it proposes the candidates. A candidate must also share a prefix shingle under
-each of the other orders, and only then are the two sets intersected (Rong et al., 2013).
+each of the other orders, commonest first and then random ones, and only then are the two sets
+intersected (Rong et al., 2013).
 
 Equal texts are one node throughout, and shingles of a single text are only counted.
 """
@@ -68,13 +69,13 @@ class JaccardJoin:
         self._threshold = Fraction(min_similarity).limit_denominator(10**6)
         self._prefixes = [f"prefix_{order}" for order in range(1, n_orders)]
         self._texts, n_bytes = distinct_texts(docs)
-        lists = ", ".join(f"{name} array<bigint>" for name in ["shared", *self._prefixes])
+        prefixes = "".join(f", {name} array<int>" for name in self._prefixes)
         sets = consult_corpus(
             docs.select(digest(text_of()).alias("digest"), text_of().alias("text")),
             n_bytes,
             partial(_ask, length=shingle_words, threshold=self._threshold, prefixes=self._prefixes),
             COUNT_AT_MOST,
-            f"digest binary, size bigint, {lists}",
+            f"digest binary, size bigint, shared array<bigint>{prefixes}",
         )
         self._sets = checkpoint(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -85,7 +86,8 @@ class JaccardJoin:
         links lead to. Both include the document itself, and are null if all those ids are.
         ``count_links`` adds each row's ``n_links``, which costs as much as ``links`` does.
         """
-        rows = lookup(self._identified(), self._components(), ["digest"], "left")
+        rows = set_aside(self._docs, doc_id=_doc_id(), digest=digest(text_of()))
+        rows = lookup(rows, self._components(), ["digest"], "left")
         own_id = F.when(F.col("size") == 0, F.col("doc_id"))
         results = {
             "n_shingles": F.col("size"),
@@ -99,7 +101,7 @@ class JaccardJoin:
 
     def one_per_group(self) -> DataFrame:
         """One row of every group, unchanged: that with the smallest id, ties going by content."""
-        rows = self._identified()
+        rows = set_aside(self._docs, doc_id=_doc_id(), digest=digest(text_of()))
         content = F.xxhash64(F.to_json(F.struct("*")))
         rows = lookup(rows, self._components(), ["digest"])
         is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
@@ -134,17 +136,13 @@ class JaccardJoin:
         n_links = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("n")).otherwise(0)
         return texts.select("digest", n_links.alias("n_links"))
 
-    def _identified(self) -> DataFrame:
-        doc_id = F.col("doc_id").cast("bigint")
-        return set_aside(self._docs, doc_id=doc_id, digest=digest(text_of()))
-
     def _components(self) -> DataFrame:
         """Per digest: ``size``, ``first_id``, and the first text of its group as ``keeper``."""
         texts = self._sets.select("digest", "size", F.col("node").alias("group"))
         for merges in self._merge_rounds():
             texts = _regrouped(texts, merges)
         texts = checkpoint(lookup(texts, self._texts, ["digest"]))
-        first = F.min(F.struct(id_rank("first_id").alias("rank"), "digest", "first_id"))
+        first = F.min(F.struct(id_rank("first_id").alias("id_rank"), "digest", "first_id"))
         keepers = texts.groupBy("group").agg(first.alias("keeper"))
         return lookup(texts, keepers, ["group"]).drop("group")
 
@@ -169,6 +167,11 @@ class JaccardJoin:
             postings = _regrouped(waiting.select(*postings.columns), rounds[-1])
             n_probes *= _PROBE_GROWTH
 
+    def _linkable(self) -> DataFrame:
+        """The sets with enough shingles that other texts hold too, ``n_shared``, to link at all."""
+        sized = self._sets.withColumn("n_shared", F.size("shared").cast("bigint"))
+        return sized.where(F.col("n_shared") > 0)
+
     def _postings(self) -> DataFrame:
         """A row for each prefix shingle, or token, of each text under the rarest-first order.
 
@@ -177,10 +180,8 @@ class JaccardJoin:
         """
         over, under = self._threshold.numerator, self._threshold.denominator
         n_needed = F.expr(f"(size * {over} + {under - 1}) div {under}")
-        prefix = F.slice("shared", 1, (F.size("shared") - n_needed + 1).cast("int"))
-        sets = self._sets.where(F.size("shared") > 0).select(
-            "node", "size", F.size("shared").cast("bigint").alias("n_shared"), prefix.alias("token")
-        )
+        prefix = F.slice("shared", 1, (F.col("n_shared") - n_needed + 1).cast("int"))
+        sets = self._linkable().select("node", "size", "n_shared", prefix.alias("token"))
         # The first token's predecessor is the node, which equals that of no other text.
         before = F.slice(F.array_prepend("token", F.col("node")), 1, F.size("token"))
         placed = F.posexplode(F.arrays_zip("token", before.alias("before")))
@@ -193,14 +194,28 @@ class JaccardJoin:
             F.expr(f"(n_shared - pos) * {over + under} div {over} - size").alias("reach"),
         )
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that pass the other orders' filters and then the exact comparison."""
-        sets = self._sets.where(F.size("shared") > 0).drop("digest")
-        pairs = _with_both(candidates, sets)
-        passes = F.lit(True)
+    def _pass_other_orders(self, candidates: DataFrame) -> DataFrame:
+        """The pairs whose prefixes meet under every order, when cut to what both sizes demand."""
+        over, under = self._threshold.numerator, self._threshold.denominator
+        n_needed = F.expr(f"((size + other_size) * {over} + {over + under - 1}) div {over + under}")
+
+        def cut(side: str, prefix: str) -> Column:
+            return F.slice(side + prefix, 1, (F.col(f"{side}n_shared") - n_needed + 1).cast("int"))
+
+        facts = self._linkable().select("node", "size", "n_shared", *self._prefixes)
+        pairs = _with_both(candidates, facts)
         for prefix in self._prefixes:
-            passes &= F.arrays_overlap(prefix, f"other_{prefix}")
-        overlap = F.when(passes, F.size(F.array_intersect("shared", "other_shared")).cast("bigint"))
+            pairs = pairs.where(F.arrays_overlap(cut("", prefix), cut("other_", prefix)))
+        return pairs.select(*candidates.columns)
+
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that pass the other orders' filters and then the exact comparison.
+
+        Whole sets travel only for the pairs that their much shorter prefixes have let through.
+        """
+        sets = self._linkable().select("node", "size", "shared")
+        pairs = _with_both(self._pass_other_orders(candidates), sets)
+        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
         # A generator keeps Catalyst from repeating the intersection wherever its size is used.
         pairs = pairs.withColumn("n_both", F.explode(F.array(overlap)))
         n_both = F.col("n_both")
@@ -210,6 +225,10 @@ class JaccardJoin:
         return pairs.where(is_link).select(*candidates.columns, similarity)
 
 
+def _doc_id() -> Column:
+    return F.col("doc_id").cast("bigint")
+
+
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the facts of each pair's ``node`` and, with names to match, of its ``other_node``."""
     others = facts.toDF(*[f"other_{name}" for name in facts.columns])
@@ -223,7 +242,7 @@ def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _typicality() -> Column:
     """Highest for the text with the fewest shingles that are rarer than the token."""
-    return F.col("reach") / F.col("size") + 1e-9 * seeded_uniform(0, "tie", "node")
+    return F.col("reach") / F.col("size") + 1e-4 * seeded_uniform(0, "tie", "node")
 
 
 def _contested(postings: DataFrame) -> DataFrame:
@@ -308,8 +327,8 @@ def _ask(shard: pa.Table, length: int, threshold: Fraction, prefixes: list[str])
     """Ask in how many texts each shingle is, and order the sets by that.
 
     Every order begins with the shingles of a single text, which are left out. A text that has too
-    many of them to link with anything gets empty lists. The other orders rank by the binary
-    magnitude of the count, and within that each by a hash of its own.
+    many of them to link with anything gets empty lists. The other orders' prefixes keep half of
+    each hash, which can only let more pairs through.
     """
     words = spaced_words([text.lower() for text in as_bytes(shard["text"])])
     rows, shingles = _shingle_sets(words, length)
@@ -328,8 +347,9 @@ def _ask(shard: pa.Table, length: int, threshold: Fraction, prefixes: list[str])
         rarest_first = tokens[np.lexsort((tokens, counts, owners))]
         lists = {"shared": lists_of(n_shared, rarest_first.view(np.int64))}
         for seed, name in enumerate(prefixes):
-            ordered = tokens[np.lexsort((hash_pairs(tokens, seed), np.frexp(counts)[1], owners))]
-            lists[name] = lists_of(n_prefix, ordered[in_prefix].view(np.int64))
+            ranks = hash_pairs(tokens, seed) if seed else -counts
+            ordered = tokens[np.lexsort((~tokens, ranks, owners))]
+            lists[name] = lists_of(n_prefix, ordered[in_prefix].astype(np.int32))
         return {"digest": shard["digest"], "size": sizes, **lists}
 
     return Question(shingles, shingles, np.ones(len(shingles), dtype=np.int64), conclude)

@@ -1,13 +1,14 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from broadsheet.llm.jaccard_join import JaccardJoin
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, record_calls
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, lower_ascii, prose, words_of
 
 
@@ -31,6 +32,12 @@ def brute_force(texts, threshold, length):
     return [(number, len(sets[number]), root) for number, root in enumerate(roots)], links
 
 
+def patchwork(seed, n_sentences):
+    """A text made of eight sentences from a common stock."""
+    chosen = sorted(random.Random(seed).sample(range(n_sentences), 8))
+    return " ".join(prose(40, f"sentence {number}") for number in chosen)
+
+
 def families():
     """Near copies on both sides of the threshold, a drifting chain, and texts of few words."""
     texts = [edited(prose(60, seed % 4), seed % 5, seed) for seed in range(160)]
@@ -39,6 +46,7 @@ def families():
     ]
     texts += [prose(seed % 12 + 1, seed, vocabulary=2) for seed in range(80)]
     texts += [f"{prose(40, 'common')} {prose(seed % 16, seed)}" for seed in range(60)]
+    texts += [patchwork(seed, n_sentences=9) for seed in range(60)]
     random.Random(0).shuffle(texts)
     return texts + ODD_TEXTS + ODD_TEXTS + [edited(ODD_TEXTS[-1], 300, 1), texts[0].upper()]
 
@@ -48,7 +56,9 @@ def test_groups_and_links_are_those_of_all_pairs(frame, threshold, length, n_ord
     texts = families()
     join = JaccardJoin(frame(DOCUMENTS, enumerate(texts)), threshold, length, n_orders)
     groups, links = brute_force(texts, threshold, length)
-    assert_same_rows(join.groups().select("doc_id", "n_shingles", "component_id"), groups)
+    n_links = Counter(end for link in links for end in link[:2])
+    found = join.groups(count_links=True).drop("text", "copy_of")
+    assert_same_rows(found, [(*row, n_links[row[0]]) for row in groups])
     firsts = {texts.index(text) for text in texts}
     assert_same_rows(join.links(), [link for link in links if firsts >= set(link[:2])])
 
@@ -74,15 +84,17 @@ def test_null_and_repeated_ids(frame):
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(frame, monkeypatch):
-    verify, n_compared = JaccardJoin._verify, []
-
-    def counting(join, candidates):
-        n_compared.append(candidates.count())
-        return verify(join, candidates)
-
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    comparisons = record_calls(monkeypatch, JaccardJoin, "_verify")
     monkeypatch.setattr("broadsheet.llm.jaccard_join._PAIRS_PER_TILE", 256)
     n_copies, original = 3_000, prose(200, "hot")
     docs = frame(DOCUMENTS, [(seed, edited(original, 2, seed)) for seed in range(n_copies)])
     assert_same_rows(JaccardJoin(docs).groups().groupBy("component_id").count(), [(0, n_copies)])
-    assert sum(n_compared) < 20 * n_copies
+    assert sum(candidates.count() for _, candidates in comparisons) < 20 * n_copies
+
+
+def test_the_other_orders_spare_most_comparisons_among_patchwork_texts(frame, monkeypatch):
+    comparisons = record_calls(monkeypatch, JaccardJoin, "_verify")
+    join = JaccardJoin(frame(DOCUMENTS, [(seed, patchwork(seed, 300)) for seed in range(600)]))
+    assert join.links().isEmpty()
+    ((_, candidates),) = comparisons
+    assert 10 * join._pass_other_orders(candidates).count() < candidates.count() > 500

@@ -101,8 +101,9 @@ def _without_repeats(docs: DataFrame, window_words: int, first_length: int) -> D
         raise ValueError("Windows need at least one word.")
     texts, n_bytes = distinct_texts(docs)
     candidates = _candidates(whole_texts(docs), n_bytes, window_words, first_length)
-    cuts = _cuts(candidates, texts, window_words)
-    plans = checkpoint(lookup(texts, cuts, ["digest"], "left"))
+    holders = texts.select("digest", id_rank("first_id").alias("rank"))
+    plans = lookup(holders, _cuts(candidates, holders, window_words), ["digest"], "left")
+    plans = checkpoint(plans.withColumn("is_first_holder", F.lit(True)))
 
     rows = set_aside(
         docs,
@@ -110,8 +111,10 @@ def _without_repeats(docs: DataFrame, window_words: int, first_length: int) -> D
         original=F.col("text").cast("string"),
         digest=digest(text_of()),
     )
-    rows = lookup(rows, plans, ["digest"], "left").withColumn("n_words", count_words("original"))
-    is_copy = (F.col("rank") > id_rank("first_id")) & (F.col("n_words") >= window_words)
+    # Later copies of a text find no plan. Their ids spread them over the join.
+    rows = lookup(rows, plans, ["digest", "rank"], "left")
+    rows = rows.withColumn("n_words", count_words("original"))
+    is_copy = F.isnull("is_first_holder") & (F.col("n_words") >= window_words)
     is_untouched = ~is_copy & F.col("cuts").isNull()
     left = F.when(is_untouched, F.col("original")).when(is_copy, "")
     rows = rows.withColumn("text", left.otherwise(_cut(F.col("original"), F.col("cuts"))))
@@ -129,10 +132,9 @@ def _candidates(passages: DataFrame, n_bytes: int, window_words: int, first_leng
     return level
 
 
-def _cuts(level: Level, texts: DataFrame, window_words: int) -> DataFrame:
+def _cuts(level: Level, holders: DataFrame, window_words: int) -> DataFrame:
     """Per digest, the byte ranges that the text's first holder loses to earlier documents."""
-    ranks = texts.select("digest", id_rank("first_id").alias("rank"))
-    owned = lookup(level.passages, ranks, ["digest"])
+    owned = lookup(level.passages, holders, ["digest"])
     ask = partial(_ask_for_first_holders, length=window_words)
     lost = consult_corpus(owned, level.n_bytes, ask, SMALLEST, _PASSAGE)
     cut = F.struct("start", (F.col("start") + F.octet_length("text")).alias("end"))

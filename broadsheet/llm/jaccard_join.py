@@ -33,7 +33,7 @@ from broadsheet.llm.rows import (
     text_of,
 )
 from broadsheet.llm.shards import COUNT_AT_MOST, Question, consult_corpus
-from broadsheet.llm.words import Words, hash_pairs, members, spaced_words
+from broadsheet.llm.words import NOT_SPACE, Words, hash_pairs, members, spaced_words
 from broadsheet.operators.relational import lookup, top_k
 
 SHINGLE_WORDS = 5
@@ -101,13 +101,19 @@ class JaccardJoin:
 
     def one_per_group(self) -> DataFrame:
         """One row of every group, unchanged: that with the smallest id, ties going by content."""
-        rows = set_aside(self._docs, doc_id=_doc_id(), digest=digest(text_of()))
-        content = F.xxhash64(F.to_json(F.struct("*")))
-        rows = lookup(rows, self._components(), ["digest"])
-        is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-        is_keeper = is_first & (F.col("digest") == F.col("keeper.digest"))
-        kept = rows.where(is_keeper | (F.col("size") == 0))
-        return put_back(top_k(kept, ["doc_id", "digest"], [content], 1), self._docs)
+        rows = set_aside(
+            self._docs,
+            digest=digest(text_of()),
+            id_rank=id_rank(_doc_id()),
+            has_words=text_of().rlike(NOT_SPACE),
+        )
+        # With the id in the key, copies spread out, and one shuffle serves the window and the join.
+        key = ["digest", "id_rank"]
+        unrepeated = top_k(rows, key, [F.xxhash64(F.to_json(F.struct("*")))], 1)
+        keepers = self._components().where(F.col("digest") == F.col("keeper.digest"))
+        keepers = keepers.select("digest", "keeper.id_rank", F.lit(True).alias("is_keeper"))
+        kept = unrepeated.join(keepers, key, "left").where(F.col("is_keeper") | ~F.col("has_words"))
+        return put_back(kept, self._docs)
 
     def links(self) -> DataFrame:
         """Every link between different texts: ``left_id``, ``right_id`` and ``similarity``.

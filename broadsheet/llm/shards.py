@@ -34,15 +34,16 @@ _MAX_UNFOLDED = 2**21
 
 
 class Reduction(NamedTuple):
-    """How values are totalled, and how many bits tell the keys of one bucket apart."""
+    """How values are totalled, and the types in which a shard sends its tags and subtotals."""
 
     combine: np.ufunc
     tag_type: type
+    subtotal_type: type
 
 
 # Short tags now and then pool two keys, which can only overstate a count.
-COUNT_AT_MOST = Reduction(np.add, np.uint32)
-SMALLEST = Reduction(np.minimum, np.uint64)
+COUNT_AT_MOST = Reduction(np.add, np.uint32, np.uint32)
+SMALLEST = Reduction(np.minimum, np.uint64, np.int64)
 
 
 class Question(NamedTuple):
@@ -82,7 +83,7 @@ def consult_corpus(
             "shard": pa.repeat(shard["shard"][0], len(buckets)),
             "bucket": buckets,
             "tags": _pack(question.tags[examples].astype(reduction.tag_type), counts),
-            "values": _pack(subtotals.astype(np.int64), counts),
+            "values": _pack(subtotals.astype(reduction.subtotal_type), counts),
         }
         return pa.table(packets)
 
@@ -97,6 +98,7 @@ def consult_corpus(
         .applyInArrow(send, "shard bigint, bucket bigint, tags binary, values binary")
         .repartition("bucket")
         .withColumn("turn", F.explode(F.array(2 * F.col("bucket"), 2 * F.col("bucket") + 1)))
+        .withColumn("values", F.when(F.col("turn") % 2 == 0, F.col("values")))
         .sortWithinPartitions("turn")
         .mapInArrow(
             lambda batches: _reply(batches, reduction), "shard bigint, bucket bigint, totals binary"
@@ -142,7 +144,7 @@ def _total(pieces: Iterable[pa.RecordBatch], reduction: Reduction) -> tuple[np.n
     parts, n_unfolded = [], 0
     for packets in pieces:
         tags = _unpack(packets["tags"], reduction.tag_type)
-        parts.append((tags, _unpack(packets["values"], np.int64)))
+        parts.append((tags, _unpack(packets["values"], reduction.subtotal_type)))
         n_unfolded += len(tags)
         if n_unfolded > _MAX_UNFOLDED:
             parts, n_unfolded = [fold(parts)], 0
@@ -157,7 +159,7 @@ def _fold(
     ordered, is_first = keys[order], np.ones(len(keys), dtype=bool)
     is_first[1:] = ordered[1:] != ordered[:-1]
     firsts = np.flatnonzero(is_first)
-    return order[firsts], reduction.combine.reduceat(values[order], firsts)
+    return order[firsts], reduction.combine.reduceat(values[order], firsts, dtype=np.int64)
 
 
 def _pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:

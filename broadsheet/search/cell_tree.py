@@ -19,9 +19,14 @@ _EQUAL_LENGTHS = 1e-6
 Visits = tuple[np.ndarray, np.ndarray]
 
 
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's length, also where its squares would be too small or too large to hold."""
+    return np.hypot.reduce(vectors, axis=1, initial=0.0)
+
+
 def to_points(vectors: np.ndarray) -> np.ndarray:
     """Each vector as its unit direction followed by its length."""
-    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0)
+    lengths = lengths_of(vectors)[:, None]
     return np.hstack([vectors / np.where(lengths > 0, lengths, 1.0), lengths])
 
 

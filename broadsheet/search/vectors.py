@@ -4,7 +4,9 @@ Candidates that fit one shard are scored directly. Larger sets are dealt into ce
 vectors and searched in two passes. The first visits each query's most promising cell, which gives
 a score that its k-th best match must reach. The second visits only cells whose bounding box allows
 that score. With the few dimensions of latent factors that is a handful of cells however many there
-are; with hundreds of dimensions boxes prune little, and the cost approaches that of a full scan.
+are. Within a task the candidates come longest first, and a query stops where they are too short for
+it (Teflioudi et al., 2015). With a hundred dimensions neither bound prunes much, and the cost
+approaches that of a full scan.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from broadsheet.functions.hashing import seeded_uniform
 from broadsheet.functions.numeric import is_nonzero, unit_vector
 from broadsheet.operators.relational import lookup, top_k
 from broadsheet.schemas import DEFAULT_SEED
-from broadsheet.search.cell_tree import CellBounds, CellTree, Visits, to_points
+from broadsheet.search.cell_tree import CellBounds, CellTree, Visits, lengths_of, to_points
 from broadsheet.search.tiles import (
     DEFAULT_TILING,
     SCORES_PER_CHUNK,
@@ -40,6 +42,7 @@ from broadsheet.search.tiles import (
     best_matches,
     leading_scores,
     may_reach,
+    places_in_runs,
     rank_matches,
     without_self,
 )
@@ -50,6 +53,8 @@ _MAX_AXES_FOR_SMALL_CELLS = 12
 # Limits cells times dimensions, and with it the size of the sample, the tree and its boxes.
 _MAX_TREE_VALUES = 2**19
 _ROUTING_VALUES_PER_CHUNK = 2**23
+# A band takes all vectors with this share of its greatest length, and never very few.
+_BAND_LENGTH_SHARE, _FIRST_BAND_ROWS = 0.8, 256
 
 # Decides which cells some queries visit, given their points and their rows.
 Router = Callable[[np.ndarray, pa.RecordBatch], Visits]
@@ -137,16 +142,53 @@ def _vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["vector"], len(rows["vector"][0]))
 
 
+def _length_bands(
+    queries: np.ndarray, candidates: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ever larger bands of ever shorter candidates, and the most that each query can score there.
+
+    Wide vectors fall so far short of the product of their lengths that they stay in one band.
+    """
+    if candidates.shape[1] >= _MAX_AXES_FOR_SMALL_CELLS:
+        yield np.arange(len(candidates)), np.full(len(queries), np.inf)
+        return
+    query_lengths, lengths = lengths_of(queries), lengths_of(candidates)
+    waiting, min_rows = np.argsort(-lengths), _FIRST_BAND_ROWS
+    while len(waiting):
+        longest = lengths[waiting[0]]
+        n_alike = np.count_nonzero(lengths[waiting] >= _BAND_LENGTH_SHARE * longest)
+        band, waiting = np.split(waiting, [max(n_alike, min_rows)])
+        yield np.sort(band), query_lengths * longest
+        min_rows *= 2
+
+
+def _raise_floors(floors: np.ndarray, wanted: np.ndarray, hits: Hits) -> None:
+    """A query with as many hits as it wants has no use for a score below the last of those."""
+    queries, _, scores = hits
+    order = np.lexsort((-scores, queries))
+    lasts = order[places_in_runs(queries[order]) + 1 == wanted[queries[order]]]
+    np.maximum.at(floors, queries[lasts], scores[lasts])
+
+
 def _score_by_dot(asking: pa.Table, offered: pa.Table) -> Iterator[Hits]:
-    """Each query's leading candidates, as far as they can reach the query's ``floor``."""
-    queries, candidates = _vectors_of(asking), np.ascontiguousarray(_vectors_of(offered).T)
-    wanted, floors = asking["k"].to_numpy(), asking["floor"].to_numpy()
-    step = max(1, SCORES_PER_CHUNK // offered.num_rows)
-    for first in range(0, len(queries), step):
-        chunk = slice(first, first + step)
-        rows, columns, scores = leading_scores(queries[chunk] @ candidates, wanted[chunk].max())
-        useful = may_reach(scores, floors[first + rows])
-        yield first + rows[useful], columns[useful], scores[useful]
+    """Each query's leading candidates, as far as they can reach the query's ``floor``.
+
+    No dot product exceeds the product of the two lengths, which spares a query the short bands.
+    """
+    queries, candidates = _vectors_of(asking), _vectors_of(offered)
+    wanted, floors = asking["k"].to_numpy(), asking["floor"].to_numpy().copy()
+    for band, ceilings in _length_bands(queries, candidates):
+        unsettled = np.flatnonzero(may_reach(ceilings, floors))
+        members = np.ascontiguousarray(candidates[band].T)
+        step = max(1, SCORES_PER_CHUNK // len(band))
+        for first in range(0, len(unsettled), step):
+            chunk = unsettled[first : first + step]
+            rows, columns, scores = leading_scores(queries[chunk] @ members, wanted[chunk].max())
+            useful = may_reach(scores, floors[chunk[rows]])
+            hits = chunk[rows[useful]], band[columns[useful]], scores[useful]
+            if len(band) < len(candidates):
+                _raise_floors(floors, wanted, hits)
+            yield hits
 
 
 def _search_once_per_vector(

@@ -1,13 +1,16 @@
 """Top-k over dense vectors against brute force, with cells small enough for pruning to matter."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from broadsheet.frames import to_lists
 from broadsheet.plans.factorisation import approx_similar_readers
+from broadsheet.search import vectors as vector_search
 from broadsheet.search.cell_tree import CellBounds, CellTree, to_points
 from broadsheet.search.tiles import Tiling, leading_scores
 from broadsheet.search.vectors import Allowance, VectorIndex, nearest_by_cosine
-from tests.helpers import assert_same_rows, best
+from tests.helpers import assert_same_rows, best, record_calls
 from tests.sites import write_site
 
 SMALL_CELLS = Tiling(shard_rows=40, slice_rows=100, cell_rows=64)
@@ -110,6 +113,22 @@ def test_a_query_needs_few_of_many_cells(spread_of_lengths):
     assert len(visits) / 50 < 12
 
 
+@pytest.mark.parametrize(("sign", "max_share"), [(1, 0.4), (-1, 1.0)])
+def test_short_candidates_are_skipped_unless_they_can_rank(monkeypatch, sign, max_share):
+    scored = record_calls(monkeypatch, vector_search, "leading_scores")
+    queries, candidates = (
+        np.abs(list(crowded_vectors(n, seed=n, width=5).values())) for n in (90, 6_000)
+    )
+    queries, wanted = sign * queries, np.resize([1, 10, 10, 10, 300], len(queries))
+    asking = pa.table({"vector": to_lists(queries), "k": wanted, "floor": -np.inf * wanted})
+    hits = vector_search._score_by_dot(asking, pa.table({"vector": to_lists(candidates)}))
+    rows, columns, scores = map(np.concatenate, zip(*hits, strict=True))
+    for number, (query, k) in enumerate(zip(queries, wanted, strict=True)):
+        found = dict(zip(columns[rows == number].tolist(), scores[rows == number], strict=True))
+        assert_same_rows(best(found, k), best(dict(enumerate(candidates @ query)), k))
+    assert sum(matrix.size for matrix, _ in scored) <= max_share * len(queries) * len(candidates)
+
+
 def test_a_row_of_ties_keeps_only_its_first_columns():
     scores = np.zeros((1, 1000))
     scores[0, [0, 500]] = -np.inf, 1.0

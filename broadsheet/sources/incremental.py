@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +23,45 @@ from broadsheet.operators.relational import (
 from broadsheet.schemas import ddl
 from broadsheet.sources.output import BATCH_NOTE, Table, Version
 
+MAX_BATCHES = 16
+
 _SNAPSHOT_TAG = "snapshot"
+_MERGED_TAG = re.compile(r"merged-(?P<tier>\d+)-from-(?P<first>\d+)")
+
+
+class _Part(NamedTuple):
+    """A version with the rows of all versions from number ``first`` on, merged ``tier`` times."""
+
+    version: Version
+    tier: int
+    first: int
+
+    @classmethod
+    def of(cls, version: Version) -> _Part:
+        if merged := _MERGED_TAG.fullmatch(version.tag):
+            return cls(version, int(merged["tier"]), int(merged["first"]))
+        return cls(version, 0, version.number)
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches.
+
+    Every ``max_batches`` batches are merged into one part, as many such parts into a larger one,
+    and so on. Both the folders that a reader opens and the times that a row is rewritten thus grow
+    with the logarithm of the number of batches.
+    """
 
     keys: Sequence[str] = ()
 
-    def __init__(self, table: Table, fields: Mapping[str, str]) -> None:
+    def __init__(
+        self, table: Table, fields: Mapping[str, str], max_batches: int = MAX_BATCHES
+    ) -> None:
+        if max_batches < 2:
+            raise ValueError("It takes at least two batches to merge.")
         self.path = table.path
         self._table = table
         self._fields = fields
+        self._max_batches = max_batches
 
     def has(self, batch: str) -> bool:
         """Whether the batch of this name has been written in full."""
@@ -39,11 +70,30 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add one batch and return it as stored. A named batch is added only once."""
         stored = self._table.latest(batch) if batch else None
-        return self._rows_of([stored or self._save(rows, batch)])
+        stored = stored or self._save(rows, batch)
+        self._compact()
+        return self._rows_of([stored])
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._rows_of(list(self._table.versions()))
+        return self._rows_of([part.version for part in self._parts()])
+
+    def _parts(self) -> Iterator[_Part]:
+        """The versions that no later one has taken in, newest first."""
+        below = math.inf
+        for version in reversed(self._table.attempts()):
+            if version.number < below and self._table.is_finished(version):
+                part = _Part.of(version)
+                below = part.first
+                yield part
+
+    def _compact(self) -> None:
+        tier, newest = next(groupby(self._parts(), lambda part: part.tier))
+        parts = list(newest)
+        if len(parts) >= self._max_batches:
+            rows = self._rows_of([part.version for part in parts]).hint("rebalance")
+            self._save(rows, f"merged-{tier + 1}-from-{parts[-1].first}")
+            self._compact()
 
     def _save(self, rows: DataFrame, tag: str) -> Version:
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in self._fields.items()])
@@ -60,29 +110,26 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's rows replace earlier rows with the same key, nulls being equal.
 
-    It is stored as a snapshot plus the batches since. Reading lays the batches over the snapshot,
-    and every ``max_batches`` batches they are folded into a new snapshot.
+    Keys must be unique within a batch. The table is stored as a snapshot plus the batches since.
+    Reading lays the batches over the snapshot, and every ``max_batches`` batches they are folded
+    into a new snapshot.
     """
 
     def __init__(
-        self, table: Table, fields: Mapping[str, str], keys: Sequence[str], max_batches: int = 16
+        self,
+        table: Table,
+        fields: Mapping[str, str],
+        keys: Sequence[str],
+        max_batches: int = MAX_BATCHES,
     ) -> None:
-        super().__init__(table, fields)
+        super().__init__(table, fields, max_batches)
         self.keys = list(keys)
-        self._max_batches = max_batches
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys, unless it exists already."""
         if self._table.latest() is None:
             self._save(rows, _SNAPSHOT_TAG)
 
-    def write(self, rows: DataFrame, batch: str = "") -> DataFrame:
-        """Upsert one batch of rows with unique keys, and return it as stored."""
-        stored = super().write(rows, batch)
-        if len(self._layers()[1]) >= self._max_batches:
-            self._save(self.read(), _SNAPSHOT_TAG)
-        return stored
-
     def read(self) -> DataFrame:
         """The newest row of every key."""
         snapshot, batches = self._layers()
@@ -92,6 +139,10 @@ class UpsertTable(AppendTable):
         untouched = excluding(self._rows_of(snapshot), changes, self.keys, match_nulls=True)
         return untouched.unionByName(changes)
 
+    def _compact(self) -> None:
+        if len(self._layers()[1]) >= self._max_batches:
+            self._save(self.read(), _SNAPSHOT_TAG)
+
     def _layers(self) -> tuple[list[Version], list[Version]]:
         batches = []
         for version in self._table.versions():

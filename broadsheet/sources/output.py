@@ -48,8 +48,11 @@ class Table:
         self._folder = Folder(spark, path)
         self._known: list[Version] | None = None
 
-    def _attempts(self) -> list[Version]:
-        """Whoever has written is the one writer, and need not list the folder again."""
+    def attempts(self) -> list[Version]:
+        """All versions, oldest first, finished or not.
+
+        Whoever has written is the one writer, and need not list the folder again.
+        """
         if self._known is not None:
             return self._known
         names = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
@@ -59,10 +62,14 @@ class Table:
         name = f"v{number:08d}-{tag}" if tag else f"v{number:08d}"
         return Version(name, number, tag, f"{self._folder.path}/{name}")
 
+    def is_finished(self, version: Version) -> bool:
+        """Whether a version has been written in full."""
+        return self._folder.has(f"{version.name}/_SUCCESS")
+
     def versions(self, tag: str | None = None) -> Iterator[Version]:
         """The finished versions, newest first; only those with ``tag`` if one is given."""
-        for version in reversed(self._attempts()):
-            if tag in (None, version.tag) and self._folder.has(f"{version.name}/_SUCCESS"):
+        for version in reversed(self.attempts()):
+            if tag in (None, version.tag) and self.is_finished(version):
                 yield version
 
     def latest(self, tag: str | None = None) -> Version | None:
@@ -76,7 +83,7 @@ class Table:
 
     def save(self, writer: DataFrameWriter, tag: str = "", notes: Any = None) -> Version:
         """Run a configured writer into a new version, with optional JSON ``notes`` beside it."""
-        self._known = self._attempts()
+        self._known = self.attempts()
         version = self._version(self._known[-1].number + 1 if self._known else 1, tag)
         self._known.append(version)
         if notes is not None:

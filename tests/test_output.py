@@ -42,6 +42,38 @@ def test_a_named_batch_is_appended_once(frame, output):
     assert table.read().count() == 2
 
 
+def test_appended_batches_are_merged_in_tiers(frame, output):
+    rows, n_folders = [], []
+    for number in range(7):
+        table = AppendTable(output.table("log"), FIELDS, max_batches=2)
+        batch = [("a", number), (None, None)]
+        assert_same_rows(table.write(frame(SCHEMA, batch), f"batch-{number}"), batch)
+        rows += batch
+        stored = read_batches(output.table("log"))
+        assert_same_rows(stored, rows)
+        n_folders.append(len({file.rsplit("/", 1)[0] for file in stored.inputFiles()}))
+    assert n_folders == [1, 1, 2, 1, 2, 2, 3]
+    table.write(frame(SCHEMA, rows), "batch-0")
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_failed_merge_loses_and_repeats_nothing(frame, output, monkeypatch):
+    table, save = AppendTable(output.table("log"), FIELDS, max_batches=2), AppendTable._save
+
+    def fail_in_merge(self, rows, tag):
+        is_merge = tag.startswith("merged")
+        return save(self, rows.where(F.raise_error("stopped").isNull()) if is_merge else rows, tag)
+
+    table.write(frame(SCHEMA, [("a", 1)]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(AppendTable, "_save", fail_in_merge)
+        table.write(frame(SCHEMA, [("a", 2)]))
+    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
+    table.write(frame(SCHEMA, [("a", 3)]))
+    assert_same_rows(table.read(), [("a", 1), ("a", 2), ("a", 3)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_upserts_replace_by_key_before_and_after_folding(frame, output):
     table = UpsertTable(output.table("state"), FIELDS, ["key"], max_batches=3)
     expected = {"a": 0, None: 0, "untouched": 0}

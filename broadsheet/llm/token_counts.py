@@ -8,6 +8,7 @@ which node the rest would arrive, so every byte is read once and no piece is eve
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -27,7 +28,8 @@ _ROOT, _NOWHERE = 0, -1
 def read_vocabulary(path: str) -> list[bytes]:
     """The pieces of a vocabulary file; those that begin a word begin with a space.
 
-    It is a SentencePiece ``.model``, a ``.tiktoken`` rank file or a WordPiece ``.txt`` list.
+    It is a SentencePiece ``.model``, a ``.tiktoken`` rank file, a WordPiece ``.txt`` list, or the
+    ``.json`` file of a WordPiece or byte-level tokenizer.
     """
     file = Path(path)
     if file.suffix == ".model":
@@ -40,9 +42,27 @@ def read_vocabulary(path: str) -> list[bytes]:
     if file.suffix == ".tiktoken":
         return [base64.b64decode(piece) for piece in file.read_bytes().split()[::2]]
     if file.suffix == ".txt":
-        pieces = file.read_bytes().split()
-        return [piece[2:] if piece.startswith(b"##") else b" " + piece for piece in pieces]
-    raise ValueError(f"{path} is not a .model, .tiktoken or .txt vocabulary.")
+        return _from_word_pieces(file.read_bytes().split(), b"##")
+    if file.suffix == ".json":
+        return _from_tokenizer(json.loads(file.read_bytes()))
+    raise ValueError(f"{path} is not a .model, .tiktoken, .txt or .json vocabulary.")
+
+
+def _from_word_pieces(pieces: Iterable[bytes], mark: bytes) -> list[bytes]:
+    """Here ``mark`` stands before the pieces that do not begin a word."""
+    return [piece[len(mark) :] if piece.startswith(mark) else b" " + piece for piece in pieces]
+
+
+def _from_tokenizer(tokenizer: dict) -> list[bytes]:
+    model, decoder = tokenizer["model"], tokenizer.get("decoder") or {}
+    if mark := model.get("continuing_subword_prefix"):
+        return _from_word_pieces(map(str.encode, model["vocab"]), mark.encode())
+    if model.get("end_of_word_suffix") or decoder.get("type") != "ByteLevel":
+        raise ValueError("A .json vocabulary must be WordPiece, or byte-level without word ends.")
+    # Byte-level files spell a visible byte as itself, and the others in turn from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    stand_ins = dict(enumerate(hidden, 0x100))
+    return [piece.translate(stand_ins).encode("latin-1") for piece in model["vocab"]]
 
 
 class PieceCounter:

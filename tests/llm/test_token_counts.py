@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
 from broadsheet.llm import jobs
@@ -58,6 +59,26 @@ def test_a_corpus_under_a_published_vocabulary(spark, corpus, name):
     assert_same_rows(jobs.token_counts(spark, corpus, path), expected)
 
 
+def test_a_tokenizer_file_gives_the_pieces_of_its_plain_list(tmp_path):
+    pieces = ["[UNK]", "blå", "##bær", "#"]
+    listed, saved = tmp_path / "pieces.txt", tmp_path / "pieces.json"
+    listed.write_text("\n".join(pieces), encoding="utf-8")
+    model = WordPiece({piece: number for number, piece in enumerate(pieces)}, unk_token="[UNK]")
+    Tokenizer(model).save(str(saved))
+    assert read_vocabulary(str(saved)) == read_vocabulary(str(listed))
+
+
+def test_a_byte_level_file_gives_the_pieces_of_its_rank_file():
+    stem = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k"
+    ranked = read_vocabulary(f"{stem}.tiktoken")
+    assert set(read_vocabulary(f"{stem}.json")) == set(ranked)
+
+
+def test_a_vocabulary_that_marks_word_ends_is_refused():
+    with pytest.raises(ValueError, match="word ends"):
+        read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"))
+
+
 def test_an_unknown_kind_of_file_is_refused():
     with pytest.raises(ValueError, match="vocabulary"):
         read_vocabulary("merges.bin")

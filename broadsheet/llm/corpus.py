@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.functions.hashing import content_digest
+from broadsheet.operators.relational import union_all
 from broadsheet.sources.dataset import MissingInputError
+from broadsheet.sources.output import tag_of
+
+_FILE_FACTS = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +22,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
         raise MissingInputError(f"Input table {name} cannot be read from {path}.") from error
 
 
+def corpus_tag(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A tag that changes when a file with rows of these tables is added, rewritten or removed.
+
+    It is made of paths, sizes and times, so no text is read for it.
+    """
+    tables = (read_corpus_table(spark, data_dir, name).select(_FILE_FACTS) for name in names)
+    files = union_all(tables).distinct()
+    return tag_of(files.agg(content_digest(*files.columns)).first()[0])
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """A table as read from files, dealt out anew if they are too small to occupy the cores."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -6,17 +6,19 @@ columns, whatever other columns it has, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.corpus import on_all_cores, read_corpus_table
+from broadsheet.llm.corpus import corpus_tag, on_all_cores, read_corpus_table
 from broadsheet.llm.curriculum import Curriculum
 from broadsheet.llm.decontamination import Benchmark
 from broadsheet.llm.jaccard_join import JaccardJoin
 from broadsheet.llm.line_quality import LineQualityModel
 from broadsheet.llm.samples import training_labels
 from broadsheet.llm.substring_dedup import keep_first_occurrences
-from broadsheet.sources.output import Output
+from broadsheet.sources.output import Output, tag_of
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +78,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written as Parquet, under its name in ``output_dir`` or else in the shared folder,
     and read back for the next. The last table's files follow each other in training order.
+
+    Run again with the same ``output_dir``, it goes on after the last finished stage, unless the
+    input files or the names of the stages up to there have changed.
     """
     output = Output(spark, output_dir)
+    tag = corpus_tag(spark, sf_dir, "documents", "labels", "benchmark") if output_dir else ""
     docs = on_all_cores(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = output.publish(name, stage(spark, docs, sf_dir))
+        tag = tag_of(tag, name)
+        docs = output.table(name).reuse(tag, partial(stage, spark, docs, sf_dir))
     return docs

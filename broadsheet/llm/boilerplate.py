@@ -9,7 +9,6 @@ from broadsheet.llm.rows import checkpoint, digest, put_back, set_aside, text_of
 from broadsheet.operators.relational import broadcast_if_small, lookup
 
 MAX_DOCUMENTS = 5
-MAX_SHARE = 0.001
 MIN_KEPT_SHARE = 0.5
 
 _DOCUMENT = ["host", "digest"]
@@ -22,25 +21,21 @@ def normalise_line(line: Column) -> Column:
 
 
 def frequent_lines(
-    docs: DataFrame,
-    host: str = "source",
-    max_documents: int = MAX_DOCUMENTS,
-    max_share: float = MAX_SHARE,
+    docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS
 ) -> DataFrame:
-    """The lines that are in more than ``max_documents`` and ``max_share`` of a host's documents.
+    """The lines that are in more than ``max_documents`` of a host's documents, whatever its size.
 
     The columns are ``host``, the ``line_key`` that hashes host and normalised line, and
     ``n_documents``. Counts are summed before every shuffle, so a hot host or line costs no more
     than others.
     """
-    return _frequent(_outlines(_identified(docs, host)), max_documents, max_share)
+    return _frequent(_outlines(_identified(docs, host)), max_documents)
 
 
 def remove_frequent_lines(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = MAX_DOCUMENTS,
-    max_share: float = MAX_SHARE,
     min_kept_share: float = MIN_KEPT_SHARE,
 ) -> DataFrame:
     """Remove the ``frequent_lines`` from every whole ``text``, and judge what is left.
@@ -55,7 +50,7 @@ def remove_frequent_lines(
     """
     rows = _identified(docs, host)
     outlines = _outlines(rows)
-    frequent = broadcast_if_small(_frequent(outlines, max_documents, max_share).select("line_key"))
+    frequent = broadcast_if_small(_frequent(outlines, max_documents).select("line_key"))
     lines = outlines.select(*_DOCUMENT, F.posexplode("lines").alias("line_no", "line"))
     losses = lookup(lines.select("*", "line.*"), frequent, ["line_key"], "left_semi")
     losses = losses.groupBy(*_DOCUMENT).agg(
@@ -96,12 +91,10 @@ def _outlines(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.select(*_DOCUMENT, lines).distinct())
 
 
-def _frequent(outlines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent(outlines: DataFrame, max_documents: int) -> DataFrame:
     keys = F.explode(F.array_distinct(F.array_compact("lines.line_key"))).alias("line_key")
     counts = outlines.select("host", keys).groupBy("host", "line_key").count()
-    common = counts.where(F.col("count") > max_documents).withColumnRenamed("count", "n_documents")
-    common = lookup(common, outlines.groupBy("host").count(), ["host"], match_nulls=True)
-    return common.where(F.col("n_documents") > max_share * F.col("count")).drop("count")
+    return counts.where(F.col("count") > max_documents).withColumnRenamed("count", "n_documents")
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -80,14 +80,11 @@ def boilerplate_verdicts(
     spark: SparkSession,
     data_dir: str,
     max_documents: int = boilerplate.MAX_DOCUMENTS,
-    max_share: float = boilerplate.MAX_SHARE,
     min_kept_share: float = boilerplate.MIN_KEPT_SHARE,
 ) -> DataFrame:
     """Reject documents that are short, repetitive, or mostly lines that their source repeats."""
     measured = with_text_statistics(_documents(spark, data_dir))
-    judged = boilerplate.remove_frequent_lines(
-        measured, "source", max_documents, max_share, min_kept_share
-    )
+    judged = boilerplate.remove_frequent_lines(measured, "source", max_documents, min_kept_share)
     return judged.select(
         "doc_id",
         "n_words",

@@ -19,8 +19,7 @@ def _windows(table: str, key: str, length: int) -> str:
 
 BOILERPLATE_VERDICTS = rf"""
 WITH docs AS (
-    SELECT doc_id, source, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
-           count(*) OVER (PARTITION BY source) AS n_of_host
+    SELECT doc_id, source, coalesce(text, '') AS text, {_WORDS.format("text")} AS words
     FROM documents),
 windows AS ({_windows("docs", "doc_id", 3)}),
 repeats AS (
@@ -31,7 +30,7 @@ repeats AS (
 lines AS (
     SELECT *, regexp_replace(
         regexp_replace(lower(line), '\pN+', '0', 'g'), '[^\pL\pM0]+', '', 'g') AS normalised
-    FROM (SELECT doc_id, source, n_of_host, md5(text) AS digest,
+    FROM (SELECT doc_id, source, md5(text) AS digest,
                  unnest(string_split(text, chr(10))) AS line FROM docs)),
 duplicates AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n
@@ -39,8 +38,7 @@ duplicates AS (
 losses AS (
     SELECT doc_id, count(*) AS n, sum(length(line) + 1) AS n_characters
     FROM (FROM lines WHERE regexp_matches(line, '[\pL\pN]')
-          QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, normalised)
-                  > greatest(5, 0.001 * n_of_host))
+          QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, normalised) > 5)
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -1,5 +1,7 @@
 """Frequent lines and text statistics, on cases worked by hand."""
 
+from itertools import product
+
 from broadsheet.llm.boilerplate import frequent_lines, remove_frequent_lines
 from broadsheet.llm.text_statistics import with_text_statistics
 from tests.helpers import assert_same_rows
@@ -36,10 +38,21 @@ def test_a_document_counts_once_however_often_it_or_its_line_comes(frame):
     assert_same_rows(remove_frequent_lines(docs, max_documents=1), expected)
 
 
-def test_a_large_host_needs_a_share_of_its_documents(frame):
+def test_a_line_is_frequent_whatever_its_share_of_the_host(frame):
     rows = [(n, f"rare {n}" if n < 10 else f"common {n}", "a") for n in range(100)]
-    found = frequent_lines(frame(SOURCED, rows), max_share=0.1)
-    assert_same_rows(found.select("host", "n_documents"), [("a", 90)])
+    found = frequent_lines(frame(SOURCED, rows))
+    assert_same_rows(found.select("host", "n_documents"), [("a", 10), ("a", 90)])
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(frame):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    rows = [(n, f"{words[n]}\nshared by six", "a") for n in range(6)]
+    rows += [(n, f"{words[n]}\nshared by five", "a") for n in range(6, 11)]
+    expected = [(n, words[n], "a", 1, 5 / 19, True) for n in range(6)]
+    expected += [(*row, 0, 1.0, False) for row in rows[6:]]
+    for padding in ([], [(None, word, "a") for word in words]):
+        judged = remove_frequent_lines(frame(SOURCED, rows + padding))
+        assert_same_rows(judged.dropna(subset="doc_id"), expected)
 
 
 def test_text_statistics(frame):

@@ -1,6 +1,6 @@
 """URL filtering by hand-written rules and by a tree of path templates learned for each host.
 
-The tree grows one path segment at a time, for all hosts at once. Numbers and ids become
+The tree grows from fork to fork, to any depth and for all hosts at once. Numbers and ids become
 placeholders. Below a node, rare segments and those whose pages are no better or worse than their
 siblings' merge into one wildcard branch; the others merge with siblings of like purity. Templates
 whose labelled pages are nearly all bad are rejected, together with their unlabelled pages.
@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.rows import checkpoint, put_back, set_aside, text_of
-from broadsheet.operators.relational import lookup
+from broadsheet.llm.rows import checkpoint, digest, put_back, set_aside, text_of
+from broadsheet.operators.relational import lookup, ordered_list, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -23,6 +23,7 @@ _URL = r"://([^/?#]*+)([^?#]*+)"
 _ID = r"(?i)(?<![a-z0-9])(?=[a-f-]{0,40}[0-9])(?=[0-9-]{0,40}[a-f])[0-9a-f]{8}[0-9a-f-]*+(?![a-z])"
 _PURITY_BANDS = 5
 _NODE = ["host", "template"]
+_LEVEL = ["node_key", "step"]
 _COUNTS = ["n_paths", "n_labelled", "n_bad"]
 
 
@@ -38,15 +39,13 @@ class TreeSettings(NamedTuple):
     """How templates are grown and judged.
 
     A segment on fewer than ``min_support`` paths is variable. A branch differs from its siblings
-    if its share of bad pages lies ``min_z`` standard errors from theirs. Segments beyond
-    ``max_depth`` are one wildcard, ``**``. A template's share of bad pages is smoothed towards its
-    host's, and that towards the corpus's, as if by ``prior_pages`` more labels each. A template is
-    rejected from a smoothed share of ``min_purity``.
+    if its share of bad pages lies ``min_z`` standard errors from theirs. A template's share of bad
+    pages is smoothed towards its host's, and that towards the corpus's, as if by ``prior_pages``
+    more labels each. A template is rejected from a smoothed share of ``min_purity``.
     """
 
     min_support: int = 3
     min_z: float = 1.96
-    max_depth: int = 8
     prior_pages: float = 2.0
     min_purity: float = 0.8
 
@@ -91,7 +90,7 @@ def judge_urls(
     url = text_of("url")
     rows = set_aside(pages, host=url_host(url), path=url_path(url), is_bad=is_bad.cast("boolean"))
     ruling = fitting_rule(rules, F.col("host"), F.col("path"))
-    rows = rows.withColumns({"ruling": ruling, "shape": _shape(F.col("path"), settings.max_depth)})
+    rows = rows.withColumns({"ruling": ruling, "shape": _shape(F.col("path"))})
 
     label = F.coalesce(F.col("ruling.verdict") == BLOCK, "is_bad")
     vote = F.sum(2 * label.cast("int") - 1).alias("vote")
@@ -109,12 +108,10 @@ def judge_urls(
     return put_back(judged, pages, "host", "path", "rule", "verdict", "template", "purity")
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The non-empty segments of a path, with placeholders for ids and numbers."""
     marked = F.regexp_replace(F.regexp_replace(path, r"([*{\\])", r"\\$1"), _ID, "{id}")
-    segments = F.array_remove(F.split(F.regexp_replace(marked, "[0-9]++", "{n}"), "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, shortened).otherwise(segments)
+    return F.array_remove(F.split(F.regexp_replace(marked, "[0-9]++", "{n}"), "/"), "")
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -122,21 +119,47 @@ def _sums(prefix: str = "") -> list[Column]:
 
 
 def _grow_tree(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Give every host's shapes their ``template``, level by level."""
-    shapes = checkpoint(shapes.withColumn("template", F.lit("")))
-    for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        stepped = shapes.withColumn("segment", F.get("shape", depth))
-        names = _name_branches(stepped.dropna(subset="segment"), settings)
-        stepped = lookup(stepped, names, [*_NODE, "segment"], "left")
-        longer = stepped.withColumn("template", F.concat_ws("/", "template", "name"))
-        shapes = checkpoint(longer.select(*shapes.columns))
-    return shapes
+    """Give every host's shapes their ``template``. Only unfinished shapes enter the next pass."""
+    # Digests stand for shapes and nodes, so that a long path is not repeated for each segment.
+    shape_key, node_key = digest(F.concat_ws("/", "host", "shape")), digest(F.concat(*_NODE))
+    shapes = shapes.withColumns({"shape_key": shape_key, "template": F.lit(""), "depth": F.lit(0)})
+    is_finished, finished = F.col("depth") == F.size("shape"), []
+    while True:
+        shapes = checkpoint(shapes.withColumn("node_key", node_key))
+        finished.append(shapes.where(is_finished).select(*_NODE, "shape", *_COUNTS))
+        growing = shapes.where(~is_finished)
+        if growing.isEmpty():
+            return union_all(finished)
+        shapes = _grow_past_fork(growing, settings)
+
+
+def _grow_past_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template through the first level at which its node forks, or else to its end.
+
+    A node's shapes stay together down to that level, so all levels can be named at once. The
+    number of passes thus depends on the forks along a path and not on its length.
+    """
+    ahead = F.posexplode(F.slice("shape", F.col("depth") + 1, F.size("shape")))
+    stepped = shapes.select("shape_key", "node_key", *_COUNTS, ahead.alias("step", "segment"))
+    names = checkpoint(_name_branches(stepped, settings))
+    levels = names.groupBy(*_LEVEL).agg((F.min("name") != F.max("name")).alias("is_fork"))
+    forks = levels.where("is_fork").groupBy("node_key").agg(F.min("step").alias("fork"))
+    is_reached = F.col("fork").isNull() | (F.col("step") <= F.col("fork"))
+    reached = lookup(names, forks, ["node_key"], "left").where(is_reached)
+
+    named = lookup(stepped, reached, [*_LEVEL, "segment"])
+    gains = named.groupBy("shape_key").agg(ordered_list("name", "step").alias("names"))
+    longer = {
+        "template": F.concat_ws("/", "template", "names"),
+        "depth": F.col("depth") + F.size("names"),
+    }
+    return lookup(shapes, gains, ["shape_key"]).withColumns(longer).drop("names")
 
 
 def _name_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``name`` of the merged branch that each segment below each node belongs to."""
-    branches = stepped.groupBy(*_NODE, "segment").agg(*_sums())
-    branches = lookup(branches, branches.groupBy(*_NODE).agg(*_sums("node_")), _NODE)
+    """The ``name`` of the merged branch that each segment of each level belongs to."""
+    branches = stepped.groupBy(*_LEVEL, "segment").agg(*_sums())
+    branches = lookup(branches, branches.groupBy(*_LEVEL).agg(*_sums("node_")), _LEVEL)
 
     n_labelled, rate = F.col("n_labelled"), F.try_divide("node_n_bad", "node_n_labelled")
     variance = n_labelled * rate * (1 - rate) * (1 - F.try_divide(n_labelled, "node_n_labelled"))
@@ -151,8 +174,8 @@ def _name_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
         .when(F.col("band") < 0, "*")
         .otherwise(F.format_string("{%s..%s}", first, last))
     )
-    names = banded.groupBy(*_NODE, "band").agg(name.alias("name"))
-    return lookup(banded, names, [*_NODE, "band"]).select(*_NODE, "segment", "name")
+    names = banded.groupBy(*_LEVEL, "band").agg(name.alias("name"))
+    return lookup(banded, names, [*_LEVEL, "band"]).select(*_LEVEL, "segment", "name")
 
 
 def _with_purity(shapes: DataFrame, prior_pages: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV in two shapes: large folders with one layout, and small deliveries that each have their own.
+"""CSV in two shapes: large folders with one layout, and deliveries that each have their own.
 
 Spark's CSV reader takes one header for a whole folder, which suits the first shape. Deliveries are
 split into records and fields by regular expressions instead, so that every file is read by its own
@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
 from broadsheet.functions.numeric import finite
+from broadsheet.operators.relational import lookup, ordered_list
 from broadsheet.schemas import ddl
 from broadsheet.sources.dataset import MissingInputError
 from broadsheet.sources.folders import Folder
@@ -32,6 +33,8 @@ _BYTE_ORDER_MARK = r"^\uFEFF"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_STARTS = ("from_plain", "from_quoted")
 # Spark's casts alone would also accept spellings such as "1d" and "0x1p3".
 _NUMBER_SPELLINGS = {
     "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
@@ -92,11 +95,88 @@ def read_csv_folder(
     return text.select(*map(typed, fields))
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder of deliveries as file_name and file_text."""
-    Folder(spark, folder).refuse_hidden_files()
-    files = spark.read.text(folder, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("file_text"))
+def _follow_quotes(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Carry ``from_plain`` and ``from_quoted`` over from single pieces of text to all ``so_far``.
+
+    They say whether the text ends within quotes if it starts outside or within them. A piece
+    either keeps that state, flips it, or ends alike from both starts, which wipes out its past.
+    """
+    flips, n_flips = F.col("from_plain").cast("int"), F.col("n_flips")
+    ends_alike = F.col("from_plain") == F.col("from_quoted")
+    n_wiped = F.max(F.when(ends_alike, n_flips - flips)).over(so_far)
+    states = {
+        name: F.coalesce(n_flips - n_wiped, n_flips + start) % 2 == 1
+        for start, name in enumerate(_STARTS)
+    }
+    counted = pieces.withColumn("n_flips", F.sum(flips).over(so_far))
+    return counted.withColumns(states).drop("n_flips")
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's records, each with its line end and ``record_no``; the header is 0.
+
+    A split of a file may start within a quoted field. It is therefore followed from both possible
+    starts, and one summary row per split then settles which of them is true.
+    """
+    line, split = F.col("line"), ["file_path", "split_start"]
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        F.col("value").rlike(_ENDS_IN_QUOTES).alias("from_plain"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("from_quoted"),
+    )
+    in_split = Window.partitionBy(*split).orderBy("place")
+    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    n_ends = {f"n_{name}": F.count_if(~F.col(name) & ~line.isin("", "\r")) for name in _STARTS}
+    n_earlier_ends = {name: count.over(earlier) for name, count in n_ends.items()}
+    lines = materialize(_follow_quotes(lines, in_split).withColumns(n_earlier_ends))
+
+    def settled(prefix: str = "") -> Column:
+        plain, quoted = (F.col(prefix + name) for name in _STARTS)
+        return F.when(F.col("starts_quoted"), quoted).otherwise(plain)
+
+    summaries = lines.groupBy(*split, "file_size").agg(
+        *[F.max_by(name, "place").alias(name) for name in _STARTS],
+        *[count.alias(name) for name, count in n_ends.items()],
+        F.sum(F.octet_length(line) + 1).alias("n_bytes"),
+        F.max("place").alias("last_place"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("split_start")
+    # The reader drops line feeds and a byte order mark of 3 bytes. Only the file's size shows that
+    # its last line had no line feed.
+    n_surplus = F.sum("n_bytes").over(in_file) - F.col("file_size")
+    is_unended = F.lead("split_start").over(in_file).isNull() & n_surplus.isin(1, 1 - 3)
+    splits = (
+        _follow_quotes(summaries, in_file)
+        .withColumn("starts_quoted", F.lag("from_plain", 1, False).over(in_file))
+        .withColumn("offset", F.sum(settled("n_")).over(in_file) - settled("n_"))
+        .withColumn("unended_place", F.when(is_unended, F.col("last_place")))
+        .select(*split, "starts_quoted", "offset", "unended_place")
+    )
+    line_end = F.when(F.col("place") == F.col("unended_place"), "").otherwise("\n")
+    record_no = F.col("offset") + settled("n_")
+    position = F.struct("split_start", "place").alias("position")
+    return (
+        lookup(lines, splits, split)
+        .withColumn("line", F.concat(line, line_end))
+        .where(settled() | ~line.isin("\n", "\r\n"))
+        .select("file_path", "file_name", record_no.alias("record_no"), position, "line")
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """One row per record, with its file's header."""
+    text = F.array_join(ordered_list("line", "position"), "")
+    records = lines.groupBy("file_path", "file_name", "record_no").agg(
+        F.regexp_extract(text, _RECORD, 1).alias("record")
+    )
+    header = _fields_of(F.col("record")).alias("header")
+    headers = records.where(F.col("record_no") == 0).select("file_path", header)
+    return lookup(records.where(F.col("record_no") > 0), headers, ["file_path"])
 
 
 def _fields_of(record: Column) -> Column:
@@ -134,14 +214,30 @@ def parse_deliveries(
     fields than its header, or no ``key``. Good records have file_name, record_no and the typed
     ``fields``; bad ones have file_name, record_no, record and reason.
     """
+    return _parse_records(_split_records(files), fields, key, headers)
+
 
+def read_delivery_folder(
+    spark: SparkSession,
+    folder: str,
+    fields: Mapping[str, str],
+    key: str,
+    headers: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``parse_deliveries`` for the files of a folder. Large files are split among tasks."""
+    Folder(spark, folder).refuse_hidden_files()
+    return _parse_records(_join_lines(_numbered_lines(spark, folder)), fields, key, headers)
+
+
+def _parse_records(
+    unparsed: DataFrame, fields: Mapping[str, str], key: str, headers: Mapping[str, str] | None
+) -> tuple[DataFrame, DataFrame]:
     def text_of(name: str) -> Column:
         place = F.array_position("header", (headers or {}).get(name, name)).cast("int")
         return F.get("values", place - 1).alias(name)
 
     records = materialize(
-        _split_records(files)
-        .withColumn("values", _fields_of(F.col("record")))
+        unparsed.withColumn("values", _fields_of(F.col("record")))
         .select(
             "file_name",
             "record_no",

@@ -6,12 +6,14 @@ import math
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from broadsheet.plans.ingestion import load_articles_csv, load_readers_csv
 from broadsheet.plans.maintenance import upsert_article_catalogue
 from broadsheet.schemas import ARTICLE, READER, READER_HEADERS
 from broadsheet.sources.csv_files import parse_deliveries, read_csv_folder, write_csv_folder
 from broadsheet.sources.dataset import MissingInputError
+from broadsheet.sources.output import Output
 from tests.helpers import assert_same_rows
 
 TWO_TEXTS = {"id": "string", "text": "string"}
@@ -84,6 +86,40 @@ def test_deliveries_can_come_from_a_folder(spark, tmp_path):
     assert_same_rows(loaded.select("file_name", "document_id", "title"), expected)
 
 
+def test_a_large_delivery_is_split_among_tasks_and_read_alike(spark, frame, tmp_path, monkeypatch):
+    # The files are made up, and most are malformed on purpose.
+    header, file = "document_id,title\n", io.StringIO()
+    csv.writer(file).writerows(enumerate([*scrambled_texts(300), 'a",\n\n' * 1_000, "last"]))
+    texts = {
+        "quoted.csv": header + file.getvalue(),
+        "scrambled.csv": header + "".join(scrambled_texts(2_000)),
+        "unclosed.csv": f'\r\n\n{header}1,5" disk\n\n2,"open\r\n\n',
+        "unended.csv": f"\ufeff{header}1,a\r",
+        "header.csv": header,
+        "empty.csv": "",
+    }
+    (folder := tmp_path / "delivery").mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    read_text, scans = DataFrameReader.text, []
+
+    def scan(*arguments, **options):
+        scans.append(read_text(*arguments, **options))
+        return scans[-1]
+
+    monkeypatch.setattr(DataFrameReader, "text", scan)
+    output = Output(session, str(tmp_path / "output"))
+    loaded = load_articles_csv(session, "", output.path, str(folder))
+
+    whole = frame("file_name string, file_text string", texts.items())
+    good, bad = parse_deliveries(whole, ARTICLE, "document_id")
+    assert_same_rows(loaded, good.drop("record_no").collect())
+    assert_same_rows(output.read("article_quarantine"), bad.collect())
+    assert max(len(row.value) for rows in scans for row in rows.collect()) < 500
+
+
 def test_any_quoted_text_is_parsed_however_long(frame):
     texts = [*scrambled_texts(500), 'a"\n' * 50_000]
     file = io.StringIO()

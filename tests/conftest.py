@@ -39,11 +39,13 @@ def db(site):
     return open_database(site)
 
 
-@pytest.fixture(params=["broadcast", "joined"])
+@pytest.fixture(params=["broadcast", "sharded", "joined"])
 def either_strategy(request, monkeypatch):
-    """Runs a test once with vectors small enough to broadcast, and once as if they were not."""
-    if request.param == "joined":
+    """Runs a test with small vectors, as if they were large, and as if the rows were long too."""
+    if request.param != "broadcast":
         monkeypatch.setattr("broadsheet.models.power_iteration.MAX_BROADCAST_VALUES", 0)
+    if request.param == "joined":
+        monkeypatch.setattr("broadsheet.models.power_iteration.MAX_ROW_ENTRIES", 0)
 
 
 @pytest.fixture

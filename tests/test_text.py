@@ -20,9 +20,10 @@ from broadsheet.plans.articles_sql import (
 )
 from broadsheet.recommenders.lookalikes import lookalikes
 from broadsheet.schemas import ARTICLE, ddl
-from broadsheet.search.tiles import Tiling
+from broadsheet.search.terms import nearest_by_terms
+from broadsheet.search.tiles import Side, Tiling
 from broadsheet.sources.dataset import Dataset
-from tests.helpers import assert_same_rows, record_calls
+from tests.helpers import assert_same_rows, best, executed_plan, record_calls
 from tests.sites import write_site
 
 SMALL_TILES = Tiling(shard_rows=70, slice_rows=200)
@@ -151,3 +152,19 @@ def test_components_beyond_the_rank_are_zero(spark, tmp_path):
     articles = [{"document_id": key, "title": "snø vei"} for key in "ab"] + [{"document_id": "c"}]
     rows = tfidf_svd(spark, write_site(tmp_path, articles=articles)).withColumn("c1", F.abs("c1"))
     assert_same_rows(rows, [("a", 1.0, 0.0, 0.0), ("b", 1.0, 0.0, 0.0), ("c", 0.0, 0.0, 0.0)])
+
+
+def test_lists_over_many_shards_are_finished_without_a_shuffle(frame):
+    vector = "terms array<int>, weights array<double>"
+    articles = [(number, [number % 7], [1.0]) for number in range(100)]
+    candidates = Side.of(frame(f"match_id int, {vector}", articles))
+    asked = [(number, 16, [number, 6, number], [1.0, 1.5, 1.0]) for number in range(6)]
+    queries = frame(f"id int, k int, {vector}", asked).coalesce(1)
+    found = nearest_by_terms(queries, candidates, ["id"], Tiling(shard_rows=9, slice_rows=1))
+    expected = [
+        (own, *match)
+        for own in range(6)
+        for match in best({key: {own: 2.0, 6: 1.5}.get(key % 7, 0.0) for key in range(100)}, 16)
+    ]
+    assert_same_rows(found.select("id", "rank", "match_id", "score"), expected)
+    assert "Exchange" not in executed_plan(found)

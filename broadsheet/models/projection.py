@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from broadsheet.frames import materialize
 from broadsheet.functions.hashing import seeded_vector
 from broadsheet.models.power_iteration import Grams, PowerIteration, start_power_iteration
+from broadsheet.operators.relational import flag_matching
 from broadsheet.schemas import DEFAULT_SEED
 
 # Directions carried beyond the wanted ones; they widen the gap that convergence depends on.
 _GUARD_DIRECTIONS = 29
 _MAX_PASSES = 200
+# In a smaller matrix, merging features costs more than it saves.
+_MIN_CELLS_TO_MERGE = 1_000_000
 _NEGLIGIBLE = 1e-12
 # Residuals come from a difference of squares, which leaves them only half the digits.
 _MEASURABLE_RESIDUAL = 1e-7
@@ -61,6 +64,21 @@ def _eigenvectors(
         yield power, values, mix
 
 
+def _with_own_features_merged(cells: DataFrame) -> DataFrame:
+    """The features that only one item has, as a single feature of the same length.
+
+    That changes no dot product of two items, nor any item's length.
+    """
+    shared = cells.groupBy("row_id").count().where("count > 1")
+    flagged = flag_matching(cells, shared, ["row_id"], "is_shared")
+    merged = (
+        flagged.where("NOT is_shared")
+        .groupBy("column_id")
+        .agg(F.min("row_id").alias("row_id"), F.sqrt(F.sum(F.pow("value", 2))).alias("value"))
+    )
+    return flagged.where("is_shared").drop("is_shared").unionByName(merged)
+
+
 def svd_coordinates(
     cells: DataFrame, n_components: int, tolerance: float = 2e-3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -69,7 +87,10 @@ def svd_coordinates(
     ``cells`` has three columns: item, feature and value. Returns the item and its ``vector``.
     Iteration runs on the items' side, as text has far more features than items.
     """
-    entries = cells.toDF("column_id", "row_id", "value").withColumn("row_weight", F.lit(1.0))
+    entries = cells.toDF("column_id", "row_id", "value")
+    if entries.count() >= _MIN_CELLS_TO_MERGE:
+        entries = _with_own_features_merged(entries)
+    entries = entries.withColumn("row_weight", F.lit(1.0))
     with _eigenvectors(entries, n_components, tolerance, seed) as (power, values, mix):
         scaled = mix / np.sqrt(np.where(values > 0, values, 1.0))
         return materialize(power.column_vectors(scaled).toDF(cells.columns[0], "vector"))

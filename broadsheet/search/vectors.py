@@ -5,8 +5,8 @@ vectors and searched in two passes. The first visits each query's most promising
 a score that its k-th best match must reach. The second visits only cells whose bounding box allows
 that score. With the few dimensions of latent factors that is a handful of cells however many there
 are. Within a task the candidates come longest first, and a query stops where they are too short for
-it (Teflioudi et al., 2015). With a hundred dimensions neither bound prunes much, and the cost
-approaches that of a full scan.
+it (Teflioudi et al., 2015). With a hundred dimensions neither bound prunes much, so wide vectors
+are scanned in full rather than copied to nearly every cell.
 """
 
 from __future__ import annotations
@@ -40,16 +40,19 @@ from broadsheet.search.tiles import (
     Side,
     Tiling,
     best_matches,
+    in_slices,
     leading_scores,
     may_reach,
     places_in_runs,
     rank_matches,
+    scan_matches,
     without_self,
 )
 
 _SAMPLE_PER_CELL = 32
 # With more axes a query visits most cells, and small ones would only multiply its copies.
 _MAX_AXES_FOR_SMALL_CELLS = 12
+_MIN_AXES_FOR_SCAN = 50
 # Limits cells times dimensions, and with it the size of the sample, the tree and its boxes.
 _MAX_TREE_VALUES = 2**19
 _ROUTING_VALUES_PER_CHUNK = 2**23
@@ -93,6 +96,9 @@ class VectorIndex:
         most_without_cells = 0 if allowance else self._tiling.shard_rows
         if self._offered.n_rows <= most_without_cells or not asking.n_rows:
             return best_matches(asking, self._offered, ["query_id"], _score_by_dot, self._tiling)
+        if not allowance and len(asking.rows.first().vector) >= _MIN_AXES_FOR_SCAN:
+            sliced = in_slices(asking.rows, ["query_id"], asking.n_rows, self._tiling)
+            return scan_matches(sliced, self._offered, ["query_id"], _score_by_dot, self._tiling)
 
         def search(distinct: DataFrame) -> DataFrame:
             found = _search_cells(distinct, *cells, allowance or _EXACT, self._tiling)

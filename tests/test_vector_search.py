@@ -43,7 +43,7 @@ def table(frame):
     return build
 
 
-@pytest.mark.parametrize("width", [4, 100])
+@pytest.mark.parametrize("width", [4, 20, 100])
 def test_pruned_search_by_dot_product_is_exact(frame, table, width):
     queries, candidates = crowded_vectors(120, 1, width), crowded_vectors(900, 2, width)
     wanted = {key: (0, 1, 10, 10, 100)[number % 5] for number, key in enumerate(queries)}
@@ -133,3 +133,11 @@ def test_a_row_of_ties_keeps_only_its_first_columns():
     scores = np.zeros((1, 1000))
     scores[0, [0, 500]] = -np.inf, 1.0
     assert list(leading_scores(scores, 3)[1]) == [1, 2, 3, 500]
+
+
+def test_wide_queries_are_not_copied_to_cells(table, monkeypatch):
+    routed = record_calls(monkeypatch, vector_search, "_route")
+    vectors = crowded_vectors(150, seed=7, width=100)
+    found = nearest_by_cosine(table(vectors), "id", 3, tiling=SMALL_CELLS)
+    assert_same_rows(found, true_neighbours(vectors, 3))
+    assert not routed

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from broadsheet.frames import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 8
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _LONG_LIST_SALTS = 256
@@ -111,6 +112,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
+def without_superseded(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """``last_per_key`` for a stored table of wide rows, few of which share their key.
+
+    Repeated keys are found by their hashes, and only their rows are shuffled. If they are too many
+    to broadcast, all rows are.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        return last_per_key(rows, keys, order)
+    alone, contested = (
+        hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return alone.unionByName(last_per_key(contested, keys, order))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each key in ``order``, with their ``rank`` from 1.
 

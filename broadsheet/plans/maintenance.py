@@ -16,7 +16,7 @@ from broadsheet.operators.events import (
     restore_fields,
 )
 from broadsheet.operators.ratings import scaled_dwell_ratings
-from broadsheet.operators.relational import excluding, last_per_key
+from broadsheet.operators.relational import excluding, last_per_key, without_superseded
 from broadsheet.recommenders.audience import DEFAULT_K
 from broadsheet.recommenders.collaborative import CollaborativeRecommender
 from broadsheet.schemas import ARTICLE, EVENT, READER, WIDE_EVENT
@@ -84,7 +84,7 @@ def merge_event_delivery(
     events = delivered_events(data, output, log_dir)
     return merge_delivery(
         target,
-        stored=last_per_key(data["page_views"], target.keys, "seq"),
+        stored=without_superseded(data["page_views"], target.keys, "seq"),
         delivered=last_per_key(events, target.keys, F.struct("file_name", "line_no")),
     )
 

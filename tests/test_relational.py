@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.frames import materialize
+from broadsheet.operators import relational
 from broadsheet.operators.candidates import flag_history
 from broadsheet.operators.numbering import number_rows, number_within
 from broadsheet.operators.relational import (
@@ -12,10 +13,11 @@ from broadsheet.operators.relational import (
     first_per_key,
     lookup,
     top_k,
+    without_superseded,
 )
 from broadsheet.plans.preparation import ordered_events
 from broadsheet.sources.dataset import Dataset
-from tests.helpers import assert_same_rows, executed_plan
+from tests.helpers import assert_same_rows, executed_plan, record_calls
 
 N_ROWS = 30_000
 
@@ -101,3 +103,15 @@ def test_a_page_of_the_ordered_log_is_pushed_to_the_scan(spark, site):
     page = ordered_events(spark, site, offset=40, limit=5)
     assert sorted(row.row_no for row in page.collect()) == [41, 42, 43, 44, 45]
     assert "GreaterThan(row_no,40)" in executed_plan(page)
+
+
+@pytest.mark.parametrize(("limit", "n_grouped"), [(10, 5), (1, 104)])
+def test_only_rows_with_repeated_keys_are_grouped(frame, monkeypatch, limit, n_grouped):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_HASHES", limit)
+    grouped = record_calls(monkeypatch, relational, "last_per_key")
+    # Hashes skip nulls, so the last two keys share theirs.
+    later = [(0, 0, 100, None), (None, 7, 102, "new"), (7, None, 103, "other")]
+    first = [(number, number, number, "first") for number in range(100)]
+    rows = frame("a int, b int, seq int, note string", [*first, (None, 7, 101, "old"), *later])
+    assert_same_rows(without_superseded(rows, ["a", "b"], "seq"), [*first[1:], *later])
+    assert [contested.count() for contested, *_ in grouped] == [n_grouped]

@@ -11,11 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from broadsheet.session import shared_folder
 
+_PACKET_BYTES, _PACKET_STEP_ROWS = 2**25, 500
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
@@ -66,6 +69,30 @@ def in_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.R
         yield from (batch.slice(first, step) for first in range(0, batch.num_rows, step))
 
 
+def in_packets(rows: DataFrame, max_rows: int, max_bytes: int = _PACKET_BYTES) -> DataFrame:
+    """The rows, in their order, as numbered Arrow tables of bounded length and size."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        run, n_rows, n_bytes = [], 0, 0
+        for chunk in in_chunks(batches, min(max_rows, _PACKET_STEP_ROWS)):
+            # A slice would be pickled with all the rows of its batch, so it is copied.
+            run.append(chunk.take(np.arange(chunk.num_rows)))
+            n_rows, n_bytes = n_rows + chunk.num_rows, n_bytes + chunk.nbytes
+            if n_rows >= max_rows or n_bytes >= max_bytes:
+                yield run
+                run, n_rows, n_bytes = [], 0, 0
+        if run:
+            yield run
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches):
+            table = pa.Table.from_batches(run).combine_chunks()
+            yield pa.record_batch({"packed": [pickle.dumps(table)]})
+
+    packets = rows.mapInArrow(pack, "packed binary")
+    return packets.withColumn("number", F.monotonically_increasing_id())
+
+
 def frame_of_tables(spark: SparkSession, tables: RDD, schema: StructType) -> DataFrame:
     """The rows of an RDD of Arrow tables, which never become Python objects on the way."""
 

@@ -1,28 +1,47 @@
 """Confidence-weighted ALS (Hu, Koren and Volinsky, 2008) on raw dwell.
 
-Each user and article has a least-squares problem of its own. Their ratings lie in blocks, and a
-block is sent just the vectors that it needs. The ratings of a very busy user or article are split
-over many blocks, which return sums that are added up before solving. Blocks depend on the data
-alone and sums are taken in a fixed order, so a seed gives the same model on any cluster.
+Each user and article has a least-squares problem of its own, and their ratings lie in blocks. The
+ratings of a very busy user or article are split over many blocks, which return sums that are added
+up before solving. Blocks depend on the data alone and sums are taken in a fixed order, so a seed
+gives the same model on any cluster.
+
+Joining every block to the vectors that it needs shuffles about one vector per rating, in every
+iteration. Instead a task keeps a few blocks, reads through the stored vectors of the other side and
+picks out its own. They are joined only if they are few, or if a task would pass over nearly all.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
-from itertools import groupby
+from contextlib import closing
+from functools import cached_property
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from broadsheet.frames import in_chunks, materialize, to_lists, to_matrix
+from pyspark.sql.types import StructType
+
+from broadsheet.frames import (
+    frame_of_tables,
+    in_chunks,
+    in_packets,
+    materialize,
+    task_count,
+    to_lists,
+    to_matrix,
+)
 from broadsheet.functions.hashing import seeded_vector
 from broadsheet.models.als import Setting
+from broadsheet.models.blocks import pack_blocks
 from broadsheet.models.factors import Factors
+from broadsheet.models.parts import kept
 from broadsheet.operators.numbering import dense_ids
 from broadsheet.operators.relational import lookup
 from broadsheet.schemas import DEFAULT_SEED, PAIR
@@ -38,6 +57,18 @@ _RATINGS_PER_BLOCK = 100_000
 _MIN_BLOCKS = 8
 # Rows without an id carry a part of the Gram matrix of the other rows' vectors.
 _VECTORS = "id string, values array<double>"
+_SOLVED = f"{_VECTORS}, piece bigint"
+_BLOCK_ORDER = [("block", "ascending"), ("id", "ascending"), ("other_id", "ascending")]
+# What a task would pick out if each of its ratings needed another vector.
+_PICKED_VALUES_PER_TASK = 2**26
+_PACKET_VALUES = 2**23
+# Joining and shuffling a vector costs about as much as reading past this many stored ones.
+_MAX_READS_PER_RATING = 16
+# Up to this many numbers, 32 MB, are joined faster than the extra steps of picking start up.
+_MAX_JOINED_VALUES = 2**22
+
+# A block's number and ids, whether each is a piece, where its ratings begin, and all the ratings.
+_Problems = tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]
 
 
 def publish_indexes(ratings: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +96,10 @@ def fit_implicit_als(
     positive = ratings.where(F.col("rating") > 0).select(*ids, F.col("rating").cast("double"))
     user_side, article_side = _Side(positive, *PAIR), _Side(positive, *PAIR[::-1])
     articles = article_side.start(setting.n_factors, seed)
-    for _ in range(n_iterations):
-        users = user_side.solve(articles, setting.n_factors, setting.penalties[0])
-        articles = article_side.solve(users, setting.n_factors, setting.penalties[1])
+    with closing(user_side), closing(article_side):
+        for _ in range(n_iterations):
+            users = user_side.solve(articles, setting.n_factors, setting.penalties[0])
+            articles = article_side.solve(users, setting.n_factors, setting.penalties[1])
 
     def named(vectors: DataFrame, key: str) -> DataFrame:
         own_id = F.col("id").cast(ratings.schema[key].dataType).alias(key)
@@ -86,7 +118,8 @@ class _Side:
         rated = ratings.select(key, other_key, "rating").toDF("id", "other_id", "rating")
         self._sizes = materialize(rated.groupBy("id").count())
         n_ratings, most = self._sizes.agg(F.sum("count"), F.max("count")).first()
-        self._n_blocks = max(_MIN_BLOCKS, math.ceil((n_ratings or 0) / _RATINGS_PER_BLOCK))
+        self._n_ratings = n_ratings or 0
+        self._n_blocks = max(_MIN_BLOCKS, math.ceil(self._n_ratings / _RATINGS_PER_BLOCK))
         self._has_pieces = (most or 0) > RATINGS_PER_PIECE
 
         n_pieces = F.ceil(F.col("count") / RATINGS_PER_PIECE)
@@ -98,7 +131,15 @@ class _Side:
                 (n_pieces > 1).alias("is_piece"),
             )
         )
-        self._needs = materialize(self.ratings.select("block", "other_id").distinct())
+        others = self.ratings.select("other_id").distinct()
+        counts = others.agg(F.count("*"), F.count_distinct(F.xxhash64("other_id")))
+        self._n_others, self._n_hashes = counts.first()
+        self._parts: RDD | None = None
+
+    def close(self) -> None:
+        """Free the blocks that the executors keep."""
+        if self._parts is not None:
+            self._parts.unpersist()
 
     def start(self, width: int, seed: int) -> DataFrame:
         """Small random vectors."""
@@ -119,15 +160,15 @@ class _Side:
         sizes, axes = np.linalg.eigh(_gram(others, width))
         whitening = (axes / np.sqrt(np.maximum(sizes, 0) + penalty)) @ axes.T
 
-        sent = lookup(self._needs, others.toDF("other_id", "values"), ["other_id"])
-        solved = materialize(
-            self.ratings.groupBy("block")
-            .cogroup(sent.groupBy("block"))
-            .applyInArrow(
-                lambda ratings, vectors: _solve_block(ratings, vectors, whitening),
-                f"{_VECTORS}, piece bigint",
-            )
-        )
+        n_values = self._n_ratings * width
+        n_tasks = task_count(others.sparkSession, n_values, _PICKED_VALUES_PER_TASK)
+        n_tasks = min(n_tasks, self._n_blocks)
+        is_cheap = n_tasks * self._n_others <= _MAX_READS_PER_RATING * self._n_ratings
+        # Vectors are picked by the hashes of their ids, so those must all differ.
+        if n_values > _MAX_JOINED_VALUES and is_cheap and self._n_hashes == self._n_others:
+            solved = self._solve_by_picking(others, whitening, n_tasks)
+        else:
+            solved = self._solve_by_join(others, whitening)
         whole = solved.where(F.isnull("piece")).drop("piece")
         if not self._has_pieces:
             return whole
@@ -135,6 +176,35 @@ class _Side:
         joined = pieces.mapInArrow(lambda batches: _solve_pieces(batches, whitening), _VECTORS)
         return whole.unionByName(materialize(joined))
 
+    def _solve_by_picking(
+        self, others: DataFrame, whitening: np.ndarray, n_tasks: int
+    ) -> DataFrame:
+        if self._parts is None:
+            hashed = self.ratings.withColumn("hash", F.xxhash64("other_id"))
+            self._parts = kept(pack_blocks(hashed, F.col("block") % n_tasks, n_tasks, _pack_part))
+        vectors = others.dropna(subset="id").select(F.xxhash64("id").alias("hash"), "values")
+        packets = in_packets(vectors, _PACKET_VALUES // len(whitening), 8 * _PACKET_VALUES)
+        stored = kept(packets.rdd.map(lambda row: pickle.loads(row.packed)))
+        try:
+            stored.count()
+            pairs = self._parts.cartesian(stored.coalesce(1))
+            tables = pairs.mapPartitions(lambda own: _solve_part(own, whitening))
+            schema = StructType.fromDDL(_SOLVED)
+            return materialize(frame_of_tables(others.sparkSession, tables, schema))
+        finally:
+            stored.unpersist()
+
+    @cached_property
+    def _needs(self) -> DataFrame:
+        return materialize(self.ratings.select("block", "other_id").distinct())
+
+    def _solve_by_join(self, others: DataFrame, whitening: np.ndarray) -> DataFrame:
+        sent = lookup(self._needs, others.toDF("other_id", "values"), ["other_id"])
+        blocks = self.ratings.groupBy("block").cogroup(sent.groupBy("block"))
+        return materialize(
+            blocks.applyInArrow(lambda own, vectors: _solve_block(own, vectors, whitening), _SOLVED)
+        )
+
 
 def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     """Decimal sums are exact, and so do not depend on the order of the parts."""
@@ -170,28 +240,60 @@ def _solve(vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
     return np.linalg.solve(dual, 1 + ratings) @ vectors
 
 
-def _solve_block(block: pa.Table, sent: pa.Table, whitening: np.ndarray) -> pa.Table:
-    """Vectors for the ids whose ratings are all here, and sums for the pieces of others."""
-    block, width = block.sort_by([("id", "ascending"), ("other_id", "ascending")]), len(whitening)
-    places = pc.index_in(block["other_id"], sent["other_id"]).to_numpy()
-    vectors = to_matrix(sent["values"], width)[places] @ whitening
+def _problems_of(block: pa.Table) -> _Problems:
     coded = block["id"].combine_chunks().dictionary_encode()
     firsts = np.flatnonzero(np.diff(coded.indices.to_numpy(), prepend=-1))
     is_piece = block["is_piece"].to_numpy()[firsts]
+    return block["block"][0].as_py(), coded.dictionary, is_piece, firsts, block["rating"].to_numpy()
+
+
+def _pack_part(part: pa.Table) -> tuple[np.ndarray, list[tuple[_Problems, np.ndarray]]]:
+    """The hashes of the vectors that some blocks need, and each block with its places in them."""
+    part = part.sort_by(_BLOCK_ORDER)
+    needed, places = np.unique(part["hash"].to_numpy(), return_inverse=True)
+    _, firsts = np.unique(part["block"].to_numpy(), return_index=True)
+    spans = [slice(*ends) for ends in pairwise([*firsts.tolist(), part.num_rows])]
+    return needed, [(_problems_of(part[span]), places[span].astype(np.int32)) for span in spans]
+
+
+def _solve_part(pairs: Iterator[tuple], whitening: np.ndarray) -> Iterator[pa.Table]:
+    """Solve the blocks of one part, which comes paired with every packet of vectors in turn."""
+    vectors, blocks, width = None, [], len(whitening)
+    for part, packet in pairs:
+        if vectors is None:
+            needed, blocks = part
+            vectors = np.zeros((len(needed), width))
+        hashes = packet["hash"].to_numpy()
+        places = np.searchsorted(needed, hashes).clip(max=len(needed) - 1)
+        is_needed = needed[places] == hashes
+        vectors[places[is_needed]] = to_matrix(packet["values"], width)[is_needed]
+    for problems, places in blocks:
+        yield _solve_problems(problems, vectors[places] @ whitening, whitening)
+
 
+def _solve_block(block: pa.Table, sent: pa.Table, whitening: np.ndarray) -> pa.Table:
+    block = block.sort_by(_BLOCK_ORDER)
+    places = pc.index_in(block["other_id"], sent["other_id"]).to_numpy()
+    vectors = to_matrix(sent["values"], len(whitening))[places] @ whitening
+    return _solve_problems(_problems_of(block), vectors, whitening)
+
+
+def _solve_problems(problems: _Problems, vectors: np.ndarray, whitening: np.ndarray) -> pa.Table:
+    """Vectors for the ids whose ratings are all here, and sums for the pieces of others."""
+    (block, ids, is_piece, firsts, ratings), width = problems, len(whitening)
     solutions, sums = [], []
-    groups = np.split(vectors, firsts[1:]), np.split(block["rating"].to_numpy(), firsts[1:])
+    groups = np.split(vectors, firsts[1:]), np.split(ratings, firsts[1:])
     for needs_more, *problem in zip(is_piece, *groups, strict=True):
         if needs_more:
             sums.append(_sums(*problem))
         else:
             solutions.append(_solve(*problem))
     solved = np.reshape(solutions, (-1, width)) @ whitening
-    whole = _with_gram(coded.dictionary.filter(~is_piece), solved)
+    whole = _with_gram(ids.filter(~is_piece), solved)
     pieces = {
-        "id": coded.dictionary.filter(is_piece),
+        "id": ids.filter(is_piece),
         "values": to_lists(np.reshape(sums, (-1, width * (width + 1)))),
-        "piece": pa.repeat(block["block"][0], len(sums)),
+        "piece": pa.repeat(block, len(sums)),
     }
     return pa.concat_tables([whole, pa.table(pieces)], promote_options="default")
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.frames import frame_of_tables, in_chunks, materialize, task_count
+from broadsheet.frames import frame_of_tables, in_packets, materialize, task_count
 from broadsheet.functions.numeric import TIE_NUDGE, TIE_SCALE, long_array, tie_key
 
 # A score this far below another can still tie with it.
@@ -35,7 +35,6 @@ SCORES_PER_CHUNK = 2**19
 _TASKS_PER_CORE = 8
 _MIN_COLUMN_GROUPS = 256
 _MAX_RANK = 2**31 - 1
-_PACKET_BYTES, _PACKET_STEP_ROWS = 2**25, 500
 
 # Positions of queries, positions of candidates, and the scores of those pairs.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -174,7 +173,7 @@ def scan_matches(
     """
     n_tasks = max(1, math.ceil(candidates.n_rows / tiling.shard_rows))
     by_id = candidates.rows.drop("cell").repartitionByRange(n_tasks, "match_id")
-    shards = materialize(_packets(by_id.sortWithinPartitions("match_id"), tiling.shard_rows))
+    shards = materialize(in_packets(by_id.sortWithinPartitions("match_id"), tiling.shard_rows))
     n_shards = shards.count()
 
     def scan(tiles: Iterator[tuple]) -> Iterator[pa.Table]:
@@ -188,7 +187,7 @@ def scan_matches(
             if under_way[number].n_shards == n_shards:
                 yield under_way.pop(number).table(keys)
 
-    tiles = _packets(queries, tiling.slice_rows).rdd.cartesian(shards.coalesce(1).rdd)
+    tiles = in_packets(queries, tiling.slice_rows).rdd.cartesian(shards.coalesce(1).rdd)
     schema = _match_schema(queries, candidates, keys)
     return frame_of_tables(queries.sparkSession, tiles.mapPartitions(scan), schema)
 
@@ -198,30 +197,6 @@ def _match_schema(queries: DataFrame, candidates: Side, keys: Sequence[str]) ->
     return StructType(fields).add("score", "double").add("rank", "integer")
 
 
-def _packets(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The rows, in their order, as numbered Arrow tables of bounded length and size."""
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-        run, n_rows, n_bytes = [], 0, 0
-        for chunk in in_chunks(batches, min(max_rows, _PACKET_STEP_ROWS)):
-            # A slice would be pickled with all the rows of its batch, so it is copied.
-            run.append(chunk.take(np.arange(chunk.num_rows)))
-            n_rows, n_bytes = n_rows + chunk.num_rows, n_bytes + chunk.nbytes
-            if n_rows >= max_rows or n_bytes >= _PACKET_BYTES:
-                yield run
-                run, n_rows, n_bytes = [], 0, 0
-        if run:
-            yield run
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches):
-            table = pa.Table.from_batches(run).combine_chunks()
-            yield pa.record_batch({"packed": [pickle.dumps(table)]})
-
-    packets = rows.mapInArrow(pack, "packed binary")
-    return packets.withColumn("number", F.monotonically_increasing_id())
-
-
 class _Leaders:
     """The best matches so far of a slice of queries, which meets candidates in order of id."""
 

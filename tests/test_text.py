@@ -168,3 +168,23 @@ def test_lists_over_many_shards_are_finished_without_a_shuffle(frame):
     ]
     assert_same_rows(found.select("id", "rank", "match_id", "score"), expected)
     assert "Exchange" not in executed_plan(found)
+
+
+def test_seeds_are_fetched_from_the_shards_without_a_shuffle(frame, monkeypatch):
+    monkeypatch.setattr("broadsheet.search.terms._ENTRIES_PER_SLICE", 3)
+    matrix = np.zeros((31, 12))
+    articles = [(key, [key % 5, 5 + key % 7], [1.0, 0.1 * key]) for key in range(30)]
+    for key, terms, weights in articles:
+        matrix[key, terms] = weights
+    vector = "terms array<int>, weights array<double>"
+    candidates = Side.of(frame(f"match_id int, {vector}", [*articles, (30, None, None)]))
+    asked = list(enumerate([[1, 1, 29], [], [30], [4, 17, 30], [8], [], [], []]))
+    queries = frame("id int, seeds array<int>", asked).withColumn("k", F.lit(4)).coalesce(1)
+    found = nearest_by_terms(queries, candidates, ["id"], Tiling(shard_rows=9, slice_rows=5))
+    expected = []
+    for own, seeds in asked:
+        scores = enumerate(matrix @ matrix[seeds].sum(axis=0))
+        others = {key: score for key, score in scores if key not in seeds}
+        expected += [(own, *match) for match in best(others, 4)]
+    assert_same_rows(found.select("id", "rank", "match_id", "score"), expected)
+    assert "Exchange" not in executed_plan(found)

@@ -66,7 +66,14 @@ def hold_out_per_user(
 
 
 def check_disjoint(split: DataFrame) -> None:
-    """Fail if a pair of user and article is among both the training and the test ratings."""
+    """Fail if a pair of user and article is among both the training and the test ratings.
+
+    Pairs are compared by their hashes, and by their long ids only if a hash is on both sides.
+    """
+    on_both_sides = F.min("is_test") != F.max("is_test")
+    hashes = split.groupBy(F.xxhash64(*PAIR)).agg(on_both_sides.alias("is_suspect"))
+    if not hashes.where("is_suspect").count():
+        return
     clash = split.where("is_test").join(split.where("NOT is_test"), PAIR, "left_semi").first()
     if clash is not None:
         raise ValueError(

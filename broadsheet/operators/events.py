@@ -14,11 +14,11 @@ from broadsheet.operators.relational import (
     broadcast_if_small,
     excluding,
     first_per_key,
-    last_per_key,
     lookup,
     matching,
     top_k,
     union_all,
+    without_superseded,
 )
 from broadsheet.schemas import PAIR, READER_ATTRIBUTES
 
@@ -141,4 +141,4 @@ def extend_log(log: DataFrame, delivered: DataFrame) -> DataFrame:
     last_seq = log.agg(F.max("seq")).first()[0] or 0
     numbered, _ = number_rows(delivered, ["file_name", "line_no"], "seq", start=last_seq + 1)
     both = log.unionByName(numbered.select(*log.columns))
-    return last_per_key(both, ["user_id", "event_id"], "seq")
+    return without_superseded(both, ["user_id", "event_id"], "seq")

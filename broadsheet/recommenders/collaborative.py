@@ -26,6 +26,7 @@ from broadsheet.operators.ratings import favourites, highest_ratings, scaled_dwe
 from broadsheet.operators.relational import (
     first_per_key,
     lookup,
+    never_broadcast,
     ordered_list,
     top_k,
     with_titles,
@@ -46,7 +47,7 @@ def _from_neighbours(vectors: DataFrame, picks: DataFrame, asking: DataFrame | i
         tie_key("similarity").alias("similarity"),
     )
     offers = picks.select(F.col("user_id").alias("neighbour_id"), "document_id")
-    return lookup(neighbours, offers, ["neighbour_id"])
+    return lookup(neighbours, never_broadcast(offers), ["neighbour_id"])
 
 
 def favourites_of_neighbours(

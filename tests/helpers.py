@@ -69,6 +69,25 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(rows):
+    """The column types and the number of rows of each shuffle that collecting a DataFrame runs."""
+
+    def walk(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            types = [field.dataType().simpleString() for field in step.schema().fields()]
+            yield types, step.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            yield from walk(step.plan())
+        for place in range(step.children().size()):
+            yield from walk(step.children().apply(place))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def record_calls(patch, owner, name):
     """A list that gathers the arguments of every call to a function, which still runs as usual."""
     original, calls = getattr(owner, name), []
